@@ -350,3 +350,102 @@ def topic_table_reconcile(spark: SparkSession, data_dir: str, topic: str = DEFAU
 
 def table_columns() -> list[str]:
     return list(TABLE_COLUMNS)
+
+
+# ---- streaming jobs, run to completion over what has landed ---------------------------------
+#
+# Each run reads the landed topic as a file stream from the earliest message, processes
+# everything available (``availableNow``) and stops. Outputs and checkpoints go to a new
+# folder below ``spark.checkpoint.dir``; the returned DataFrame reads them back.
+
+
+def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tidemark.sources.tables import table_path
+    from tidemark.sources.topic import read_topic_stream
+    from tidemark.streaming.files import stream_source_path
+
+    configure_session(spark)
+    return read_topic_stream(spark, stream_source_path(spark, table_path(data_dir, "order_topic")))
+
+
+def _ingest_once(spark: SparkSession, data_dir: str, topic: str):
+    from tidemark.functions.naming import table_name_for_topic
+    from tidemark.session import work_dir
+    from tidemark.streaming.ingest import IngestPaths, start_ingest
+
+    paths = IngestPaths.under(work_dir(spark, "ingest"))
+    query = start_ingest(_topic_stream(spark, data_dir), table_name_for_topic(topic), topic, paths, available_now=True)
+    query.awaitTermination()
+    return paths
+
+
+def incremental_ingest(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The order table built by the streaming ingest job, with the micro-batch that wrote each row."""
+    from tidemark.streaming.ingest import read_table
+
+    paths = _ingest_once(spark, data_dir, topic)
+    return read_table(spark, paths).select(*TABLE_COLUMNS, "_batch_id")
+
+
+def live_ingest_counters(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Per micro-batch counters of the streaming ingest: rows read, written, rejected and running total."""
+    from tidemark.streaming.ingest import read_counters
+
+    return read_counters(spark, _ingest_once(spark, data_dir, topic))
+
+
+def _changelog_once(spark: SparkSession, updates: DataFrame, name: str) -> DataFrame:
+    from tidemark.session import work_dir
+    from tidemark.streaming.revenue import read_changelog, start_changelog
+
+    root = work_dir(spark, name)
+    query = start_changelog(updates, f"{root}/changelog", f"{root}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return read_changelog(spark, f"{root}/changelog")
+
+
+def revenue_changelog(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Running revenue per product and minute under the zero-grace rule, one row per window change."""
+    from tidemark.streaming.revenue import decode_stream, strict_revenue
+
+    updates = strict_revenue(decode_stream(_topic_stream(spark, data_dir), topic))
+    return _changelog_once(spark, updates, "revenue-changelog")
+
+
+def stream_windowed_revenue_watermark(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Final per-product minute revenue of the stream with a zero-second watermark."""
+    from tidemark.streaming.revenue import decode_stream, final_values, watermark_revenue
+
+    decoded = decode_stream(_topic_stream(spark, data_dir), topic)
+    changelog = _changelog_once(spark, watermark_revenue(decoded), "revenue-watermark")
+    return final_values(changelog, ["product_id", "window_start"]).select(
+        "product_id", "window_start", "window_end", "revenue_usd", "orders"
+    )
+
+
+def stream_dedupe_replays(spark: SparkSession, data_dir: str, delay: str = "1 day") -> DataFrame:
+    """Messages of the live stream with redelivered copies dropped by position (state bounded by ``delay``)."""
+    from tidemark.session import work_dir
+    from tidemark.streaming.live import dedupe_redeliveries
+
+    root = work_dir(spark, "stream-dedupe")
+    query = (
+        dedupe_redeliveries(_topic_stream(spark, data_dir), delay)
+        .writeStream.format("parquet")
+        .option("path", f"{root}/out")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/out")
+
+
+def placed_orders_per_minute_stream(spark: SparkSession, data_dir: str, delay: str = "1 day") -> DataFrame:
+    """PLACED messages per topic per minute, counted by a streaming update-mode aggregate."""
+    from tidemark.streaming.live import dedupe_redeliveries, placed_per_minute
+    from tidemark.streaming.revenue import decode_stream, final_values
+
+    source = dedupe_redeliveries(_topic_stream(spark, data_dir), delay)
+    changelog = _changelog_once(spark, placed_per_minute(decode_stream(source, None)), "placed-per-minute")
+    return final_values(changelog, ["topic", "minute_start"])
