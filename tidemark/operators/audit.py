@@ -106,7 +106,11 @@ def column_stats(table: DataFrame) -> DataFrame:
 
 
 def dedupe_replays(table: DataFrame) -> DataFrame:
-    """One row per position: the row of the earliest commit holding it, unchanged. Idempotent."""
+    """One row per position: the row of the earliest commit holding it, unchanged. Idempotent.
+
+    Should one commit hold a position twice, the least row in column order is kept, so the
+    result does not depend on file order.
+    """
     first = F.min(F.struct(*COMMIT_ORDER, *[F.col(c) for c in LANDED_COLUMNS if c not in COMMIT_ORDER]))
     agg = table.groupBy(*POSITION).agg(first.alias("_r"))
     return agg.select(*[F.col(f"_r.{c}").alias(c) for c in LANDED_COLUMNS])
@@ -173,3 +177,118 @@ def commit_report(table: DataFrame) -> DataFrame:
         F.col("total_rows").cast("long"),
         "committed_at",
     )
+
+
+# DuckDB SQL stating the same results over the landed tables, used to test the jobs above.
+
+ROW_COUNT_SQL = "SELECT count(*) AS total_rows FROM landed_orders"
+
+TABLE_AS_OF_SQL = """
+SELECT order_id, customer_id, product_id, quantity, price, status, event_time,
+       kafka_offset, kafka_partition, snapshot_id, committed_at
+FROM landed_orders
+WHERE committed_at <= TIMESTAMPTZ '2026-05-05 00:00:00+00'
+"""
+
+TABLE_CHANGES_BETWEEN_SQL = """
+SELECT order_id, customer_id, product_id, quantity, price, status, event_time,
+       kafka_offset, kafka_partition, snapshot_id, committed_at
+FROM landed_orders
+WHERE committed_at > TIMESTAMPTZ '2026-05-05 00:00:00+00'
+  AND committed_at <= TIMESTAMPTZ '2026-05-05 06:00:00+00'
+"""
+
+OFFSET_HIGH_WATER_SQL = """
+SELECT kafka_partition, max(kafka_offset) + 1 AS next_offset, count(*) AS rows
+FROM landed_orders GROUP BY kafka_partition
+"""
+
+BATCH_AUDIT_SQL = """
+WITH per_commit AS (
+  SELECT snapshot_id, committed_at, count(*) AS commit_rows
+  FROM landed_orders GROUP BY snapshot_id, committed_at
+), running AS (
+  SELECT snapshot_id, commit_rows,
+         sum(commit_rows) OVER (ORDER BY committed_at, snapshot_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total_rows
+  FROM per_commit
+), per_partition AS (
+  SELECT snapshot_id, kafka_partition, min(committed_at) AS committed_at, count(*) AS partition_rows,
+         min(kafka_offset) AS min_offset, max(kafka_offset) AS max_offset
+  FROM landed_orders GROUP BY snapshot_id, kafka_partition
+)
+SELECT p.snapshot_id, p.kafka_partition, p.committed_at, p.partition_rows, p.min_offset, p.max_offset,
+       r.commit_rows, CAST(r.total_rows AS BIGINT) AS total_rows
+FROM per_partition p JOIN running r USING (snapshot_id)
+"""
+
+COLUMN_STATS_PER_COMMIT_SQL = """
+SELECT snapshot_id, 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS null_count,
+       CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value FROM landed_orders GROUP BY snapshot_id
+UNION ALL
+SELECT snapshot_id, 'customer_id', count(*) FILTER (WHERE customer_id IS NULL), NULL, NULL FROM landed_orders GROUP BY snapshot_id
+UNION ALL
+SELECT snapshot_id, 'product_id', count(*) FILTER (WHERE product_id IS NULL), NULL, NULL FROM landed_orders GROUP BY snapshot_id
+UNION ALL
+SELECT snapshot_id, 'status', count(*) FILTER (WHERE status IS NULL), NULL, NULL FROM landed_orders GROUP BY snapshot_id
+UNION ALL
+SELECT snapshot_id, 'event_time', count(*) FILTER (WHERE event_time IS NULL), NULL, NULL FROM landed_orders GROUP BY snapshot_id
+UNION ALL
+SELECT snapshot_id, 'quantity', count(*) FILTER (WHERE quantity IS NULL),
+       min(CAST(quantity AS DOUBLE)), max(CAST(quantity AS DOUBLE)) FROM landed_orders GROUP BY snapshot_id
+UNION ALL
+SELECT snapshot_id, 'price', count(*) FILTER (WHERE price IS NULL),
+       min(CASE WHEN CAST(price AS VARCHAR) NOT LIKE '%nan%' THEN price END),
+       max(CASE WHEN CAST(price AS VARCHAR) NOT LIKE '%nan%' THEN price END)
+FROM landed_orders GROUP BY snapshot_id
+UNION ALL
+SELECT snapshot_id, 'kafka_offset', count(*) FILTER (WHERE kafka_offset IS NULL),
+       min(CAST(kafka_offset AS DOUBLE)), max(CAST(kafka_offset AS DOUBLE)) FROM landed_orders GROUP BY snapshot_id
+UNION ALL
+SELECT snapshot_id, 'kafka_partition', count(*) FILTER (WHERE kafka_partition IS NULL),
+       min(CAST(kafka_partition AS DOUBLE)), max(CAST(kafka_partition AS DOUBLE)) FROM landed_orders GROUP BY snapshot_id
+"""
+
+DEDUPE_REPLAYS_SQL = """
+SELECT order_id, customer_id, product_id, quantity, price, status, event_time,
+       kafka_offset, kafka_partition, snapshot_id, committed_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY kafka_partition, kafka_offset
+                               ORDER BY committed_at, snapshot_id, order_id NULLS FIRST,
+                                        customer_id NULLS FIRST, product_id NULLS FIRST, quantity NULLS FIRST,
+                                        price NULLS FIRST, status NULLS FIRST, event_time NULLS FIRST) AS rn
+  FROM landed_orders
+) WHERE rn = 1
+"""
+
+REPLAYED_COMMITS_SQL = """
+WITH firsts AS (
+  SELECT kafka_partition, kafka_offset, min((committed_at, snapshot_id)) AS first_commit
+  FROM landed_orders GROUP BY kafka_partition, kafka_offset
+)
+SELECT l.snapshot_id, l.committed_at, count(*) AS commit_rows,
+       count(*) FILTER (WHERE (l.committed_at, l.snapshot_id) > f.first_commit) AS repeated_rows
+FROM landed_orders l JOIN firsts f USING (kafka_partition, kafka_offset)
+GROUP BY l.snapshot_id, l.committed_at
+HAVING count(*) FILTER (WHERE (l.committed_at, l.snapshot_id) > f.first_commit) > 0
+"""
+
+NORMALIZE_EVENT_TIME_SQL = r"""
+SELECT order_id, customer_id, product_id, quantity, price, status,
+       CASE WHEN regexp_full_match(event_time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})')
+            THEN TRY_CAST(regexp_replace(event_time, '(\.\d{6})\d+', '\1') AS TIMESTAMPTZ) END AS event_time,
+       kafka_offset, kafka_partition, snapshot_id, committed_at
+FROM landed_orders
+"""
+
+OFFSET_GAPS_IN_TABLE_SQL = """
+WITH offsets AS (SELECT DISTINCT kafka_partition, kafka_offset FROM landed_orders),
+prev AS (
+  SELECT kafka_partition, kafka_offset,
+         lag(kafka_offset) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) AS prev_offset
+  FROM offsets
+)
+SELECT kafka_partition, prev_offset + 1 AS gap_start, kafka_offset - 1 AS gap_end,
+       kafka_offset - prev_offset - 1 AS missing
+FROM prev WHERE kafka_offset - prev_offset > 1
+"""

@@ -54,3 +54,23 @@ def key_payload_mismatch(decoded_with_key: DataFrame) -> DataFrame:
     )
     differs = F.col("_invalid") | ~F.col("key_text").eqNullSafe(F.col("customer_id"))
     return rows.filter(differs).drop("_invalid")
+
+
+# DuckDB SQL stating the same results over the landed topic, used to test the jobs above.
+
+HOT_KEYS_SQL = """
+WITH msgs AS (SELECT DISTINCT topic, partition, "offset", key FROM order_topic),
+totals AS (SELECT topic, count(*) AS n FROM msgs GROUP BY topic),
+per_key AS (SELECT topic, key, count(*) AS messages FROM msgs WHERE key IS NOT NULL GROUP BY topic, key),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY topic ORDER BY messages DESC, key) AS rank FROM per_key
+)
+SELECT r.topic, CAST(r.rank AS INTEGER) AS rank, r.key, r.messages, r.messages / t.n AS share
+FROM ranked r JOIN totals t USING (topic) WHERE r.rank <= 10
+"""
+
+KEY_PARTITION_SPREAD_SQL = """
+WITH msgs AS (SELECT DISTINCT topic, partition, "offset", key FROM order_topic WHERE key IS NOT NULL)
+SELECT topic, key, count(DISTINCT partition) AS partitions, count(*) AS messages
+FROM msgs GROUP BY topic, key HAVING count(DISTINCT partition) >= 2
+"""

@@ -53,3 +53,32 @@ def offset_rewinds(offset_log: DataFrame) -> DataFrame:
         "next_offset",
         (prev - F.col("next_offset")).alias("rewound"),
     )
+
+
+# DuckDB SQL stating the same results over the landed tables, used to test the jobs above.
+
+CONSUMER_LAG_SQL = """
+WITH saves AS (SELECT DISTINCT table_name, topic, partition, next_offset, committed_at FROM offset_log),
+latest AS (
+  SELECT table_name, topic, partition, next_offset, committed_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY table_name, topic, partition
+                                 ORDER BY committed_at DESC, next_offset DESC) AS rn
+    FROM saves) WHERE rn = 1
+),
+ends AS (SELECT topic, partition, max("offset") + 1 AS end_offset FROM order_topic GROUP BY topic, partition)
+SELECT l.table_name, l.topic, l.partition, l.next_offset, l.committed_at, e.end_offset,
+       e.end_offset - l.next_offset AS lag
+FROM latest l LEFT JOIN ends e USING (topic, partition)
+"""
+
+OFFSET_REWINDS_SQL = """
+WITH saves AS (SELECT DISTINCT table_name, topic, partition, next_offset, committed_at FROM offset_log),
+prev AS (
+  SELECT *, lag(next_offset) OVER (PARTITION BY table_name, topic, partition
+                                   ORDER BY committed_at, next_offset) AS previous_next_offset
+  FROM saves
+)
+SELECT table_name, topic, partition, committed_at, previous_next_offset, next_offset,
+       previous_next_offset - next_offset AS rewound
+FROM prev WHERE next_offset < previous_next_offset
+"""

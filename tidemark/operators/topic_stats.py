@@ -157,3 +157,30 @@ def decoded_all_topics(messages: DataFrame) -> DataFrame:
     """Distinct decodable messages of every topic (decode_orders over all topics)."""
     decoded = decodes(classify(messages)).drop("key", "value", "reject_reason")
     return distinct_positions(decoded, TOPIC_POSITION)
+
+
+# DuckDB SQL stating the same results over the landed topic, used to test the jobs above.
+
+PARTITION_THROUGHPUT_SQL = """
+WITH msgs AS (SELECT DISTINCT topic, partition, "offset", "timestamp", octet_length(value) AS bytes
+              FROM order_topic)
+SELECT topic, partition,
+       to_timestamp((epoch_us("timestamp") // 60000000) * 60) AS minute_start,
+       count(*) AS messages, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS value_bytes,
+       count(*) FILTER (WHERE bytes IS NULL) AS tombstones
+FROM msgs GROUP BY ALL
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH msgs AS (SELECT DISTINCT topic, partition, "offset", "timestamp" FROM order_topic),
+clocked AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+  FROM msgs
+)
+SELECT topic, partition, count(*) AS messages,
+       count(*) FILTER (WHERE "timestamp" < clock) AS out_of_order,
+       coalesce(max((epoch_us(clock) - epoch_us("timestamp")) / 1e6) FILTER (WHERE "timestamp" < clock), 0.0)
+         AS max_lateness_seconds
+FROM clocked GROUP BY topic, partition
+"""

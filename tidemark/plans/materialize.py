@@ -50,3 +50,14 @@ def registered_table_rows(messages: DataFrame, registry: DataFrame) -> DataFrame
     unique = distinct_positions(rows, ["topic", "kafka_partition", "kafka_offset"])
     labelled = unique.join(F.broadcast(targets), on="topic")
     return labelled.select("table_name", *TABLE_COLUMNS)
+
+
+# DuckDB SQL stating the same result over the registry table, used to test ``registrations``.
+
+REGISTRY_TABLE_NAMES_SQL = """
+SELECT id, topic, status,
+       coalesce(table_name, replace(replace(topic, '.', '_'), '-', '_')) AS table_name,
+       table_name IS NULL AS derived,
+       status IN ('starting', 'running') AS active
+FROM table_registry
+"""

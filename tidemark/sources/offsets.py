@@ -7,6 +7,7 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.schemas import ENVELOPE
 from tidemark.sources.topic import distinct_positions, of_topic
 
 SAVE_KEY = ["table_name", "topic", "partition"]
@@ -48,7 +49,8 @@ def seek(messages: DataFrame, points: DataFrame) -> DataFrame:
 def offset_resume(messages: DataFrame, offset_log: DataFrame, table_name: str, topic: str) -> DataFrame:
     """Distinct messages a restarted consumer of ``table_name`` reads from ``topic``."""
     topic_messages = of_topic(messages, topic)
-    return distinct_positions(seek(topic_messages, resume_points(offset_log, table_name, topic)), ["partition", "offset"])
+    resumed = seek(topic_messages, resume_points(offset_log, table_name, topic)).select(*ENVELOPE.fieldNames())
+    return distinct_positions(resumed, ["partition", "offset"])
 
 
 def starting_offsets_json(points: DataFrame, topic: str) -> str:
@@ -62,3 +64,31 @@ def high_water(table: DataFrame) -> DataFrame:
     return table.groupBy("kafka_partition").agg(
         (F.max("kafka_offset") + 1).alias("next_offset"), F.count(F.lit(1)).alias("rows")
     )
+
+
+# DuckDB SQL stating the same results over the landed tables, used to test the jobs above.
+
+SAVED_OFFSETS_LATEST_SQL = """
+WITH saves AS (SELECT DISTINCT table_name, topic, partition, next_offset, committed_at FROM offset_log)
+SELECT table_name, topic, partition, next_offset, committed_at, saves FROM (
+  SELECT *, row_number() OVER (PARTITION BY table_name, topic, partition
+                               ORDER BY committed_at DESC, next_offset DESC) AS rn,
+         count(*) OVER (PARTITION BY table_name, topic, partition) AS saves
+  FROM saves
+) WHERE rn = 1
+"""
+
+OFFSET_RESUME_SQL = """
+WITH saves AS (SELECT DISTINCT partition, next_offset, committed_at FROM offset_log
+               WHERE table_name = 'orders' AND topic = 'order-events'),
+points AS (
+  SELECT partition, next_offset FROM (
+    SELECT *, row_number() OVER (PARTITION BY partition ORDER BY committed_at DESC, next_offset DESC) AS rn
+    FROM saves) WHERE rn = 1
+),
+msgs AS (SELECT DISTINCT key, value, topic, partition, "offset", "timestamp" FROM order_topic
+         WHERE topic = 'order-events')
+SELECT m.key, m.value, m.topic, m.partition, m."offset", m."timestamp"
+FROM msgs m LEFT JOIN points p USING (partition)
+WHERE p.next_offset IS NULL OR m."offset" >= p.next_offset
+"""

@@ -83,3 +83,11 @@ def position_cols(prefix: str = "") -> list[Column]:
         F.col(f"{prefix}partition").alias("kafka_partition"),
         F.col(f"{prefix}offset").alias("kafka_offset"),
     ]
+
+
+# DuckDB SQL stating the same result over the landed topic, used to test ``topic_scan``.
+
+TOPIC_SCAN_SQL = """
+SELECT DISTINCT key, value, topic, partition, "offset", "timestamp"
+FROM order_topic WHERE topic = 'order-events'
+"""
