@@ -201,3 +201,67 @@ def zero_grace(data_dir, topic="order-events"):
                 a[1] += 1
             clock = r["record_time"] if clock is None else max(clock, r["record_time"])
     return acc, late
+
+
+def day(ts):
+    return ts.date()
+
+
+def table_event_time(r):
+    return r["record_time"] if r["event_time"] is None else to_utc(r["event_time"])
+
+
+def recency(r):
+    et = table_event_time(r)
+    return (et is not None, et or EPOCH, r["record_time"], r["partition"], r["offset"])
+
+
+def latest_per_order(data_dir, topic="order-events", per_topic=False):
+    best = {}
+    counts = defaultdict(int)
+    for r in decoded(data_dir, topic).values():
+        if r["order_id"] is None:
+            continue
+        k = (r["topic"], r["order_id"]) if per_topic else r["order_id"]
+        counts[k] += 1
+        if k not in best or recency(r) > recency(best[k]):
+            best[k] = r
+    return best, counts
+
+
+def outcome(text):
+    if text is None:
+        return "missing"
+    if to_utc(text) is None:
+        return "unparsed"
+    if text.endswith("Z") or text.endswith("+00:00"):
+        return "utc"
+    return "offset"
+
+
+def json_types(value):
+    """Set of (field, json type) of a message value that is a JSON object, else None."""
+    if value is None:
+        return None
+    try:
+        text = value.decode("utf-8")
+        pairs = json.loads(text, object_pairs_hook=lambda kv: ("obj", kv), parse_constant=_reject_constant)
+    except Exception:
+        return None
+    if not (isinstance(pairs, tuple) and pairs[0] == "obj"):
+        return None
+
+    def jt(v):
+        if isinstance(v, tuple) and v[0] == "obj":
+            return "object"
+        if v is None:
+            return "null"
+        if isinstance(v, bool):
+            return "boolean"
+        if isinstance(v, (int, float)):
+            return "number"
+        if isinstance(v, str):
+            return "string"
+        return "array"
+
+    return {(k, jt(v)) for k, v in pairs[1]}
