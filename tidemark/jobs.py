@@ -449,3 +449,50 @@ def placed_orders_per_minute_stream(spark: SparkSession, data_dir: str, delay: s
     source = dedupe_redeliveries(_topic_stream(spark, data_dir), delay)
     changelog = _changelog_once(spark, placed_per_minute(decode_stream(source, None)), "placed-per-minute")
     return final_values(changelog, ["topic", "minute_start"])
+
+
+# ---- table writes ---------------------------------------------------------------------------
+
+COMPACT_TARGET_FILE_BYTES = 256 * 1024 * 1024
+
+
+def append_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each commit of the landed table, in commit order, to a new table; one folder per commit.
+
+    All commits are written by one distributed job (``partitionBy('_batch_id')``), and the
+    returned report (snapshot_id, batch_seq, rows_written, total_rows) is computed from the
+    written table.
+    """
+    from tidemark.operators.scan import running_sum
+    from tidemark.session import work_dir
+    from tidemark.sources import parquet_table
+
+    landed = _landed(spark, data_dir)
+    order = audit.commit_report(landed).select("snapshot_id", F.col("batch_seq").alias(parquet_table.BATCH_COL))
+    path = f"{work_dir(spark, 'append-commits')}/table"
+    parquet_table.write_batches(landed.join(order, on="snapshot_id"), path)
+
+    written = parquet_table.read(spark, path)
+    per_batch = written.groupBy(parquet_table.BATCH_COL, "snapshot_id").agg(F.count(F.lit(1)).alias("rows_written"))
+    chunk = F.floor(F.col(parquet_table.BATCH_COL) / F.lit(1 << 16))
+    report = running_sum(per_batch, [], [parquet_table.BATCH_COL], F.col("rows_written"), chunk, "total_rows")
+    return report.select(
+        "snapshot_id",
+        F.col(parquet_table.BATCH_COL).cast("long").alias("batch_seq"),
+        "rows_written",
+        F.col("total_rows").cast("long"),
+    )
+
+
+def compact_table(spark: SparkSession, data_dir: str, target_file_bytes: int = COMPACT_TARGET_FILE_BYTES) -> DataFrame:
+    """The order table rewritten into few large files as one new version; the landed files stay as they are."""
+    from tidemark.session import work_dir
+    from tidemark.sources import parquet_table
+    from tidemark.sources.tables import table_path
+
+    landed = _landed(spark, data_dir).select(*TABLE_COLUMNS)
+    size = parquet_table.total_bytes(spark, table_path(data_dir, "landed_orders"))
+    target = -(-size // target_file_bytes)
+    path = f"{work_dir(spark, 'compact')}/table"
+    parquet_table.compact(landed, path, target)
+    return spark.read.parquet(path)
