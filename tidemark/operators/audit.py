@@ -292,3 +292,16 @@ SELECT kafka_partition, prev_offset + 1 AS gap_start, kafka_offset - 1 AS gap_en
        kafka_offset - prev_offset - 1 AS missing
 FROM prev WHERE kafka_offset - prev_offset > 1
 """
+
+APPEND_COMMITS_SQL = """
+WITH per_commit AS (
+  SELECT snapshot_id, committed_at, count(*) AS rows_written
+  FROM landed_orders GROUP BY snapshot_id, committed_at
+)
+SELECT snapshot_id,
+       row_number() OVER (ORDER BY committed_at, snapshot_id) AS batch_seq,
+       rows_written,
+       CAST(sum(rows_written) OVER (ORDER BY committed_at, snapshot_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total_rows
+FROM per_commit
+"""
