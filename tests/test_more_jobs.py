@@ -173,3 +173,27 @@ def test_event_lag_quantiles_within_rank_error(spark, folder):
             lo = sum(1 for x in ds if x < v - 1e-6) + 1
             hi = sum(1 for x in ds if x <= v + 1e-6)
             assert lo - max(1, 0.01 * n) <= exact <= hi + max(1, 0.01 * n), (topic, q, v)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_ingest_latency(spark, folder):
+    d = _dir(folder)
+    ts = {}
+    for (t, p, o), m in brute.messages(d).items():
+        if t == "order-events":
+            ts[(p, o)] = m["timestamp"]
+    per = defaultdict(list)
+    rows = Counter()
+    for r in brute.rows(d, "landed_orders"):
+        rows[r["snapshot_id"]] += 1
+        src = ts.get((r["kafka_partition"], r["kafka_offset"]))
+        if src is not None:
+            per[r["snapshot_id"]].append((r["committed_at"] - src) / timedelta(microseconds=1) / 1e6)
+    got = {r.snapshot_id: r for r in jobs.ingest_latency(spark, d).collect()}
+    assert set(got) == set(rows)
+    for sid, n in rows.items():
+        g = got[sid]
+        assert g.rows == n and g.matched == len(per[sid])
+        if per[sid]:
+            ds = sorted(per[sid])
+            assert ds[0] - 1e-6 <= g.p50_seconds <= ds[-1] + 1e-6

@@ -496,3 +496,9 @@ def compact_table(spark: SparkSession, data_dir: str, target_file_bytes: int = C
     path = f"{work_dir(spark, 'compact')}/table"
     parquet_table.compact(landed, path, target)
     return spark.read.parquet(path)
+
+
+def ingest_latency(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Per commit of the order table: delay from each message's record time to the commit that wrote it."""
+    messages = _topic(spark, data_dir).filter(F.col("topic") == F.lit(topic))
+    return audit.ingest_latency(_landed(spark, data_dir), messages)

@@ -305,3 +305,28 @@ SELECT snapshot_id,
                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total_rows
 FROM per_commit
 """
+
+
+def ingest_latency(table: DataFrame, topic_messages: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per commit: rows, rows whose source message is found, and p50/p99 seconds from record time to commit.
+
+    The table and the topic are joined on the message position (a shuffle join keyed by
+    partition and offset, which are unique and spread evenly).
+    """
+    sources = topic_messages.select(
+        F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"), "timestamp"
+    ).distinct()
+    joined = table.select("snapshot_id", "committed_at", *POSITION).join(sources, on=POSITION, how="left")
+    delay = (F.unix_micros("committed_at") - F.unix_micros("timestamp")) / F.lit(1e6)
+    q = F.percentile_approx(delay, [0.5, 0.99], accuracy)
+    agg = joined.groupBy("snapshot_id", "committed_at").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("timestamp").alias("matched"), q.alias("_q")
+    )
+    return agg.select(
+        "snapshot_id",
+        "committed_at",
+        "rows",
+        "matched",
+        F.col("_q")[0].alias("p50_seconds"),
+        F.col("_q")[1].alias("p99_seconds"),
+    )
