@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.time_buckets import MICROS_PER_HOUR, MICROS_PER_MINUTE, bucket_start
 from tidemark.operators.revenue import revenue_rows
 from tidemark.operators.scan import max_before, offset_chunk
+from tidemark.session import reuse_once
 
 # Offsets per chunk of the running clock; bounds the rows one window task sorts.
 CLOCK_CHUNK_SPAN = 1 << 20
@@ -30,6 +31,8 @@ def with_clock(decoded: DataFrame, chunk_span: int = CLOCK_CHUNK_SPAN) -> DataFr
         "price",
         bucket_start(F.col("record_time"), MICROS_PER_MINUTE).alias("window_start"),
     )
+    # The running clock reads these rows twice (chunk maxima and the rows); decode once.
+    rows = reuse_once(rows)
     clocked = max_before(
         rows,
         ["kafka_partition"],

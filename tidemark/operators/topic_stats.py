@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -18,17 +18,16 @@ CLOCK_CHUNK_SPAN = 1 << 20
 
 
 def reject_summary(messages: DataFrame) -> DataFrame:
-    """Rejected messages per (topic, partition, reason), with the partition's count of distinct messages."""
+    """Rejected messages per (topic, partition, reason), with the partition's count of distinct messages.
+
+    One pass: count distinct messages per (topic, partition, reason or NULL), then total each
+    partition over that small result (at most six rows per partition).
+    """
     classified = classify(messages).select(*TOPIC_POSITION, "reject_reason")
     unique = distinct_positions(classified, TOPIC_POSITION)
-    totals = unique.groupBy("topic", "kafka_partition").agg(F.count(F.lit(1)).alias("messages"))
-    rejected = (
-        unique.filter(F.col("reject_reason").isNotNull())
-        .groupBy("topic", "kafka_partition", "reject_reason")
-        .agg(F.count(F.lit(1)).alias("rejects"))
-    )
-    # One row per topic partition on the right: small, joined after both sides are aggregated.
-    out = rejected.join(totals, on=["topic", "kafka_partition"])
+    per_reason = unique.groupBy("topic", "kafka_partition", "reject_reason").agg(F.count(F.lit(1)).alias("rejects"))
+    partition_total = F.sum("rejects").over(Window.partitionBy("topic", "kafka_partition"))
+    out = per_reason.withColumn("messages", partition_total).filter(F.col("reject_reason").isNotNull())
     return out.select("topic", F.col("kafka_partition").alias("partition"), "reject_reason", "rejects", "messages")
 
 
@@ -61,6 +60,8 @@ def _field_types_udf():
             return "array"
 
         def one(text):
+            if text is None:
+                return None
             seen = []
             for name, value in _json.loads(text, object_pairs_hook=JsonObject):
                 item = {"field": name, "json_type": json_type(value)}
@@ -76,27 +77,38 @@ def _field_types_udf():
 def payload_field_census(spark: SparkSession, messages: DataFrame) -> DataFrame:
     """Messages per (top-level field, JSON type) over every distinct message that is a JSON object.
 
-    Fields are listed by the JVM (``variant_explode``) for ordinary payloads. A payload that
-    repeats a field keeps only the last occurrence in a variant, so those rare payloads go
-    through a vectorized pandas UDF that sees every occurrence.
+    Field types come from the JVM (the payload variant cast to ``map<string, variant>``) for
+    ordinary payloads. A payload that repeats a field keeps only the last occurrence in a
+    variant, so for those rare payloads a vectorized pandas UDF reads every occurrence.
+    Types are computed before copies are removed, so the shuffle carries the small type
+    list (and text only for payloads with a repeated field); both branches read that one
+    shuffle, so each payload is parsed once.
     """
-    unique = distinct_positions(messages.select(*POSITION, "value"), POSITION)
     text = payload.value_text(F.col("value"))
-    parsed = unique.select(text.alias("_text"), payload.parse_payload(F.col("value")).alias("_v"))
+    parsed = messages.select(*POSITION, text.alias("_text"), payload.parse_payload(F.col("value")).alias("_v"))
     objects = parsed.filter(payload.is_object(F.col("_v")))
     keys = F.json_object_keys("_text")
-    objects = objects.withColumn("_dup", F.size(keys) > F.size(F.array_distinct(keys)))
-
-    plain = objects.filter(~F.col("_dup")).lateralJoin(spark.tvf.variant_explode(F.col("_v").outer()))
-    plain_types = plain.select(
-        F.col("key").alias("field"), payload.json_type_name(F.schema_of_variant(F.col("value"))).alias("json_type")
+    dup = F.size(keys) > F.size(F.array_distinct(keys))
+    fields = F.map_entries(F.try_variant_get(F.col("_v"), "$", "map<string,variant>"))
+    jvm_types = F.array_distinct(
+        F.transform(
+            fields,
+            lambda e: F.struct(
+                e["key"].alias("field"), payload.json_type_name(F.schema_of_variant(e["value"])).alias("json_type")
+            ),
+        )
     )
-
-    field_types = _field_types_udf()
-    repeated = objects.filter(F.col("_dup")).select(F.explode(field_types(F.col("_text"))).alias("_ft"))
-    repeated_types = repeated.select("_ft.field", "_ft.json_type")
-
-    return plain_types.unionByName(repeated_types).groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("messages"))
+    # Keep the text only where Python has to read it; copies are removed on the small columns.
+    typed = objects.select(
+        *POSITION, dup.alias("_dup"), F.when(dup, F.col("_text")).alias("_text"), jvm_types.alias("_types")
+    )
+    unique = distinct_positions(typed, POSITION)
+    # No filters on the branches: both then read the same shuffle (the optimizer reuses it),
+    # and a NULL list explodes to nothing.
+    plain = unique.select(F.explode(F.when(~F.col("_dup"), F.col("_types"))).alias("_ft"))
+    repeated = unique.select(F.explode(_field_types_udf()(F.col("_text"))).alias("_ft"))
+    pairs = plain.unionByName(repeated).select("_ft.field", "_ft.json_type")
+    return pairs.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def event_time_quality(decoded: DataFrame) -> DataFrame:
