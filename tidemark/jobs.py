@@ -19,6 +19,7 @@ from tidemark.schemas import DEFAULT_TOPIC, LANDED_COLUMNS, TABLE_COLUMNS
 from tidemark.session import configure_session
 from tidemark.sources import offsets as saved
 from tidemark.sources.tables import load, load_topic
+from tidemark.sources.topic import distinct_positions
 from tidemark.sources.topic import topic_scan as scan_topic
 
 DEFAULT_AS_OF = "2026-05-05 00:00:00+00:00"
@@ -241,7 +242,7 @@ def key_payload_mismatch(spark: SparkSession, data_dir: str, topic: str = DEFAUL
 def scan_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct messages of every topic, key and partition only."""
     topic = _topic(spark, data_dir).select("topic", "partition", "offset", "key")
-    return topic.dropDuplicates(["topic", "partition", "offset"])
+    return distinct_positions(topic, ["topic", "partition", "offset"])
 
 
 # ---- offsets --------------------------------------------------------------------------------

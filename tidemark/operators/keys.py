@@ -11,13 +11,19 @@ from tidemark.operators.revenue import top_k_per_group
 def hot_keys(messages: DataFrame, k: int) -> DataFrame:
     """Top ``k`` non-NULL keys by message count per topic, with their share of all the topic's messages.
 
-    The per-key count is a partial aggregate, so a key holding a large share of the topic
-    is combined map-side; the ranking runs in two rounds (see ``top_k_per_group``).
+    One count per (topic, key), NULL keys included, is the only pass over the messages: the
+    topic totals are summed from it and the ranking reads it. The count is a partial
+    aggregate, so a key holding a large share of the topic is combined map-side; the ranking
+    runs in two rounds (see ``top_k_per_group``).
     """
-    per_key = messages.filter(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("messages"))
-    totals = messages.groupBy("topic").agg(F.count(F.lit(1)).alias("_topic_messages"))
+    per_key = messages.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("messages"))
+    totals = per_key.groupBy("topic").agg(F.sum("messages").alias("_topic_messages"))
     top = top_k_per_group(
-        per_key, ["topic"], [F.col("messages").desc(), F.col("key").asc()], k, salt_col=F.col("key")
+        per_key.filter(F.col("key").isNotNull()),
+        ["topic"],
+        [F.col("messages").desc(), F.col("key").asc()],
+        k,
+        salt_col=F.col("key"),
     )
     # One row per topic: small and bounded by the number of topics.
     joined = top.join(F.broadcast(totals), on="topic")

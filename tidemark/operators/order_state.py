@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.decode import table_event_time
@@ -67,11 +67,12 @@ def repeated_order_events(decoded: DataFrame) -> DataFrame:
 def cross_topic_orders(decoded: DataFrame) -> DataFrame:
     """(order_id, topic) rows for orders present in two or more topics.
 
-    Rows are hash-partitioned by order_id once; the per-topic count and the per-order topic
-    count then both run on that partitioning without another shuffle.
+    Messages are counted per (order_id, topic) with a partial aggregate (so a hot order id
+    such as "" is combined map-side); the topics of one order are then counted over that
+    small result, which holds at most one row per topic for each order.
     """
     rows = decoded.filter(F.col("order_id").isNotNull()).select("order_id", "topic")
-    per_topic = rows.repartition("order_id").groupBy("order_id", "topic").agg(F.count(F.lit(1)).alias("messages"))
-    per_order = per_topic.groupBy("order_id").agg(F.count(F.lit(1)).alias("topics"))
-    multi = per_order.filter(F.col("topics") >= 2)
-    return per_topic.join(multi, on="order_id").select("order_id", "topic", "messages", "topics")
+    per_topic = rows.groupBy("order_id", "topic").agg(F.count(F.lit(1)).alias("messages"))
+    topics = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
+    counted = per_topic.withColumn("topics", topics)
+    return counted.filter(F.col("topics") >= 2).select("order_id", "topic", "messages", "topics")
