@@ -134,3 +134,20 @@ def test_zero_grace_example_in_micro_batches(spark):
     # still at 10 s and counts; rows at 30 s and 40 s arrive after it reached 70 s and are
     # dropped as older than the watermark (by the redelivery dedupe that shares it).
     assert got == {0: 5.0, 60: 34.0}
+
+
+def test_order_state_stream_equals_batch(spark, sf01):
+    from tidemark import jobs
+    from tidemark.streaming.order_state import order_state_updates
+
+    src = _land_in_parts(spark, sf01, 4)
+    root = tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    decoded = revenue.decode_stream(read_topic_stream(spark, src + "/*", max_files_per_trigger=1), "order-events")
+    q = revenue.start_changelog(order_state_updates(decoded), root + "/log", root + "/ck", available_now=True)
+    q.awaitTermination()
+    log = revenue.read_changelog(spark, root + "/log")
+    assert log.select("_batch_id").distinct().count() >= 3
+    state = revenue.final_values(log, ["order_id"])
+    batch = jobs.order_state_upsert(spark, sf01)
+    cols = ["order_id", "kafka_partition", "kafka_offset", "status", "messages"]
+    assert Counter(tuple(r) for r in state.select(*cols).collect()) == Counter(tuple(r) for r in batch.select(*cols).collect())
