@@ -151,3 +151,21 @@ def test_order_state_stream_equals_batch(spark, sf01):
     batch = jobs.order_state_upsert(spark, sf01)
     cols = ["order_id", "kafka_partition", "kafka_offset", "status", "messages"]
     assert Counter(tuple(r) for r in state.select(*cols).collect()) == Counter(tuple(r) for r in batch.select(*cols).collect())
+
+
+def test_registered_ingest_equals_batch(spark, odd):
+    from tidemark import jobs
+    from tidemark.sources.tables import load, table_path
+    from tidemark.streaming.files import stream_source_path
+    from tidemark.streaming.registry import read_registered, start_registered
+
+    root = tempfile.mkdtemp(prefix="registered-", dir="/tmp")
+    path = stream_source_path(spark, table_path(odd, "order_topic"))
+    queries = start_registered(
+        load(spark, odd, "table_registry"), lambda topic: read_topic_stream(spark, path), root, available_now=True
+    )
+    for q in queries.values():
+        q.awaitTermination()
+    got = read_registered(spark, root, sorted(queries)).select("table_name", "kafka_partition", "kafka_offset")
+    want = jobs.materialize_registered_topics(spark, odd).select("table_name", "kafka_partition", "kafka_offset")
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
