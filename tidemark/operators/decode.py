@@ -26,13 +26,14 @@ DECODED_COLUMNS = [
 ]
 
 
-def classify(messages: DataFrame) -> DataFrame:
+def classify(messages: DataFrame, carry: tuple[str, ...] = ("key", "value")) -> DataFrame:
     """Every message with its decoded fields and ``reject_reason`` (NULL when the table takes it).
 
-    Output columns: topic, kafka_partition, kafka_offset, record_time, key, value, the seven
-    payload fields and reject_reason. Copies of a message are not removed here: decoding is
-    deterministic, so callers drop copies after projecting to the columns they need, which
-    keeps the raw payload out of the shuffle.
+    Output columns: topic, kafka_partition, kafka_offset, record_time, the ``carry`` columns
+    of the envelope (by default key and value), the seven payload fields and reject_reason.
+    Copies of a message are not removed here: decoding is deterministic, so callers drop
+    copies after projecting to the columns they need, which keeps the raw payload out of
+    the shuffle. Pass only the envelope columns a job needs in ``carry``.
     """
     parsed = messages.select("*", payload.parse_payload(F.col("value")).alias("_v"))
     fields = payload.decoded_fields(F.col("_v"))
@@ -41,14 +42,14 @@ def classify(messages: DataFrame) -> DataFrame:
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("record_time"),
-        "key",
+        *[c for c in carry if c != "value"],
         "value",
         "_v",
         *[fields[name].alias(name) for name in PAYLOAD_FIELDS],
         fields["_bad"].alias("_bad"),
     )
     reason = payload.reject_reason(F.col("value"), F.col("_v"), F.col("_bad"), F.col("order_id"))
-    out_cols = ["topic", "kafka_partition", "kafka_offset", "record_time", "key", "value", *PAYLOAD_FIELDS]
+    out_cols = ["topic", "kafka_partition", "kafka_offset", "record_time", *carry, *PAYLOAD_FIELDS]
     row = F.struct(*[F.col(c) for c in out_cols], reason.alias("reject_reason"))
     # ``inline`` of a one-element array is a Generate node. Filters on its output stay above
     # it, so the JSON is parsed once per message instead of once per predicate that the
@@ -69,7 +70,7 @@ def decoded_orders(messages: DataFrame, topic: str | None, extra: list[str] | No
     removed after decoding, on the position only.
     """
     keep = ["topic", *DECODED_COLUMNS, *(extra or [])]
-    decoded = decodes(classify(of_topic(messages, topic))).select(*keep)
+    decoded = decodes(classify(of_topic(messages, topic), carry=tuple(extra or ()))).select(*keep)
     return distinct_positions(decoded, TOPIC_POSITION)
 
 
@@ -80,7 +81,7 @@ def table_event_time(event_time_text, record_time):
 
 def table_rows(messages: DataFrame, topic: str) -> DataFrame:
     """Rows the order table holds for ``topic``: one per distinct position that decodes with an order_id."""
-    classified = classify(of_topic(messages, topic)).filter(F.col("reject_reason").isNull())
+    classified = classify(of_topic(messages, topic), carry=()).filter(F.col("reject_reason").isNull())
     rows = classified.select(
         *[c for c in PAYLOAD_FIELDS if c != "event_time"],
         table_event_time(F.col("event_time"), F.col("record_time")).alias("event_time"),
@@ -92,6 +93,6 @@ def table_rows(messages: DataFrame, topic: str) -> DataFrame:
 
 def rejects(messages: DataFrame, topic: str) -> DataFrame:
     """The quarantine rows for ``topic``: position, raw value bytes and the first reason that applies."""
-    classified = classify(of_topic(messages, topic)).filter(F.col("reject_reason").isNotNull())
+    classified = classify(of_topic(messages, topic), carry=("value",)).filter(F.col("reject_reason").isNotNull())
     rows = classified.select("kafka_partition", "kafka_offset", "value", "reject_reason")
     return distinct_positions(rows, ["kafka_partition", "kafka_offset"])

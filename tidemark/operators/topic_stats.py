@@ -23,7 +23,7 @@ def reject_summary(messages: DataFrame) -> DataFrame:
     One pass: count distinct messages per (topic, partition, reason or NULL), then total each
     partition over that small result (at most six rows per partition).
     """
-    classified = classify(messages).select(*TOPIC_POSITION, "reject_reason")
+    classified = classify(messages, carry=()).select(*TOPIC_POSITION, "reject_reason")
     unique = distinct_positions(classified, TOPIC_POSITION)
     per_reason = unique.groupBy("topic", "kafka_partition", "reject_reason").agg(F.count(F.lit(1)).alias("rejects"))
     partition_total = F.sum("rejects").over(Window.partitionBy("topic", "kafka_partition"))
@@ -167,7 +167,7 @@ def partition_throughput(messages: DataFrame) -> DataFrame:
 
 def decoded_all_topics(messages: DataFrame) -> DataFrame:
     """Distinct decodable messages of every topic (decode_orders over all topics)."""
-    decoded = decodes(classify(messages)).drop("key", "value", "reject_reason")
+    decoded = decodes(classify(messages, carry=())).drop("reject_reason")
     return distinct_positions(decoded, TOPIC_POSITION)
 
 

@@ -39,7 +39,7 @@ def registered_table_rows(messages: DataFrame, registry: DataFrame) -> DataFrame
     registrations of one topic each get all of its rows.
     """
     targets = active_targets(registry)
-    kept = classify(messages.join(F.broadcast(targets.select("topic").distinct()), on="topic", how="left_semi"))
+    kept = classify(messages.join(F.broadcast(targets.select("topic").distinct()), on="topic", how="left_semi"), carry=())
     rows = kept.filter(F.col("reject_reason").isNull()).select(
         "topic",
         *[c for c in PAYLOAD_FIELDS if c != "event_time"],

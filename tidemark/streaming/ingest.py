@@ -103,7 +103,7 @@ class BatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         configure_session(spark)
-        classified = classify(batch.filter(F.col("topic") == F.lit(self.topic))).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = classify(batch.filter(F.col("topic") == F.lit(self.topic)), carry=("value",)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows = (
                 classified.filter(F.col("reject_reason").isNull())
