@@ -18,14 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds at least one Parquet file at any depth."""
+    """True when ``path`` holds at least one Parquet file at any depth (stops at the first one)."""
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
         return False
     it = fs.listFiles(p, True)
     while it.hasNext():
-        name = it.next().getPath().getName()
-        if name.endswith(".parquet"):
+        if it.next().getPath().getName().endswith(".parquet"):
             return True
     return False
 

@@ -29,7 +29,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.decode import classify, table_event_time
@@ -85,7 +85,7 @@ class BatchWriter:
         return f"{root}/{BATCH_COL}={batch_id}"
 
     def _earlier_positions(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> DataFrame | None:
-        if not self.dedupe_across_batches or not files.has_data_files(spark, self.paths.table):
+        if not self.dedupe_across_batches or not files.exists(spark, self.paths.table):
             return None
         # One row per source partition: the offset range this batch touches.
         bounds = rows.groupBy("kafka_partition").agg(
@@ -103,7 +103,8 @@ class BatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         configure_session(spark)
-        classified = classify(batch.filter(F.col("topic") == F.lit(self.topic)), carry=("value",)).persist(StorageLevel.MEMORY_AND_DISK)
+        topic_batch = batch.filter(F.col("topic") == F.lit(self.topic))
+        classified = classify(topic_batch, carry=("value",)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows = (
                 classified.filter(F.col("reject_reason").isNull())
@@ -118,19 +119,27 @@ class BatchWriter:
             earlier = self._earlier_positions(spark, rows, batch_id)
             if earlier is not None:
                 rows = rows.join(earlier, on=["kafka_partition", "kafka_offset"], how="left_anti")
-            rows = rows.select(*TABLE_COLUMNS)
-            rows.write.mode("overwrite").parquet(self._batch_dir(self.paths.table, batch_id))
+            # Counts are gathered while the writes run, without extra passes over the batch.
+            written = Observation(f"written_{batch_id}")
+            rows.select(*TABLE_COLUMNS).observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
+                self._batch_dir(self.paths.table, batch_id)
+            )
 
+            rejected_count = Observation(f"rejected_{batch_id}")
             rejected = (
                 classified.filter(F.col("reject_reason").isNotNull())
                 .select("kafka_partition", "kafka_offset", "value", "reject_reason")
                 .distinct()
+                .observe(rejected_count, F.count(F.lit(1)).alias("n"))
             )
             rejected.write.mode("overwrite").parquet(self._batch_dir(self.paths.rejects, batch_id))
 
             # Consumer position after this batch: every message read advances it, rejects too.
-            progress = classified.groupBy("kafka_partition").agg((F.max("kafka_offset") + 1).alias("next_offset"))
-            progress.select(
+            read = Observation(f"read_{batch_id}")
+            progress = classified.groupBy("kafka_partition").agg(
+                (F.max("kafka_offset") + 1).alias("next_offset"), F.count(F.lit(1)).alias("_n")
+            )
+            progress.observe(read, F.sum("_n").alias("n")).select(
                 F.lit(self.table_name).alias("table_name"),
                 F.lit(self.topic).alias("topic"),
                 F.col("kafka_partition").alias("partition"),
@@ -138,18 +147,11 @@ class BatchWriter:
                 F.current_timestamp().alias("committed_at"),
             ).write.mode("overwrite").parquet(self._batch_dir(self.paths.offsets, batch_id))
 
-            written = spark.read.parquet(self._batch_dir(self.paths.table, batch_id)).count()
-            counts = classified.agg(
-                F.count(F.lit(1)).alias("rows_read"),
-                F.count_if(F.col("reject_reason").isNotNull()).alias("rows_rejected"),
-            )
-            counts.select(
-                F.lit(batch_id).cast("long").alias("batch_id"),
-                "rows_read",
-                F.lit(written).cast("long").alias("rows_written"),
-                "rows_rejected",
-                F.current_timestamp().alias("committed_at"),
-            ).write.mode("overwrite").parquet(self._batch_dir(self.paths.counters, batch_id))
+            counters = spark.createDataFrame(
+                [(batch_id, read.get["n"] or 0, written.get["n"], rejected_count.get["n"])],
+                "batch_id long, rows_read long, rows_written long, rows_rejected long",
+            ).withColumn("committed_at", F.current_timestamp())
+            counters.coalesce(1).write.mode("overwrite").parquet(self._batch_dir(self.paths.counters, batch_id))
         finally:
             classified.unpersist()
 
