@@ -25,15 +25,20 @@ def configure_session(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises when it is unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder jobs write to: ``spark.checkpoint.dir``, else the session's warehouse folder.
+
+    Both are settings of the session that a cluster points at storage every executor can
+    reach; nothing here falls back to a machine-local temporary folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables or checkpoints need a "
-            "folder that every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set; jobs that write "
+                "tables or checkpoints need a folder that every executor can reach"
+            )
+        root = f"{warehouse.rstrip('/')}/_tidemark_work"
     return root.rstrip("/")
 
 
