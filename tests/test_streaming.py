@@ -23,8 +23,9 @@ def _land_in_parts(spark, data_dir, parts, copies=True):
     if copies:
         # Every 7th message lands again in a later file, as a redelivery would.
         again = topic.filter(F.col("offset") % 7 == 0).withColumn("_part", F.lit(parts - 1))
-    bucket = F.ntile(parts).over(Window.orderBy("offset", "topic", "partition"))
-    staged = topic.withColumn("_part", bucket - 1)
+    # Each file holds the next slice of every partition, in offset order, as a lander writes them.
+    share = F.percent_rank().over(Window.partitionBy("topic", "partition").orderBy("offset"))
+    staged = topic.withColumn("_part", F.least(F.floor(share * parts), F.lit(parts - 1)).cast("int"))
     if copies:
         staged = staged.unionByName(again)
     rows = staged.collect()
@@ -169,3 +170,17 @@ def test_registered_ingest_equals_batch(spark, odd):
     got = read_registered(spark, root, sorted(queries)).select("table_name", "kafka_partition", "kafka_offset")
     want = jobs.materialize_registered_topics(spark, odd).select("table_name", "kafka_partition", "kafka_offset")
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_forwarded_stream_equals_batch(spark, sf001):
+    from tidemark import jobs
+    from tidemark.streaming.live import forward_placed, start_publish
+
+    src = _land_in_parts(spark, sf001, 3)
+    root = tempfile.mkdtemp(prefix="forward-", dir="/tmp")
+    source = read_topic_stream(spark, src + "/*", max_files_per_trigger=1)
+    q = start_publish(forward_placed(source, "order-events"), root + "/ck", path=root + "/out", available_now=True)
+    q.awaitTermination()
+    got = spark.read.parquet(root + "/out").select("kafka_partition", "kafka_offset", "key", "value")
+    want = jobs.forward_placed_orders(spark, sf001)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())

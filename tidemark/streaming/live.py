@@ -33,6 +33,17 @@ def placed_messages(decoded_stream: DataFrame) -> DataFrame:
     return placed.select("kafka_partition", "kafka_offset", "key", order_json().alias("value"))
 
 
+def forward_placed(source: DataFrame, topic: str, delay: str = "1 day") -> DataFrame:
+    """Placed-order messages of ``topic`` from a streaming envelope, each position once.
+
+    Redelivered copies are dropped by position while the watermark (greatest record time
+    minus ``delay``) has not passed them.
+    """
+    from tidemark.streaming.revenue import decode_stream
+
+    return placed_messages(decode_stream(dedupe_redeliveries(source, delay), topic))
+
+
 def start_publish(messages: DataFrame, checkpoint: str, path: str | None = None, kafka_servers: str | None = None, topic: str | None = None, available_now: bool = False):
     """Publish key/value messages: to a Kafka topic when ``kafka_servers`` is given, else as Parquet at ``path``.
 
