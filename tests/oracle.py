@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -16,7 +17,11 @@ def duck(data_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+        path = f"{data_dir}/{t}.parquet"
+        if os.path.isdir(path):
+            path = f"{path}/*.parquet"
+        if os.path.exists(path) or "*" in path:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     return cols, rel.fetchall()

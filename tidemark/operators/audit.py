@@ -117,16 +117,23 @@ def dedupe_replays(table: DataFrame) -> DataFrame:
 
 
 def replayed_commits(table: DataFrame) -> DataFrame:
-    """Commits holding at least one position already written by an earlier commit."""
-    first_commit = Window.partitionBy(*POSITION)
-    rows = table.select(*POSITION, *COMMIT_ORDER).withColumn(
-        "_first", F.min(F.struct(*COMMIT_ORDER)).over(first_commit)
-    )
-    repeated = F.struct(*COMMIT_ORDER) > F.col("_first")
-    agg = rows.groupBy("snapshot_id", "committed_at").agg(
-        F.count(F.lit(1)).alias("commit_rows"), F.count_if(repeated).alias("repeated_rows")
+    """Commits holding at least one position already written by an earlier commit.
+
+    Aggregates only, so a position written by many commits never gathers in one task:
+    rows per (position, commit) collapse map-side; each position then keeps its earliest
+    commit with that commit's row count; a commit's repeated rows are its rows minus the
+    rows of positions it wrote first.
+    """
+    commit = F.struct(*COMMIT_ORDER)
+    per_position_commit = table.groupBy(*POSITION, "snapshot_id", "committed_at").agg(F.count(F.lit(1)).alias("_n"))
+    first = per_position_commit.groupBy(*POSITION).agg(F.min(F.struct(commit.alias("_c"), F.col("_n"))).alias("_f"))
+    first_rows = first.groupBy(F.col("_f._c.snapshot_id").alias("snapshot_id")).agg(F.sum("_f._n").alias("_first_rows"))
+    per_commit = table.groupBy("snapshot_id", "committed_at").agg(F.count(F.lit(1)).alias("commit_rows"))
+    joined = per_commit.join(first_rows, on="snapshot_id", how="left")
+    repeated = F.col("commit_rows") - F.coalesce(F.col("_first_rows"), F.lit(0))
+    return joined.select("snapshot_id", "committed_at", "commit_rows", repeated.alias("repeated_rows")).filter(
+        F.col("repeated_rows") > 0
     )
-    return agg.filter(F.col("repeated_rows") > 0)
 
 
 def normalize_event_time(table: DataFrame) -> DataFrame:

@@ -18,13 +18,15 @@ def hot_keys(messages: DataFrame, k: int) -> DataFrame:
     """
     per_key = messages.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("messages"))
     totals = per_key.groupBy("topic").agg(F.sum("messages").alias("_topic_messages"))
+    # NULL keys rank after every real key and are dropped after ranking: a filter on the
+    # counts themselves would be pushed below the shared count and split it into two scans.
     top = top_k_per_group(
-        per_key.filter(F.col("key").isNotNull()),
+        per_key,
         ["topic"],
-        [F.col("messages").desc(), F.col("key").asc()],
+        [F.col("key").isNull().asc(), F.col("messages").desc(), F.col("key").asc()],
         k,
         salt_col=F.col("key"),
-    )
+    ).filter(F.col("key").isNotNull())
     # One row per topic: small and bounded by the number of topics.
     joined = top.join(F.broadcast(totals), on="topic")
     return joined.select(
