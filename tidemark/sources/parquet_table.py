@@ -36,7 +36,9 @@ def write_batches(df: DataFrame, path: str) -> None:
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The table with its ``_batch_id`` column as a bigint (folder names carry no type)."""
+    table = spark.read.parquet(path)
+    return table.withColumn(BATCH_COL, F.col(BATCH_COL).cast("long"))
 
 
 def read_as_of(spark: SparkSession, path: str, batch_id: int) -> DataFrame:

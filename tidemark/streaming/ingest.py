@@ -205,8 +205,9 @@ def drain(query, source: DataFrame, table_name: str, topic: str, paths: IngestPa
 
 
 def read_table(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """The ingested table with its ``_batch_id`` column."""
-    return spark.read.parquet(paths.table)
+    """The ingested table with its ``_batch_id`` column (a bigint; folder names carry no type)."""
+    table = spark.read.parquet(paths.table)
+    return table.withColumn(BATCH_COL, F.col(BATCH_COL).cast("long"))
 
 
 def read_counters(spark: SparkSession, paths: IngestPaths) -> DataFrame:
