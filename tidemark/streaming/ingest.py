@@ -218,3 +218,29 @@ def read_counters(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     chunk = F.floor(F.col("batch_id") / F.lit(1 << 16))
     out = running_sum(counters, [], ["batch_id"], F.col("rows_written"), chunk, "total_written")
     return out.select("batch_id", "rows_read", "rows_written", "rows_rejected", "total_written", "committed_at")
+
+
+def start_kafka_ingest(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    table_name: str,
+    topic: str,
+    paths: IngestPaths,
+    resume_points: DataFrame | None = None,
+    trigger_seconds: int = 5,
+    max_offsets_per_trigger: int | None = None,
+):
+    """Continuous ingest from a live Kafka topic (needs the spark-sql-kafka package).
+
+    Once the query has a checkpoint, Spark resumes from it and ``resume_points`` is ignored.
+    On a first start, ``resume_points`` (``partition, next_offset``, for example
+    :func:`tidemark.sources.offsets.resume_points` over another consumer's offset log) sets
+    where each partition begins; unlisted partitions start at the earliest offset. Kafka
+    delivers each offset once per checkpoint, so the cross-batch position lookup is off.
+    """
+    from tidemark.sources.offsets import starting_offsets_json
+    from tidemark.sources.topic import read_kafka_stream
+
+    starting = "earliest" if resume_points is None else starting_offsets_json(resume_points, topic)
+    source = read_kafka_stream(spark, bootstrap_servers, topic, starting, max_offsets_per_trigger)
+    return start_ingest(source, table_name, topic, paths, trigger_seconds=trigger_seconds, dedupe_across_batches=False)
