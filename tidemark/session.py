@@ -16,6 +16,25 @@ REQUIRED_CONF = {
 }
 
 
+# Settings recommended for large clusters; these are sizing choices left to the deployment.
+RECOMMENDED_CLUSTER_CONF = {
+    # Shuffle partitions are coalesced at runtime by AQE; start high enough that no task
+    # holds more than ~200 MB of shuffle input at the largest expected batch.
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Scan splits: large enough to amortize Parquet footers, small enough to spread decoding.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Broadcast only sides that AQE measured below this size at runtime.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    # Streaming state (order state, dedupe, windows) in RocksDB rather than the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Write Parquet that readers can prune: offsets and partitions in row-group statistics.
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+
 def configure_session(spark: SparkSession) -> SparkSession:
     """Apply the settings in ``REQUIRED_CONF`` to ``spark`` and return it."""
     for key, value in REQUIRED_CONF.items():
