@@ -45,12 +45,22 @@ def topic_scan(messages: DataFrame, topic: str) -> DataFrame:
     return distinct_positions(of_topic(messages, topic)).select(*ENVELOPE.fieldNames())
 
 
-def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a folder of landed envelope files, earliest first on a first run."""
+def read_topic_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, spread: bool = True
+) -> DataFrame:
+    """Streaming read of a folder of landed envelope files, earliest first on a first run.
+
+    A micro-batch holds the few files that landed since the last one, often fewer splits
+    than the cluster has cores; with ``spread`` each micro-batch is redistributed
+    round-robin over the cores before decoding.
+    """
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    stream = reader.parquet(path)
+    if spread:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def read_kafka_stream(
@@ -59,9 +69,12 @@ def read_kafka_stream(
     topic: str,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Live topic through Spark's Kafka source (needs the spark-sql-kafka package on the classpath).
 
+    ``min_partitions`` splits large offset ranges of one topic partition into several tasks.
+
     ``starting_offsets`` is 'earliest' or the JSON produced by
     :func:`tidemark.sources.offsets.starting_offsets_json`.
     """
@@ -74,6 +87,8 @@ def read_kafka_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load().select(*ENVELOPE.fieldNames())
 
 
