@@ -197,3 +197,29 @@ def test_ingest_latency(spark, folder):
         if per[sid]:
             ds = sorted(per[sid])
             assert ds[0] - 1e-6 <= g.p50_seconds <= ds[-1] + 1e-6
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_order_status_times(spark, folder):
+    d = _dir(folder)
+    want = {}
+    for r in brute.decoded(d).values():
+        if r["order_id"] is None:
+            continue
+        w = want.setdefault(r["order_id"], {"messages": 0})
+        w["messages"] += 1
+        et = brute.table_event_time(r)
+        if et is not None and r["status"] in ("PLACED", "CONFIRMED", "SHIPPED", "DELIVERED", "CANCELLED"):
+            k = r["status"].lower() + "_at"
+            w[k] = et if k not in w else min(w[k], et)
+    got = {r.order_id: r for r in jobs.order_status_times(spark, d).collect()}
+    assert set(got) == set(want)
+    for oid, w in want.items():
+        g = got[oid]
+        assert g.messages == w["messages"]
+        for k in ("placed_at", "confirmed_at", "shipped_at", "delivered_at", "cancelled_at"):
+            assert _naive(g[k]) == _naive(w.get(k)), (oid, k)
+        if "placed_at" in w and "delivered_at" in w:
+            assert abs(g.placed_to_delivered_seconds - (w["delivered_at"] - w["placed_at"]).total_seconds()) < 1e-6
+        else:
+            assert g.placed_to_delivered_seconds is None

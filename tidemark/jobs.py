@@ -503,3 +503,8 @@ def ingest_latency(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPI
     """Per commit of the order table: delay from each message's record time to the commit that wrote it."""
     messages = _topic(spark, data_dir).filter(F.col("topic") == F.lit(topic))
     return audit.ingest_latency(_landed(spark, data_dir), messages)
+
+
+def order_status_times(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Per order: first event time of each status and seconds from placement to delivery."""
+    return order_state.status_times(_decoded(spark, data_dir, topic))

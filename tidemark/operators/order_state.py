@@ -76,3 +76,24 @@ def cross_topic_orders(decoded: DataFrame) -> DataFrame:
     topics = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
     counted = per_topic.withColumn("topics", topics)
     return counted.filter(F.col("topics") >= 2).select("order_id", "topic", "messages", "topics")
+
+
+STATUS_MILESTONES = ["PLACED", "CONFIRMED", "SHIPPED", "DELIVERED", "CANCELLED"]
+
+
+def status_times(decoded: DataFrame) -> DataFrame:
+    """Per order: the first event time of each status, and seconds from placement to delivery.
+
+    Event times are those of the order table (zoned text in UTC, the record time when
+    absent; unparseable ones are left out). Status text must match exactly. One aggregate
+    keyed by order_id, combined map-side.
+    """
+    rows = with_table_event_time(decoded.filter(F.col("order_id").isNotNull()))
+    firsts = [
+        F.min(F.when(F.col("status") == F.lit(s), F.col("event_time"))).alias(f"{s.lower()}_at") for s in STATUS_MILESTONES
+    ]
+    agg = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("messages"), *firsts)
+    seconds = (F.unix_micros("delivered_at") - F.unix_micros("placed_at")) / F.lit(1e6)
+    return agg.select(
+        "order_id", "messages", *[f"{s.lower()}_at" for s in STATUS_MILESTONES], seconds.alias("placed_to_delivered_seconds")
+    )
