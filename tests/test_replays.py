@@ -53,3 +53,18 @@ def test_dedupe_restores_original_positions(spark, replayed_dir, sf01):
     original = spark.read.parquet(f"{sf01}/landed_orders.parquet")
     assert deduped.count() == original.select("kafka_partition", "kafka_offset").distinct().count()
     assert jobs.replayed_commits(spark, replayed_dir).count() == 6
+
+
+def test_offset_gaps_from_removed_rows(spark, sf01):
+    landed = spark.read.parquet(f"{sf01}/landed_orders.parquet")
+    # Made up for the test: drop runs of offsets so that gaps of several lengths appear.
+    holes = landed.filter(~((F.col("kafka_offset") % 97).between(3, 7) | (F.col("kafka_offset") % 211 == 0)))
+    folder = tempfile.mkdtemp(prefix="gaps-", dir="/tmp")
+    holes.write.parquet(f"{folder}/landed_orders.parquet")
+    got = jobs.offset_gaps_in_table(spark, folder)
+    assert got.count() > 10
+    oracle.assert_same(got, folder, audit.OFFSET_GAPS_IN_TABLE_SQL)
+    from tidemark.operators.audit import offset_gaps
+
+    small_chunks = offset_gaps(spark.read.parquet(f"{folder}/landed_orders.parquet"), chunk_span=50)
+    assert sorted(tuple(r) for r in small_chunks.collect()) == sorted(tuple(r) for r in got.collect())
