@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time_buckets import MICROS_PER_HOUR, MICROS_PER_MINUTE, bucket_start
-from tidemark.operators.revenue import revenue_rows
+from tidemark.operators.revenue import revenue_rows, window_end
 from tidemark.operators.scan import max_before, offset_chunk
 from tidemark.session import reuse_once
 
@@ -41,9 +41,9 @@ def with_clock(decoded: DataFrame, chunk_span: int = CLOCK_CHUNK_SPAN) -> DataFr
         offset_chunk(F.col("kafka_offset"), chunk_span),
         "clock_time",
     )
-    window_end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(MICROS_PER_MINUTE))
-    late = F.coalesce(window_end <= F.col("clock_time"), F.lit(False))
-    return clocked.withColumn("window_end", window_end).withColumn("late", late)
+    end = window_end(F.col("window_start"))
+    late = F.coalesce(end <= F.col("clock_time"), F.lit(False))
+    return clocked.withColumn("window_end", end).withColumn("late", late)
 
 
 def on_time_revenue(clocked: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def per_minute(rows: DataFrame, time_col: str = "record_time") -> DataFrame:
     return agg.select(
         "product_id",
         "window_start",
-        F.timestamp_micros(F.unix_micros("window_start") + F.lit(MICROS_PER_MINUTE)).alias("window_end"),
+        window_end(F.col("window_start")).alias("window_end"),
         "revenue_usd",
         "orders",
     )
@@ -131,4 +131,5 @@ def top_products_hourly(rows: DataFrame, k: int) -> DataFrame:
 
 
 def window_end(window_start: Column) -> Column:
+    """End of the one-minute window starting at ``window_start`` (exclusive)."""
     return bucket_end(window_start, MICROS_PER_MINUTE)
