@@ -184,3 +184,29 @@ def test_forwarded_stream_equals_batch(spark, sf001):
     got = spark.read.parquet(root + "/out").select("kafka_partition", "kafka_offset", "key", "value")
     want = jobs.forward_placed_orders(spark, sf001)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_continuous_ingest_then_drain(spark, sf001):
+    import shutil
+
+    landed = _land_in_parts(spark, sf001, 4)
+    folder = tempfile.mkdtemp(prefix="live-", dir="/tmp")
+    for i in range(2):
+        shutil.copytree(f"{landed}/part-{i:03d}", f"{folder}/part-{i:03d}")
+    root = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    paths = ingest.IngestPaths.under(root)
+
+    def source():
+        return read_topic_stream(spark, folder + "/*", max_files_per_trigger=1)
+
+    q = ingest.start_ingest(source(), "order_events", "order-events", paths, trigger_seconds=1)
+    q.processAllAvailable()
+    first = ingest.read_table(spark, paths).count()
+    assert first > 0
+    for i in range(2, 4):
+        shutil.copytree(f"{landed}/part-{i:03d}", f"{folder}/part-{i:03d}")
+    ingest.drain(q, source(), "order_events", "order-events", paths)
+    assert not q.isActive
+    table = ingest.read_table(spark, paths)
+    assert table.count() > first
+    assert _key(table) == _key(table_rows(load_topic(spark, sf001), "order-events"))
