@@ -143,14 +143,15 @@ def normalize_event_time(table: DataFrame) -> DataFrame:
 
 def offset_gaps(table: DataFrame, chunk_span: int = OFFSET_CHUNK_SPAN) -> DataFrame:
     """Maximal runs of offsets missing between each partition's least and greatest written offset."""
-    offsets = table.select(*POSITION).distinct()
+    positions = table.select(*POSITION)
     with_prev = max_before(
-        offsets,
+        positions.distinct(),
         ["kafka_partition"],
         ["kafka_offset"],
         F.col("kafka_offset"),
         offset_chunk(F.col("kafka_offset"), chunk_span),
         "_prev",
+        chunk_source=positions,
     )
     gaps = with_prev.filter(F.col("kafka_offset") - F.col("_prev") > 1)
     return gaps.select(

@@ -11,30 +11,28 @@ from tidemark.operators.revenue import top_k_per_group
 def hot_keys(messages: DataFrame, k: int) -> DataFrame:
     """Top ``k`` non-NULL keys by message count per topic, with their share of all the topic's messages.
 
-    One count per (topic, key), NULL keys included, is the only pass over the messages: the
-    topic totals are summed from it and the ranking reads it. The count is a partial
-    aggregate, so a key holding a large share of the topic is combined map-side; the ranking
-    runs in two rounds (see ``top_k_per_group``).
+    One count per (topic, key), NULL keys included, is the only pass over the messages. The
+    count is a partial aggregate, so a key holding a large share of the topic is combined
+    map-side; the ranking runs in two rounds over salted buckets and gathers the topic
+    totals on the way (see ``top_k_per_group``).
     """
     per_key = messages.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("messages"))
-    totals = per_key.groupBy("topic").agg(F.sum("messages").alias("_topic_messages"))
-    # NULL keys rank after every real key and are dropped after ranking: a filter on the
-    # counts themselves would be pushed below the shared count and split it into two scans.
+    # NULL keys rank after every real key and are dropped after ranking; they still count
+    # in the topic total, which the ranking gathers bucket by bucket.
     top = top_k_per_group(
         per_key,
         ["topic"],
         [F.col("key").isNull().asc(), F.col("messages").desc(), F.col("key").asc()],
         k,
         salt_col=F.col("key"),
+        total_of="messages",
     ).filter(F.col("key").isNotNull())
-    # One row per topic: small and bounded by the number of topics.
-    joined = top.join(F.broadcast(totals), on="topic")
-    return joined.select(
+    return top.select(
         "topic",
         F.col("rank").cast("int").alias("rank"),
         "key",
         "messages",
-        (F.col("messages") / F.col("_topic_messages")).alias("share"),
+        (F.col("messages") / F.col("messages_total")).alias("share"),
     )
 
 

@@ -102,19 +102,32 @@ def top_k_per_group(
     salt_col: Column,
     salt_buckets: int = 64,
     rank_col: str = "rank",
+    total_of: str | None = None,
 ) -> DataFrame:
     """The first ``k`` rows of each group in ``order_cols`` order, with their rank (1 = first).
 
     Two rounds so that no task holds a whole large group: rank inside (group, salt bucket)
     and keep k per bucket, then rank the at most ``k * salt_buckets`` survivors per group.
     ``order_cols`` must order rows totally (end with a unique key).
+
+    With ``total_of``, each survivor also carries ``<total_of>_total``: the sum of that
+    column over the whole group, gathered as bucket sums in the first round, so the group
+    totals need no second pass over ``df``.
     """
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(salt_col), F.lit(salt_buckets)))
-    local = Window.partitionBy(*group_cols, "_salt").orderBy(*order_cols)
-    survivors = salted.withColumn("_r", F.row_number().over(local)).filter(F.col("_r") <= k).drop("_r", "_salt")
-    final = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    ranked = survivors.withColumn(rank_col, F.row_number().over(final))
-    return ranked.filter(F.col(rank_col) <= k)
+    bucket = Window.partitionBy(*group_cols, "_salt")
+    local = bucket.orderBy(*order_cols)
+    ranked = salted.withColumn("_r", F.row_number().over(local))
+    if total_of:
+        ranked = ranked.withColumn("_bucket_total", F.sum(total_of).over(bucket))
+    survivors = ranked.filter(F.col("_r") <= k)
+    group = Window.partitionBy(*group_cols)
+    if total_of:
+        first_of_bucket = F.when(F.col("_r") == 1, F.col("_bucket_total"))
+        survivors = survivors.withColumn(f"{total_of}_total", F.sum(first_of_bucket).over(group))
+    survivors = survivors.drop("_r", "_salt", "_bucket_total")
+    ranked_final = survivors.withColumn(rank_col, F.row_number().over(group.orderBy(*order_cols)))
+    return ranked_final.filter(F.col(rank_col) <= k)
 
 
 def top_products_hourly(rows: DataFrame, k: int) -> DataFrame:

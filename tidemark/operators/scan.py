@@ -25,10 +25,12 @@ def _prefix(
     agg,
     combine,
     inclusive: bool,
+    chunk_source: DataFrame | None = None,
 ) -> DataFrame:
     part = list(partition_by)
     d = df.withColumn("_chunk", chunk).withColumn("_val", value)
-    chunk_totals = d.groupBy(*part, "_chunk").agg(agg("_val").alias("_chunk_val"))
+    source = d if chunk_source is None else chunk_source.withColumn("_chunk", chunk).withColumn("_val", value)
+    chunk_totals = source.groupBy(*part, "_chunk").agg(agg("_val").alias("_chunk_val"))
     earlier_chunks = Window.partitionBy(*part).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunk_prefix = chunk_totals.select(*part, "_chunk", agg("_chunk_val").over(earlier_chunks).alias("_before_chunk"))
     upper = Window.currentRow if inclusive else -1
@@ -47,14 +49,21 @@ def max_before(
     value: Column,
     chunk: Column,
     out: str,
+    chunk_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: greatest ``value`` over rows strictly earlier in ``order_by`` within ``partition_by``.
 
     NULL for the first row. ``chunk`` must not decrease along ``order_by``. Works for any
     orderable value, including structs, so "the previous row" is ``max_before`` of a struct
     led by the order key.
+
+    A maximum ignores repeated rows, so the chunk maxima may come from ``chunk_source``: the
+    same rows before copies were removed (a cheap partial aggregate over the raw input)
+    instead of a second pass over the de-duplicated ``df``.
     """
-    return _prefix(df, partition_by, order_by, value, chunk, out, F.max, F.greatest, inclusive=False)
+    return _prefix(
+        df, partition_by, order_by, value, chunk, out, F.max, F.greatest, inclusive=False, chunk_source=chunk_source
+    )
 
 
 def running_sum(

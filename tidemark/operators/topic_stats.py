@@ -134,7 +134,8 @@ def event_lag_quantiles(decoded: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def late_arrival_report(messages: DataFrame, chunk_span: int = CLOCK_CHUNK_SPAN) -> DataFrame:
     """Per (topic, partition): messages, how many have a record time below an earlier offset's, and the worst shortfall."""
-    unique = distinct_positions(messages.select(*POSITION, "timestamp"), POSITION)
+    positions = messages.select(*POSITION, "timestamp")
+    unique = distinct_positions(positions, POSITION)
     clocked = max_before(
         unique,
         ["topic", "partition"],
@@ -142,6 +143,7 @@ def late_arrival_report(messages: DataFrame, chunk_span: int = CLOCK_CHUNK_SPAN)
         F.col("timestamp"),
         offset_chunk(F.col("offset"), chunk_span),
         "_clock",
+        chunk_source=positions,
     )
     behind = F.col("timestamp") < F.col("_clock")
     shortfall = F.when(behind, seconds_between(F.col("_clock"), F.col("timestamp")))
