@@ -30,3 +30,11 @@ def event_time_outcome(text: Column) -> Column:
         .when(text.rlike(ISO_UTC), F.lit("utc"))
         .otherwise(F.lit("offset"))
     )
+
+
+def utc_sql(expr: str) -> str:
+    """DuckDB SQL for :func:`to_utc_timestamp` of the text expression ``expr`` (used by SQL restatements)."""
+    return (
+        f"CASE WHEN regexp_full_match({expr}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?(Z|[+-]\\d{{2}}:\\d{{2}})') "
+        f"THEN TRY_CAST(regexp_replace({expr}, '(\\.\\d{{6}})\\d+', '\\1') AS TIMESTAMPTZ) END"
+    )

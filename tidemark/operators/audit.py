@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.event_time import to_utc_timestamp
 from tidemark.functions.time_buckets import MICROS_PER_HOUR, bucket_start
+from tidemark.operators.decode import MATERIALIZE_ORDERS_SQL
 from tidemark.operators.scan import max_before, offset_chunk, running_sum
 from tidemark.schemas import LANDED_COLUMNS, TABLE_COLUMNS
 
@@ -338,3 +339,14 @@ def ingest_latency(table: DataFrame, topic_messages: DataFrame, accuracy: int =
         F.col("_q")[0].alias("p50_seconds"),
         F.col("_q")[1].alias("p99_seconds"),
     )
+
+TOPIC_TABLE_RECONCILE_SQL = (
+    "WITH a AS (SELECT DISTINCT kafka_partition, kafka_offset FROM (" + MATERIALIZE_ORDERS_SQL + ")),"
+    " b AS (SELECT DISTINCT kafka_partition, kafka_offset FROM landed_orders),"
+    " j AS (SELECT coalesce(a.kafka_partition, b.kafka_partition) AS kafka_partition,"
+    " a.kafka_offset IS NOT NULL AS in_a, b.kafka_offset IS NOT NULL AS in_b"
+    " FROM a FULL OUTER JOIN b ON a.kafka_partition = b.kafka_partition AND a.kafka_offset = b.kafka_offset)\n"
+    "SELECT kafka_partition, count(*) FILTER (WHERE in_a AND in_b) AS in_both,"
+    " count(*) FILTER (WHERE in_a AND NOT in_b) AS topic_only, count(*) FILTER (WHERE in_b AND NOT in_a) AS table_only"
+    " FROM j GROUP BY kafka_partition"
+)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import payload
-from tidemark.functions.event_time import to_utc_timestamp
+from tidemark.functions.event_time import to_utc_timestamp, utc_sql
 from tidemark.schemas import PAYLOAD_FIELDS, TABLE_COLUMNS
 from tidemark.sources.topic import distinct_positions, of_topic
 
@@ -96,3 +96,89 @@ def rejects(messages: DataFrame, topic: str) -> DataFrame:
     classified = classify(of_topic(messages, topic), carry=("value",)).filter(F.col("reject_reason").isNotNull())
     rows = classified.select("kafka_partition", "kafka_offset", "value", "reject_reason")
     return distinct_positions(rows, ["kafka_partition", "kafka_offset"])
+
+
+# DuckDB SQL restating the decoding rules over the landed topic, used to test the jobs above.
+# Every distinct message with its decoded fields and reject reason; a repeated field takes
+# its last occurrence (json_each lists occurrences in order).
+DECODED_MESSAGES_SQL = r"""
+WITH msgs AS (
+  SELECT DISTINCT key, value, topic, partition, "offset", "timestamp" FROM order_topic
+), parsed AS (
+  SELECT *, try(decode(value)) AS txt FROM msgs
+), checked AS (
+  SELECT *, coalesce(txt IS NOT NULL AND json_valid(txt), false) AS is_json FROM parsed
+), objects AS (
+  SELECT topic, partition, "offset", txt FROM checked WHERE is_json AND json_type(txt) = 'OBJECT'
+), occurrences AS (
+  SELECT o.topic, o.partition, o."offset", e.key AS field, e.value AS v, e.type AS t,
+         row_number() OVER (PARTITION BY o.topic, o.partition, o."offset", e.key ORDER BY e.id DESC) AS rn
+  FROM objects o, json_each(o.txt) e
+  WHERE e.key IN ('order_id', 'customer_id', 'product_id', 'quantity', 'price', 'status', 'event_time')
+), last_values AS (
+  SELECT * FROM occurrences WHERE rn = 1 AND t <> 'NULL'
+), typed AS (
+  SELECT topic, partition, "offset", field, t,
+    CASE WHEN t = 'VARCHAR' THEN json_extract_string(v, '$')
+         WHEN t IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN CAST(v AS VARCHAR) END AS text_value,
+    CASE WHEN t IN ('BIGINT', 'UBIGINT', 'HUGEINT') THEN TRY_CAST(v AS INTEGER)
+         WHEN t = 'DOUBLE' THEN TRY_CAST(trunc(CAST(v AS DOUBLE)) AS INTEGER)
+         WHEN t = 'VARCHAR' AND regexp_full_match(json_extract_string(v, '$'), '\s*[+-]?\d+\s*')
+           THEN TRY_CAST(trim(json_extract_string(v, '$')) AS INTEGER) END AS int_value,
+    CASE WHEN t IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN CAST(v AS DOUBLE)
+         WHEN t = 'VARCHAR' THEN TRY_CAST(json_extract_string(v, '$') AS DOUBLE) END AS double_value
+  FROM last_values
+), fields AS (
+  SELECT topic, partition, "offset",
+    max(text_value) FILTER (WHERE field = 'order_id') AS order_id,
+    max(text_value) FILTER (WHERE field = 'customer_id') AS customer_id,
+    max(text_value) FILTER (WHERE field = 'product_id') AS product_id,
+    max(int_value) FILTER (WHERE field = 'quantity') AS quantity,
+    max(double_value) FILTER (WHERE field = 'price') AS price,
+    max(text_value) FILTER (WHERE field = 'status') AS status,
+    max(text_value) FILTER (WHERE field = 'event_time') AS event_time,
+    bool_or(CASE WHEN field = 'quantity' THEN t IN ('BOOLEAN', 'OBJECT', 'ARRAY') OR int_value IS NULL
+                 WHEN field = 'price' THEN t IN ('BOOLEAN', 'OBJECT', 'ARRAY') OR double_value IS NULL
+                 ELSE t IN ('BOOLEAN', 'OBJECT', 'ARRAY') END) AS bad
+  FROM typed GROUP BY topic, partition, "offset"
+)
+SELECT c.key, c.value, c.topic, c.partition AS kafka_partition, c."offset" AS kafka_offset,
+       c."timestamp" AS record_time, f.order_id, f.customer_id, f.product_id,
+       coalesce(f.quantity, 0) AS quantity, coalesce(f.price, 0.0) AS price, f.status, f.event_time,
+       CASE WHEN c.value IS NULL THEN 'tombstone'
+            WHEN NOT c.is_json THEN 'malformed'
+            WHEN json_type(c.txt) <> 'OBJECT' THEN 'not_object'
+            WHEN coalesce(f.bad, false) THEN 'bad_field'
+            WHEN f.order_id IS NULL THEN 'missing_key' END AS reject_reason
+FROM checked c LEFT JOIN fields f USING (topic, partition, "offset")
+"""
+
+# Decoded messages (missing order_id allowed) of the order-events topic.
+DECODED_ORDERS_CTE = (
+    "decoded AS (SELECT * FROM (" + DECODED_MESSAGES_SQL + ") "
+    "WHERE topic = 'order-events' AND (reject_reason IS NULL OR reject_reason = 'missing_key'))"
+)
+
+DECODE_ORDERS_SQL = (
+    "WITH " + DECODED_ORDERS_CTE + "\n"
+    "SELECT kafka_partition, kafka_offset, record_time, order_id, customer_id, product_id, quantity, price,"
+    " status, event_time FROM decoded"
+)
+
+MATERIALIZE_ORDERS_SQL = (
+    "WITH " + DECODED_ORDERS_CTE + "\n"
+    "SELECT order_id, customer_id, product_id, quantity, price, status,"
+    " CASE WHEN event_time IS NULL THEN record_time ELSE " + utc_sql("event_time") + " END AS event_time,"
+    " kafka_offset, kafka_partition FROM decoded WHERE order_id IS NOT NULL"
+)
+
+INGEST_REJECTS_SQL = (
+    "SELECT kafka_partition, kafka_offset, value, reject_reason FROM (" + DECODED_MESSAGES_SQL + ")"
+    " WHERE topic = 'order-events' AND reject_reason IS NOT NULL"
+)
+
+# Decoded messages of every topic.
+DECODED_ALL_CTE = (
+    "decoded AS (SELECT * FROM (" + DECODED_MESSAGES_SQL + ") "
+    "WHERE reject_reason IS NULL OR reject_reason = 'missing_key')"
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.decode import DECODED_ORDERS_CTE
 from tidemark.operators.revenue import top_k_per_group
 
 
@@ -80,3 +81,10 @@ WITH msgs AS (SELECT DISTINCT topic, partition, "offset", key FROM order_topic W
 SELECT topic, key, count(DISTINCT partition) AS partitions, count(*) AS messages
 FROM msgs GROUP BY topic, key HAVING count(DISTINCT partition) >= 2
 """
+
+KEY_PAYLOAD_MISMATCH_SQL = (
+    "WITH " + DECODED_ORDERS_CTE + ", keyed AS (SELECT kafka_partition, kafka_offset, try(decode(key)) AS key_text,"
+    " key IS NOT NULL AND try(decode(key)) IS NULL AS invalid, customer_id FROM decoded)\n"
+    "SELECT kafka_partition, kafka_offset, key_text, customer_id FROM keyed"
+    " WHERE invalid OR key_text IS DISTINCT FROM customer_id"
+)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.time_buckets import MICROS_PER_HOUR, MICROS_PER_MINUTE, bucket_start
-from tidemark.operators.revenue import revenue_rows, window_end
+from tidemark.operators.revenue import REVENUE_ROWS_CTE, revenue_rows, window_end
 from tidemark.operators.scan import max_before, offset_chunk
 from tidemark.session import reuse_once
 
@@ -69,3 +69,29 @@ def late_revenue_by_hour(clocked: DataFrame) -> DataFrame:
     return late.groupBy("product_id", "hour_start").agg(
         F.count(F.lit(1)).alias("late_messages"), F.sum("price").alias("late_revenue_usd")
     )
+
+
+# DuckDB SQL restating the zero-grace rule over the landed topic, used to test the jobs above.
+ZERO_GRACE_CTE = (
+    REVENUE_ROWS_CTE + ", clocked AS (SELECT *, max(record_time) OVER (PARTITION BY kafka_partition"
+    " ORDER BY kafka_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock_time FROM revenue),"
+    " flagged AS (SELECT *, coalesce(window_start + INTERVAL 1 MINUTE <= clock_time, false) AS late FROM clocked)"
+)
+
+PRODUCT_REVENUE_STREAM_SQL = (
+    "WITH " + ZERO_GRACE_CTE + "\n"
+    "SELECT product_id, window_start, window_start + INTERVAL 1 MINUTE AS window_end,"
+    " sum(price) AS revenue_usd, count(*) AS orders FROM flagged WHERE NOT late GROUP BY product_id, window_start"
+)
+
+LATE_ROWS_SQL = (
+    "WITH " + ZERO_GRACE_CTE + "\n"
+    "SELECT kafka_partition, kafka_offset, product_id, record_time, window_start, clock_time, price"
+    " FROM flagged WHERE late"
+)
+
+LATE_REVENUE_IMPACT_SQL = (
+    "WITH " + ZERO_GRACE_CTE + "\n"
+    "SELECT product_id, hour_start, count(*) AS late_messages, sum(price) AS late_revenue_usd"
+    " FROM flagged WHERE late GROUP BY product_id, hour_start"
+)

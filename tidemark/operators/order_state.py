@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.decode import table_event_time
+from tidemark.functions.event_time import utc_sql
+from tidemark.operators.decode import DECODED_ALL_CTE, DECODED_ORDERS_CTE, table_event_time
 
 STATE_FIELDS = ["customer_id", "product_id", "quantity", "price", "status", "event_time", "record_time", "kafka_partition", "kafka_offset"]
 
@@ -97,3 +98,51 @@ def status_times(decoded: DataFrame) -> DataFrame:
     return agg.select(
         "order_id", "messages", *[f"{s.lower()}_at" for s in STATUS_MILESTONES], seconds.alias("placed_to_delivered_seconds")
     )
+
+
+# DuckDB SQL restating the order-state jobs over the landed topic, used to test them.
+def _latest_sql(decoded_cte: str, group: str) -> str:
+    return (
+        "WITH " + decoded_cte + ", timed AS (SELECT *, CASE WHEN event_time IS NULL THEN record_time ELSE "
+        + utc_sql("event_time") + " END AS et FROM decoded WHERE order_id IS NOT NULL),"
+        " ranked AS (SELECT *, row_number() OVER (PARTITION BY " + group + " ORDER BY et DESC NULLS LAST,"
+        " record_time DESC, kafka_partition DESC, kafka_offset DESC) AS rn,"
+        " count(*) OVER (PARTITION BY " + group + ") AS messages FROM timed)\n"
+    )
+
+
+ORDER_STATE_UPSERT_SQL = _latest_sql(DECODED_ORDERS_CTE, "order_id") + (
+    "SELECT order_id, customer_id, product_id, quantity, price, status, et AS event_time, record_time,"
+    " kafka_partition, kafka_offset, messages FROM ranked WHERE rn = 1"
+)
+
+STATUS_FUNNEL_SQL = _latest_sql(DECODED_ALL_CTE, "topic, order_id") + (
+    "SELECT topic, status, count(*) AS orders FROM ranked WHERE rn = 1 GROUP BY topic, status"
+)
+
+REPEATED_ORDER_EVENTS_SQL = (
+    "WITH " + DECODED_ORDERS_CTE + "\n"
+    "SELECT order_id, status, count(*) AS positions,"
+    " arg_min(kafka_partition, (kafka_partition, kafka_offset)) AS first_offset_partition,"
+    " arg_min(kafka_offset, (kafka_partition, kafka_offset)) AS first_offset"
+    " FROM decoded WHERE order_id IS NOT NULL GROUP BY order_id, status HAVING count(*) >= 2"
+)
+
+CROSS_TOPIC_DUPLICATE_ORDERS_SQL = (
+    "WITH " + DECODED_ALL_CTE + ", per_topic AS (SELECT order_id, topic, count(*) AS messages FROM decoded"
+    " WHERE order_id IS NOT NULL GROUP BY order_id, topic), counted AS (SELECT *, count(*) OVER"
+    " (PARTITION BY order_id) AS topics FROM per_topic)\n"
+    "SELECT order_id, topic, messages, topics FROM counted WHERE topics >= 2"
+)
+
+ORDER_STATUS_TIMES_SQL = (
+    "WITH " + DECODED_ORDERS_CTE + ", timed AS (SELECT *, CASE WHEN event_time IS NULL THEN record_time ELSE "
+    + utc_sql("event_time") + " END AS et FROM decoded WHERE order_id IS NOT NULL), firsts AS ("
+    " SELECT order_id, count(*) AS messages,"
+    " min(et) FILTER (WHERE status = 'PLACED') AS placed_at,"
+    " min(et) FILTER (WHERE status = 'CONFIRMED') AS confirmed_at,"
+    " min(et) FILTER (WHERE status = 'SHIPPED') AS shipped_at,"
+    " min(et) FILTER (WHERE status = 'DELIVERED') AS delivered_at,"
+    " min(et) FILTER (WHERE status = 'CANCELLED') AS cancelled_at FROM timed GROUP BY order_id)\n"
+    "SELECT *, (epoch_us(delivered_at) - epoch_us(placed_at)) / 1e6 AS placed_to_delivered_seconds FROM firsts"
+)

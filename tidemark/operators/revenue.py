@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.event_time import to_utc_timestamp
+from tidemark.functions.event_time import to_utc_timestamp, utc_sql
 from tidemark.functions.time_buckets import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
@@ -19,6 +19,7 @@ from tidemark.functions.time_buckets import (
     bucket_start,
     utc_day,
 )
+from tidemark.operators.decode import DECODED_ORDERS_CTE
 
 
 def adds_revenue(price: Column, product_id: Column) -> Column:
@@ -131,12 +132,16 @@ def top_k_per_group(
 
 
 def top_products_hourly(rows: DataFrame, k: int) -> DataFrame:
-    """Top ``k`` products by revenue in each hour, ties broken by smaller product_id."""
+    """Top ``k`` products by revenue in each hour, ties broken by smaller product_id.
+
+    Revenue is a sum of cent amounts in floating point, so equal totals can differ in the
+    last bits depending on summation order; ranking compares totals rounded to 1e-6.
+    """
     hourly = per_hour(rows)
     ranked = top_k_per_group(
         hourly,
         ["hour_start"],
-        [F.col("revenue_usd").desc(), F.col("product_id").asc()],
+        [F.round("revenue_usd", 6).desc(), F.col("product_id").asc()],
         k,
         salt_col=F.col("product_id"),
     )
@@ -146,3 +151,60 @@ def top_products_hourly(rows: DataFrame, k: int) -> DataFrame:
 def window_end(window_start: Column) -> Column:
     """End of the one-minute window starting at ``window_start`` (exclusive)."""
     return bucket_end(window_start, MICROS_PER_MINUTE)
+
+
+# DuckDB SQL restating the revenue jobs over the landed topic, used to test them.
+# Decoded order-events messages that add revenue, with their minute, hour and UTC day.
+REVENUE_ROWS_CTE = (
+    DECODED_ORDERS_CTE + ", revenue AS (SELECT *,"
+    " to_timestamp((epoch_us(record_time) // 60000000) * 60) AS window_start,"
+    " to_timestamp((epoch_us(record_time) // 3600000000) * 3600) AS hour_start,"
+    " CAST(record_time AT TIME ZONE 'UTC' AS DATE) AS day"
+    " FROM decoded WHERE price > 0 AND NOT isnan(price) AND product_id IS NOT NULL)"
+)
+
+WINDOWED_REVENUE_SQL = (
+    "WITH " + REVENUE_ROWS_CTE + "\n"
+    "SELECT product_id, window_start, window_start + INTERVAL 1 MINUTE AS window_end,"
+    " sum(price) AS revenue_usd, count(*) AS orders FROM revenue GROUP BY product_id, window_start"
+)
+
+DAILY_PRODUCT_REVENUE_SQL = (
+    "WITH " + REVENUE_ROWS_CTE + "\n"
+    "SELECT product_id, day, sum(price) AS revenue_usd, count(*) AS orders FROM revenue GROUP BY product_id, day"
+)
+
+TOP_PRODUCTS_HOURLY_SQL = (
+    "WITH " + REVENUE_ROWS_CTE + ", hourly AS ("
+    " SELECT hour_start, product_id, sum(price) AS revenue_usd FROM revenue GROUP BY hour_start, product_id),"
+    " ranked AS (SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY round(revenue_usd, 6) DESC, product_id) AS rank"
+    " FROM hourly)\n"
+    "SELECT hour_start, CAST(rank AS INTEGER) AS rank, product_id, revenue_usd FROM ranked WHERE rank <= 10"
+)
+
+REVENUE_BY_EVENT_TIME_SQL = (
+    "WITH " + DECODED_ORDERS_CTE + ", timed AS (SELECT *, " + utc_sql("event_time") + " AS event_ts FROM decoded"
+    " WHERE price > 0 AND NOT isnan(price) AND product_id IS NOT NULL), keyed AS ("
+    " SELECT *, to_timestamp((epoch_us(event_ts) // 60000000) * 60) AS window_start FROM timed"
+    " WHERE event_ts IS NOT NULL)\n"
+    "SELECT product_id, window_start, window_start + INTERVAL 1 MINUTE AS window_end,"
+    " sum(price) AS revenue_usd, count(*) AS orders FROM keyed GROUP BY product_id, window_start"
+)
+
+CUSTOMER_REVENUE_SQL = (
+    "WITH " + DECODED_ORDERS_CTE + "\n"
+    "SELECT customer_id, count(DISTINCT order_id) AS orders, count(*) AS messages,"
+    " coalesce(sum(price) FILTER (WHERE price > 0 AND NOT isnan(price)), 0.0) AS revenue_usd"
+    " FROM decoded WHERE customer_id IS NOT NULL GROUP BY customer_id"
+)
+
+NONPOSITIVE_PRICE_ORDERS_SQL = (
+    "WITH " + DECODED_ORDERS_CTE + ", rows AS (SELECT product_id, CAST(record_time AT TIME ZONE 'UTC' AS DATE) AS day,"
+    " price FROM decoded WHERE isnan(price) OR price <= 0)\n"
+    "SELECT product_id, day,"
+    " count(*) FILTER (WHERE NOT isnan(price) AND price = 0) AS zero_price,"
+    " count(*) FILTER (WHERE NOT isnan(price) AND price < 0) AS negative_price,"
+    " count(*) FILTER (WHERE isnan(price)) AS nan_price,"
+    " coalesce(sum(price) FILTER (WHERE NOT isnan(price) AND price < 0), 0.0) AS negative_total"
+    " FROM rows GROUP BY product_id, day"
+)

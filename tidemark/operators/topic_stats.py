@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tidemark.functions import payload
-from tidemark.functions.event_time import event_time_outcome, to_utc_timestamp
+from tidemark.functions.event_time import event_time_outcome, to_utc_timestamp, utc_sql
 from tidemark.functions.time_buckets import MICROS_PER_MINUTE, bucket_start, seconds_between
-from tidemark.operators.decode import TOPIC_POSITION, classify, decodes
+from tidemark.operators.decode import DECODED_ALL_CTE, DECODED_MESSAGES_SQL, TOPIC_POSITION, classify, decodes
 from tidemark.operators.scan import max_before, offset_chunk
 from tidemark.sources.topic import POSITION, distinct_positions
 
@@ -198,3 +198,31 @@ SELECT topic, partition, count(*) AS messages,
          AS max_lateness_seconds
 FROM clocked GROUP BY topic, partition
 """
+
+EVENT_TIME_QUALITY_SQL = (
+    "WITH " + DECODED_ALL_CTE + ", classified AS (SELECT topic, CASE WHEN event_time IS NULL THEN 'missing'"
+    " WHEN (" + utc_sql("event_time") + ") IS NULL THEN 'unparsed'"
+    " WHEN regexp_full_match(event_time, '.*(Z|\\+00:00)') THEN 'utc' ELSE 'offset' END AS outcome FROM decoded)\n"
+    "SELECT topic, outcome, count(*) AS messages FROM classified GROUP BY topic, outcome"
+)
+
+REJECT_SUMMARY_SQL = (
+    "WITH m AS (" + DECODED_MESSAGES_SQL + "), totals AS (SELECT topic, kafka_partition, count(*) AS messages"
+    " FROM m GROUP BY topic, kafka_partition)\n"
+    "SELECT m.topic, m.kafka_partition AS partition, m.reject_reason, count(*) AS rejects, t.messages"
+    " FROM m JOIN totals t USING (topic, kafka_partition) WHERE m.reject_reason IS NOT NULL"
+    " GROUP BY m.topic, m.kafka_partition, m.reject_reason, t.messages"
+)
+
+PAYLOAD_FIELD_CENSUS_SQL = r"""
+WITH msgs AS (SELECT DISTINCT topic, partition, "offset", value FROM order_topic),
+texts AS (SELECT *, try(decode(value)) AS txt FROM msgs),
+objects AS (SELECT * FROM texts WHERE coalesce(txt IS NOT NULL AND json_valid(txt), false) AND json_type(txt) = 'OBJECT'),
+typed AS (
+  SELECT DISTINCT o.topic, o.partition, o."offset", e.key AS field,
+    CASE e.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type
+  FROM objects o, json_each(o.txt) e
+)
+SELECT field, json_type, count(*) AS messages FROM typed GROUP BY field, json_type
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.naming import table_name_col
-from tidemark.operators.decode import classify, table_event_time
+from tidemark.functions.event_time import utc_sql
+from tidemark.operators.decode import DECODED_ALL_CTE, classify, table_event_time
 from tidemark.schemas import PAYLOAD_FIELDS, TABLE_COLUMNS
 from tidemark.sources.topic import distinct_positions
 
@@ -61,3 +62,13 @@ SELECT id, topic, status,
        status IN ('starting', 'running') AS active
 FROM table_registry
 """
+
+MATERIALIZE_REGISTERED_TOPICS_SQL = (
+    "WITH targets AS (SELECT DISTINCT topic, coalesce(table_name, replace(replace(topic, '.', '_'), '-', '_'))"
+    " AS table_name FROM table_registry WHERE status IN ('starting', 'running')),"
+    " " + DECODED_ALL_CTE + ", rows AS (SELECT DISTINCT topic, order_id, customer_id, product_id, quantity, price,"
+    " status, CASE WHEN event_time IS NULL THEN record_time ELSE " + utc_sql("event_time") + " END AS event_time,"
+    " kafka_offset, kafka_partition FROM decoded WHERE order_id IS NOT NULL)\n"
+    "SELECT t.table_name, r.order_id, r.customer_id, r.product_id, r.quantity, r.price, r.status, r.event_time,"
+    " r.kafka_offset, r.kafka_partition FROM rows r JOIN targets t USING (topic)"
+)

@@ -92,3 +92,19 @@ SELECT m.key, m.value, m.topic, m.partition, m."offset", m."timestamp"
 FROM msgs m LEFT JOIN points p USING (partition)
 WHERE p.next_offset IS NULL OR m."offset" >= p.next_offset
 """
+
+def _materialize_sql() -> str:
+    from tidemark.operators.decode import MATERIALIZE_ORDERS_SQL
+
+    return MATERIALIZE_ORDERS_SQL
+
+
+RESUME_INGEST_FROM_OFFSETS_SQL = (
+    "WITH saves AS (SELECT DISTINCT partition, next_offset, committed_at FROM offset_log"
+    " WHERE table_name = 'orders' AND topic = 'order-events'),"
+    " points AS (SELECT partition, next_offset FROM (SELECT *, row_number() OVER (PARTITION BY partition"
+    " ORDER BY committed_at DESC, next_offset DESC) AS rn FROM saves) WHERE rn = 1),"
+    " rows AS (" + _materialize_sql() + ")\n"
+    "SELECT r.* FROM rows r LEFT JOIN points p ON r.kafka_partition = p.partition"
+    " WHERE p.next_offset IS NULL OR r.kafka_offset >= p.next_offset"
+)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.encode import order_json
 from tidemark.functions.time_buckets import MICROS_PER_MINUTE, bucket_start
+from tidemark.operators.decode import DECODED_ALL_CTE
 
 
 def dedupe_redeliveries(source: DataFrame, delay: str = "1 hour") -> DataFrame:
@@ -62,3 +63,11 @@ def start_publish(messages: DataFrame, checkpoint: str, path: str | None = None,
     if available_now:
         stream = stream.trigger(availableNow=True)
     return stream.start()
+
+
+# DuckDB SQL restating the final placed counts over the landed topic, used to test the stream.
+PLACED_ORDERS_PER_MINUTE_SQL = (
+    "WITH " + DECODED_ALL_CTE + "\n"
+    "SELECT topic, to_timestamp((epoch_us(record_time) // 60000000) * 60) AS minute_start, count(*) AS placed"
+    " FROM decoded WHERE status = 'PLACED' GROUP BY ALL"
+)
