@@ -32,6 +32,8 @@ RECOMMENDED_CLUSTER_CONF = {
     ),
     # Write Parquet that readers can prune: offsets and partitions in row-group statistics.
     "spark.sql.parquet.compression.codec": "zstd",
+    # Remove checkpointed intermediate results once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

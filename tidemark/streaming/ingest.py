@@ -21,7 +21,8 @@ different micro-batches. Rows are unique within a batch, and positions already w
 an earlier batch are removed with an anti-join against the table restricted to the batch's
 offset range per partition (literal bounds reach the Parquet reader as pushed filters, so
 only row groups overlapping those ranges are read). A Kafka source never delivers an offset
-twice within one checkpoint, so ``dedupe_across_batches=False`` skips that lookup.
+twice within one checkpoint, so ``dedupe_across_batches=False`` skips that lookup and the
+in-batch de-duplication: the batch is then decoded and written without a shuffle.
 """
 
 from __future__ import annotations
@@ -100,22 +101,27 @@ class BatchWriter:
             .distinct()
         )
 
+    def table_rows(self, classified: DataFrame) -> DataFrame:
+        """Rows of a classified batch that the table takes, one per position."""
+        rows = classified.filter(F.col("reject_reason").isNull()).select(
+            *[c for c in PAYLOAD_FIELDS if c != "event_time"],
+            table_event_time(F.col("event_time"), F.col("record_time")).alias("event_time"),
+            "kafka_offset",
+            "kafka_partition",
+        )
+        if self.dedupe_across_batches:
+            # Landed files may hold a message twice; a Kafka source never does, and then
+            # the batch is written without any shuffle.
+            rows = rows.distinct()
+        return rows
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         configure_session(spark)
         topic_batch = batch.filter(F.col("topic") == F.lit(self.topic))
         classified = classify(topic_batch, carry=("value",)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rows = (
-                classified.filter(F.col("reject_reason").isNull())
-                .select(
-                    *[c for c in PAYLOAD_FIELDS if c != "event_time"],
-                    table_event_time(F.col("event_time"), F.col("record_time")).alias("event_time"),
-                    "kafka_offset",
-                    "kafka_partition",
-                )
-                .distinct()
-            )
+            rows = self.table_rows(classified)
             earlier = self._earlier_positions(spark, rows, batch_id)
             if earlier is not None:
                 rows = rows.join(earlier, on=["kafka_partition", "kafka_offset"], how="left_anti")
@@ -126,12 +132,12 @@ class BatchWriter:
             )
 
             rejected_count = Observation(f"rejected_{batch_id}")
-            rejected = (
-                classified.filter(F.col("reject_reason").isNotNull())
-                .select("kafka_partition", "kafka_offset", "value", "reject_reason")
-                .distinct()
-                .observe(rejected_count, F.count(F.lit(1)).alias("n"))
+            rejected = classified.filter(F.col("reject_reason").isNotNull()).select(
+                "kafka_partition", "kafka_offset", "value", "reject_reason"
             )
+            if self.dedupe_across_batches:
+                rejected = rejected.distinct()
+            rejected = rejected.observe(rejected_count, F.count(F.lit(1)).alias("n"))
             rejected.write.mode("overwrite").parquet(self._batch_dir(self.paths.rejects, batch_id))
 
             # Consumer position after this batch: every message read advances it, rejects too.
