@@ -29,3 +29,23 @@ def test_same_results_in_another_session_time_zone(spark, sf01):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == other
+
+
+def test_zoneless_record_times_read_as_utc(spark, sf001):
+    import tempfile
+
+    from tidemark.sources.tables import load_topic
+
+    topic = spark.read.parquet(f"{sf001}/order_topic.parquet")
+    folder = tempfile.mkdtemp(prefix="ntz-", dir="/tmp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        # The same messages with the record time stored as UTC wall-clock time without a zone.
+        topic.withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz")).write.parquet(f"{folder}/order_topic.parquet")
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = sorted(r[0] for r in load_topic(spark, folder).select(F.unix_micros("timestamp")).collect())
+        want = sorted(r[0] for r in load_topic(spark, sf001).select(F.unix_micros("timestamp")).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == want
