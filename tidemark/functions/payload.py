@@ -91,6 +91,14 @@ def decoded_fields(variant: Column) -> dict[str, Column]:
     return out
 
 
+def extra_text_field(variant: Column, name: str) -> Column:
+    """A payload field outside the order schema as text: a string as is, a number as its text, else NULL."""
+    f = _field(variant, name)
+    kind = _kind(f)
+    usable = ~_absent(f) & ~_non_scalar_or_bool(kind)
+    return F.when(usable, F.try_variant_get(f, "$", "string"))
+
+
 def reject_reason(value: Column, variant: Column, bad: Column, order_id: Column) -> Column:
     """First reason that refuses the message for the order table, NULL when it is kept."""
     return (

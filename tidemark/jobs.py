@@ -508,3 +508,9 @@ def ingest_latency(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPI
 def order_status_times(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Per order: first event time of each status and seconds from placement to delivery."""
     return order_state.status_times(_decoded(spark, data_dir, topic))
+
+
+def channel_revenue(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Revenue and messages per sales channel (the payload's channel field), product and UTC day."""
+    decoded = decoded_orders(_topic(spark, data_dir), topic, extra_fields=["channel"])
+    return revenue.per_channel_day(revenue.revenue_rows(decoded))

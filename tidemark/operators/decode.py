@@ -26,7 +26,9 @@ DECODED_COLUMNS = [
 ]
 
 
-def classify(messages: DataFrame, carry: tuple[str, ...] = ("key", "value")) -> DataFrame:
+def classify(
+    messages: DataFrame, carry: tuple[str, ...] = ("key", "value"), extra_fields: tuple[str, ...] = ()
+) -> DataFrame:
     """Every message with its decoded fields and ``reject_reason`` (NULL when the table takes it).
 
     Output columns: topic, kafka_partition, kafka_offset, record_time, the ``carry`` columns
@@ -34,6 +36,10 @@ def classify(messages: DataFrame, carry: tuple[str, ...] = ("key", "value")) ->
     Copies of a message are not removed here: decoding is deterministic, so callers drop
     copies after projecting to the columns they need, which keeps the raw payload out of
     the shuffle. Pass only the envelope columns a job needs in ``carry``.
+
+    ``extra_fields`` names payload fields outside the order schema to expose as text
+    columns (a string as is, a number as its text, anything else NULL); they never make a
+    message fail.
     """
     parsed = messages.select("*", payload.parse_payload(F.col("value")).alias("_v"))
     fields = payload.decoded_fields(F.col("_v"))
@@ -46,10 +52,11 @@ def classify(messages: DataFrame, carry: tuple[str, ...] = ("key", "value")) ->
         "value",
         "_v",
         *[fields[name].alias(name) for name in PAYLOAD_FIELDS],
+        *[payload.extra_text_field(F.col("_v"), name).alias(name) for name in extra_fields],
         fields["_bad"].alias("_bad"),
     )
     reason = payload.reject_reason(F.col("value"), F.col("_v"), F.col("_bad"), F.col("order_id"))
-    out_cols = ["topic", "kafka_partition", "kafka_offset", "record_time", *carry, *PAYLOAD_FIELDS]
+    out_cols = ["topic", "kafka_partition", "kafka_offset", "record_time", *carry, *PAYLOAD_FIELDS, *extra_fields]
     row = F.struct(*[F.col(c) for c in out_cols], reason.alias("reject_reason"))
     # ``inline`` of a one-element array is a Generate node. Filters on its output stay above
     # it, so the JSON is parsed once per message instead of once per predicate that the
@@ -63,14 +70,17 @@ def decodes(classified: DataFrame) -> DataFrame:
     return classified.filter(reason.isNull() | (reason == F.lit(payload.MISSING_KEY)))
 
 
-def decoded_orders(messages: DataFrame, topic: str | None, extra: list[str] | None = None) -> DataFrame:
+def decoded_orders(
+    messages: DataFrame, topic: str | None, extra: list[str] | None = None, extra_fields: list[str] | None = None
+) -> DataFrame:
     """Distinct decodable messages of ``topic`` (all topics when None).
 
-    Columns: topic, the decoded columns, plus any of ``extra`` (e.g. key). Copies are
-    removed after decoding, on the position only.
+    Columns: topic, the decoded columns, any envelope columns in ``extra`` (e.g. key) and
+    any extra payload fields in ``extra_fields``. Copies are removed after decoding.
     """
-    keep = ["topic", *DECODED_COLUMNS, *(extra or [])]
-    decoded = decodes(classify(of_topic(messages, topic), carry=tuple(extra or ()))).select(*keep)
+    keep = ["topic", *DECODED_COLUMNS, *(extra or []), *(extra_fields or [])]
+    classified = classify(of_topic(messages, topic), carry=tuple(extra or ()), extra_fields=tuple(extra_fields or ()))
+    decoded = decodes(classified).select(*keep)
     return distinct_positions(decoded, TOPIC_POSITION)
 
 

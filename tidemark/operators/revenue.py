@@ -95,6 +95,14 @@ def nonpositive_prices(decoded: DataFrame) -> DataFrame:
     )
 
 
+def per_channel_day(rows: DataFrame) -> DataFrame:
+    """Revenue and message count per (channel, product, UTC day); NULL channel is its own group."""
+    keyed = rows.select("channel", "product_id", utc_day(F.col("record_time")).alias("day"), "price")
+    return keyed.groupBy("channel", "product_id", "day").agg(
+        F.sum("price").alias("revenue_usd"), F.count(F.lit(1)).alias("orders")
+    )
+
+
 def top_k_per_group(
     df: DataFrame,
     group_cols: list[str],
@@ -208,3 +216,23 @@ NONPOSITIVE_PRICE_ORDERS_SQL = (
     " coalesce(sum(price) FILTER (WHERE NOT isnan(price) AND price < 0), 0.0) AS negative_total"
     " FROM rows GROUP BY product_id, day"
 )
+
+CHANNEL_REVENUE_SQL = (
+    "WITH " + DECODED_ORDERS_CTE.replace("decoded AS (", "decoded_base AS (") + ","
+    " texts AS (SELECT DISTINCT topic, partition, \"offset\", try(decode(value)) AS txt FROM order_topic"
+    " WHERE topic = 'order-events'),"
+    " objects AS (SELECT * FROM texts WHERE coalesce(txt IS NOT NULL AND json_valid(txt), false)"
+    " AND json_type(txt) = 'OBJECT'),"
+    " occurrences AS (SELECT o.topic, o.partition AS kafka_partition, o.\"offset\" AS kafka_offset, e.type AS t,"
+    " e.value AS v, row_number() OVER (PARTITION BY o.topic, o.partition, o.\"offset\" ORDER BY e.id DESC) AS rn"
+    " FROM objects o, json_each(o.txt) e WHERE e.key = 'channel'),"
+    " channels AS (SELECT topic, kafka_partition, kafka_offset,"
+    " CASE WHEN t = 'VARCHAR' THEN json_extract_string(v, '$')"
+    " WHEN t IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN CAST(v AS VARCHAR) END AS channel"
+    " FROM occurrences WHERE rn = 1),"
+    " decoded AS (SELECT d.*, c.channel FROM decoded_base d LEFT JOIN channels c"
+    " USING (topic, kafka_partition, kafka_offset))\n"
+    "SELECT channel, product_id, CAST(record_time AT TIME ZONE 'UTC' AS DATE) AS day, sum(price) AS revenue_usd,"
+    " count(*) AS orders FROM decoded WHERE price > 0 AND NOT isnan(price) AND product_id IS NOT NULL"
+    " GROUP BY ALL"
+)
