@@ -5,7 +5,8 @@ fields have usable types. Unknown fields are ignored and a repeated field takes
 value (``spark.sql.variant.allowDuplicateKeys``). The rules per field:
 
 * text fields (order_id, customer_id, product_id, status, event_time): a JSON string as is,
-  a JSON number as its text; absent or null gives NULL; object, array or boolean fails;
+  a JSON number as its text (integers exactly, fractions as their double prints); absent or
+  null gives NULL; object, array or boolean fails;
 * quantity: an integer, integer text, or a fraction cut toward zero; it must fit 32 bits;
   absent or null gives 0; other text or a boolean fails;
 * price: a number or numeric text ('NaN' allowed); absent or null gives 0.0; a boolean or
@@ -61,6 +62,24 @@ def _non_scalar_or_bool(kind: Column) -> Column:
     return (kind == "BOOLEAN") | kind.startswith("OBJECT") | kind.startswith("ARRAY")
 
 
+def _as_text(field: Column, kind: Column) -> Column:
+    """A string as is; an integer exactly; a fractional number through its double value ("2.0", "12.5").
+
+    The variant keeps a decimal's value, not its spelling, so fractions are written the way a
+    double prints rather than with the payload's trailing zeros.
+    """
+    # JSON integers that fit 64 bits parse as BIGINT, so a decimal of up to 18 digits with
+    # scale 0 was written as a fraction ("2.0"); wider scale-0 decimals are big integers.
+    fraction = (
+        (kind == "DOUBLE")
+        | kind.rlike(r"^DECIMAL\(\d+,[1-9]\d*\)$")
+        | kind.rlike(r"^DECIMAL\(([1-9]|1[0-8]),0\)$")
+    )
+    return F.when(fraction, F.try_variant_get(field, "$", "double").cast("string")).otherwise(
+        F.try_variant_get(field, "$", "string")
+    )
+
+
 def decoded_fields(variant: Column) -> dict[str, Column]:
     """Typed payload columns plus ``_bad`` (true when a known field has an unusable type).
 
@@ -71,7 +90,7 @@ def decoded_fields(variant: Column) -> dict[str, Column]:
     for name in TEXT_FIELDS:
         f = _field(variant, name)
         kind = _kind(f)
-        out[name] = F.when(~_absent(f), F.try_variant_get(f, "$", "string"))
+        out[name] = F.when(~_absent(f), _as_text(f, kind))
         bad.append(~_absent(f) & _non_scalar_or_bool(kind))
 
     q = _field(variant, "quantity")
@@ -96,7 +115,7 @@ def extra_text_field(variant: Column, name: str) -> Column:
     f = _field(variant, name)
     kind = _kind(f)
     usable = ~_absent(f) & ~_non_scalar_or_bool(kind)
-    return F.when(usable, F.try_variant_get(f, "$", "string"))
+    return F.when(usable, _as_text(f, kind))
 
 
 def reject_reason(value: Column, variant: Column, bad: Column, order_id: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import payload
 from tidemark.functions.event_time import to_utc_timestamp, utc_sql
 from tidemark.schemas import PAYLOAD_FIELDS, TABLE_COLUMNS
+from tidemark.session import configure_session
 from tidemark.sources.topic import distinct_positions, of_topic
 
 TOPIC_POSITION = ["topic", "kafka_partition", "kafka_offset"]
@@ -41,6 +42,7 @@ def classify(
     columns (a string as is, a number as its text, anything else NULL); they never make a
     message fail.
     """
+    configure_session(messages.sparkSession)
     parsed = messages.select("*", payload.parse_payload(F.col("value")).alias("_v"))
     fields = payload.decoded_fields(F.col("_v"))
     typed = parsed.select(
