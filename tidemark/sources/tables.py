@@ -42,7 +42,12 @@ def spread(df: DataFrame) -> DataFrame:
     this is a no-op; a small file in one row group is redistributed round-robin so that
     decoding uses every core.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df

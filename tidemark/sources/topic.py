@@ -59,7 +59,12 @@ def read_topic_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(path)
     if spread:
-        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+        try:
+            cores = spark.sparkContext.defaultParallelism
+        except Exception:
+            # Sessions without a SparkContext (Spark Connect) keep the batch's own splits.
+            return stream
+        stream = stream.repartition(cores)
     return stream
 
 
