@@ -36,8 +36,8 @@ def preview(table: DataFrame, n: int) -> DataFrame:
     ``orderBy().limit()`` plans as a distributed top-n (TakeOrderedAndProject).
     """
     top = table.orderBy(F.col("kafka_offset").desc(), F.col("kafka_partition").asc()).limit(n)
-    total = row_count(table)
-    return top.crossJoin(total).select(*LANDED_COLUMNS, "total_rows")
+    # The count is a scalar subquery: one value attached to each of the n rows.
+    return top.select(*LANDED_COLUMNS, row_count(table).scalar().alias("total_rows"))
 
 
 def as_of(table: DataFrame, ts) -> DataFrame:
