@@ -210,3 +210,26 @@ def test_continuous_ingest_then_drain(spark, sf001):
     table = ingest.read_table(spark, paths)
     assert table.count() > first
     assert _key(table) == _key(table_rows(load_topic(spark, sf001), "order-events"))
+
+
+def test_strict_stream_evicts_window_state(spark, sf01):
+    src = _land_in_parts(spark, sf01, 6)
+    root = tempfile.mkdtemp(prefix="evict-", dir="/tmp")
+    decoded = revenue.decode_stream(read_topic_stream(spark, src + "/*", max_files_per_trigger=1), "order-events")
+    q = revenue.start_changelog(
+        revenue.strict_revenue(decoded, evict_after="6 hours"), root + "/log", root + "/ck", available_now=True
+    )
+    q.awaitTermination()
+    final = revenue.final_values(revenue.read_changelog(spark, root + "/log"), ["product_id", "window_start"])
+    batch = lateness.on_time_revenue(lateness.with_clock(decoded_orders(load_topic(spark, sf01), "order-events")))
+    got = {(r.product_id, r.window_start): (round(r.revenue_usd, 6), r.orders) for r in final.collect()}
+    want = {(r.product_id, r.window_start): (round(r.revenue_usd, 6), r.orders) for r in batch.collect()}
+    assert got == want
+    window_state = [
+        op["numRowsTotal"]
+        for p in q.recentProgress
+        for op in p["stateOperators"]
+        if op.get("operatorName") == "stateStoreSave"
+    ]
+    # The aggregate's state ends smaller than the number of windows ever emitted: old ones left.
+    assert window_state and window_state[-1] < len(want)
