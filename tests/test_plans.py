@@ -47,3 +47,8 @@ def test_kafka_style_batches_write_without_a_shuffle(spark, sf001):
     landed = BatchWriter("orders", "order-events", paths)
     assert "Exchange" not in _plan(kafka.table_rows(classify(batch, carry=("value",))))
     assert "Exchange" in _plan(landed.table_rows(classify(batch, carry=("value",))))
+
+
+def test_hot_keys_reads_the_topic_once(spark, sf01):
+    plan = jobs.hot_keys(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
