@@ -7,7 +7,10 @@ Modules:
   message encoding and table naming.
 * ``tidemark.operators`` - DataFrame -> DataFrame jobs: revenue, lateness, audits, offsets, keys.
 * ``tidemark.plans``     - composed batch jobs over whole tables (materialize, forward, metrics).
-* ``tidemark.streaming`` - Structured Streaming jobs: incremental ingest, live revenue, dedupe.
+* ``tidemark.streaming`` - Structured Streaming jobs: incremental ingest, live revenue, dedupe,
+  order state and per-registration ingest.
+* ``tidemark.jobs``      - the named jobs over a folder of landed tables; also runnable as
+  ``python -m tidemark JOB FOLDER``.
 """
 
 from tidemark.session import configure_session, work_dir
