@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,21 +49,26 @@ def configure_session(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder jobs write to: ``spark.checkpoint.dir``, else the session's warehouse folder.
+    """The shared folder jobs write to: the session's ``spark.checkpoint.dir``.
 
-    Both are settings of the session that a cluster points at storage every executor can
-    reach; nothing here falls back to a machine-local temporary folder.
+    A cluster must name one, since its executors share no local disk; without it this raises.
+    A session in local mode has one machine only and gets a new temporary folder, which it
+    keeps for its lifetime.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError(
-                "neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set; jobs that write "
-                "tables or checkpoints need a folder that every executor can reach"
-            )
-        root = f"{warehouse.rstrip('/')}/_tidemark_work"
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; jobs that write tables or intermediate results "
+            "need a folder that the driver and every executor can reach"
+        )
+    return _local_root(spark.sparkContext.applicationId)
+
+
+@functools.cache
+def _local_root(application: str) -> str:
+    return tempfile.mkdtemp(prefix=f"tidemark-{application}-")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -82,3 +90,14 @@ def reuse_once(df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared checkpoint folder and read it back.
+
+    Later steps then start from a table that survives lost executors, and the planner knows
+    its true size. The folder is left for the deployment to expire.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
