@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import archive, mixing, packing, sharding
+from tidemark.llm import archive, mixing, neardup, packing, ranking, rules, sharding
 from tidemark.llm.text import n_words
 from tidemark.session import stored, work_dir
 from tidemark.sources.tables import load
@@ -27,6 +27,28 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each document and whether the base rules and the certified cutoffs keep it."""
+    counts = stored(rules.with_counts(load(spark, data_dir, "documents")).drop("text"), "rule-counts")
+    judged = rules.judged(counts, load(spark, data_dir, "labels"))
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    return judged.select("doc_id", *names)
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores learned from three quarters of the labels; the rest is held out."""
+    docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = ranking.fit(docs.select("doc_id", "text"), labels.filter(~held_out).select("doc_id", "quality"))
+    scored = ranking.features(docs).withColumn("score", model.score())
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= ranking.THRESHOLD).cast("int").alias("predicted"))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share 85 % of their three-word shingles."""
+    return neardup.near_duplicates(load(spark, data_dir, "documents"), size=3, percent=85)
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen shards with equal row counts and the mixture of the whole."""
     text = F.coalesce(F.col("text"), F.lit(""))
