@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import archive, mixing, neardup, packing, ranking, rules, sharding
+from tidemark.llm import archive, extraction, mixing, neardup, packing, pseudolikelihood, ranking, rules, sharding, topk
 from tidemark.llm.text import n_words
 from tidemark.session import stored, work_dir
 from tidemark.sources.tables import load
@@ -27,6 +27,25 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding, in steps of 1/256."""
+    rows = load(spark, data_dir, "embeddings")
+    wide = F.transform("embedding", lambda x: x.cast("double"))
+    usable = F.forall("_wide", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    vectors = (
+        rows.withColumn("_wide", wide)
+        .filter(usable)
+        .select("vec_id", F.transform("_wide", lambda x: F.floor(256 * x).cast("double")).alias("vector"), (F.col("vec_id") % 50 == 0).alias("asks"))
+    )
+    return topk.top_k(vectors, "asks", k=5)
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length in code points."""
+    texts = extraction.extract(load(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each document and whether the base rules and the certified cutoffs keep it."""
     counts = stored(rules.with_counts(load(spark, data_dir, "documents")).drop("text"), "rule-counts")
@@ -63,3 +82,9 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in windows of 2048 tokens; the ids themselves stay behind their checksum."""
     return packing.pack(load(spark, data_dir, "documents")).drop("ids")
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probabilities of all documents by a network trained on the same corpus."""
+    docs = load(spark, data_dir, "documents")
+    return pseudolikelihood.score(docs, pseudolikelihood.train(docs))
