@@ -113,3 +113,53 @@ def test_handmade_payloads(spark):
     assert (got[0].quantity, got[0].price) == (3, 1.5)
     assert got[1].order_id == "7" and got[1].quantity == 2 and got[1].price != got[1].price and got[1].status is None
     assert got[13].status == "PLACED"
+
+
+# Payloads made up for this test.
+PAYLOADS = [
+    (b'{"order_id":"a"} trailing', None, None, True),
+    (b'{"order_id":"a"}{"order_id":"b"}', None, None, True),
+    (b'{"order_id":"a"},7', None, None, True),
+    (b'{"order_id":"a","price":"12.5d"}', "a", None, True),
+    (b'{"order_id":"a","price":"1f"}', "a", None, True),
+    (b'{"order_id":"a","price":"0x1p3"}', "a", None, True),
+    (b'{"order_id":12345678.5,"price":"1e2"}', "12345678.5", 100.0, False),
+    (b'{"order_id":0.0001,"price":" 12.5"}', "0.0001", 12.5, False),
+    (b'{"order_id":2.0}', "2.0", 0.0, False),
+]
+
+
+@pytest.mark.parametrize("value,order_id,price,refused", PAYLOADS)
+def test_trailing_text_and_numbers_as_text(spark, value, order_id, price, refused):
+    from tidemark import configure_session
+    from tidemark.functions import payload
+
+    configure_session(spark)
+    parsed = spark.createDataFrame([(value,)], "v binary").withColumn("p", payload.parse_payload(F.col("v")))
+    fields = payload.decoded_fields(F.col("p"))
+    row = parsed.select(F.col("p").isNull().alias("none"), fields["order_id"].alias("id"), fields["price"].alias("price"), fields["_bad"].alias("bad")).first()
+    assert (row["none"] or row["bad"]) == refused
+    assert row["id"] == order_id
+    if not refused:
+        assert row["price"] == price
+
+
+def test_event_time_forms(spark):
+    from tidemark.functions.event_time import to_utc_timestamp
+
+    forms = {
+        "2026-05-04T10:00Z": "2026-05-04 10:00:00",
+        "2026-05-04T10:00:00+0200": "2026-05-04 08:00:00",
+        "2026-05-04T10:00+02:00": "2026-05-04 08:00:00",
+        "2026-05-04T10:00:00Z\n": None,
+        "2026-05-04T10:00:00": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in forms], "t string").select("t", to_utc_timestamp(F.col("t")).cast("string").alias("utc"))
+    assert {r.t: r.utc for r in rows.collect()} == forms
+
+
+def test_sketch_counts_empty_customer(spark):
+    from tidemark.operators.sketches import distinct_customers
+
+    rows = spark.sql("SELECT 'p' product_id, explode(array('', 'a', 'b', 'b')) customer_id, timestamp'2026-05-04 10:00:00' record_time")
+    assert distinct_customers(rows).first()["customers"] == 3

@@ -5,7 +5,7 @@ fields have usable types. Unknown fields are ignored and a repeated field takes
 value (``spark.sql.variant.allowDuplicateKeys``). The rules per field:
 
 * text fields (order_id, customer_id, product_id, status, event_time): a JSON string as is,
-  a JSON number as its text (integers exactly, fractions as their double prints); absent or
+  a JSON number as its text (integers exactly, fractions in plain digits); absent or
   null gives NULL; object, array or boolean fails;
 * quantity: an integer, integer text, or a fraction cut toward zero; it must fit 32 bits;
   absent or null gives 0; other text or a boolean fails;
@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from tidemark.schemas import TEXT_FIELDS
 
+# Text that counts as a number.
+NUMBER_TEXT = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)\s*\z"
+
 # Reasons a message is refused, in the order they are tested.
 TOMBSTONE = "tombstone"
 MALFORMED = "malformed"
@@ -37,8 +40,22 @@ def value_text(value: Column) -> Column:
 
 
 def parse_payload(value: Column) -> Column:
-    """Variant of the JSON payload; NULL for NULL, non-UTF-8 or unparsable values."""
-    return F.try_parse_json(value_text(value))
+    """Variant of the JSON payload; NULL for NULL, non-UTF-8 or unparsable values.
+
+    Spark's parser stops after the first JSON value and ignores what follows. The text is
+    therefore parsed as the first of two array elements, the second being its length: text
+    after the value would break the array or change its elements.
+    """
+    text = value_text(value)
+    size = F.octet_length(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), size.cast("string"), F.lit("]")))
+
+    def whole(v: Column) -> Column:
+        alone = (F.try_variant_get(v, "$[1]", "int") == size) & F.variant_get(v, "$[2]", "variant").isNull()
+        return F.when(alone, F.variant_get(v, "$[0]", "variant"))
+
+    # A one-element array names the parsed text, so that it is parsed once.
+    return F.get(F.transform(F.array(pair), whole), 0)
 
 
 def is_object(variant: Column) -> Column:
@@ -63,21 +80,15 @@ def _non_scalar_or_bool(kind: Column) -> Column:
 
 
 def _as_text(field: Column, kind: Column) -> Column:
-    """A string as is; an integer exactly; a fractional number through its double value ("2.0", "12.5").
+    """A string as is; an integer exactly; a fraction in plain digits ("2.0", "12.5").
 
-    The variant keeps a decimal's value, not its spelling, so fractions are written the way a
-    double prints rather than with the payload's trailing zeros.
+    The variant keeps a decimal's value, not its spelling, so trailing zeros are lost.
     """
+    text = F.try_variant_get(field, "$", "string")
     # JSON integers that fit 64 bits parse as BIGINT, so a decimal of up to 18 digits with
     # scale 0 was written as a fraction ("2.0"); wider scale-0 decimals are big integers.
-    fraction = (
-        (kind == "DOUBLE")
-        | kind.rlike(r"^DECIMAL\(\d+,[1-9]\d*\)$")
-        | kind.rlike(r"^DECIMAL\(([1-9]|1[0-8]),0\)$")
-    )
-    return F.when(fraction, F.try_variant_get(field, "$", "double").cast("string")).otherwise(
-        F.try_variant_get(field, "$", "string")
-    )
+    whole = kind.rlike(r"^DECIMAL\(([1-9]|1[0-8]),0\)$")
+    return F.when(whole, F.concat(text, F.lit(".0"))).otherwise(text)
 
 
 def decoded_fields(variant: Column) -> dict[str, Column]:
@@ -99,7 +110,9 @@ def decoded_fields(variant: Column) -> dict[str, Column]:
     bad.append(~_absent(q) & (_non_scalar_or_bool(_kind(q)) | q_val.isNull()))
 
     p = _field(variant, "price")
-    p_val = F.try_variant_get(p, "$", "double")
+    # A cast from text would also take Java's number suffixes and hexadecimal numbers.
+    numeric = (_kind(p) != "STRING") | F.try_variant_get(p, "$", "string").rlike(NUMBER_TEXT)
+    p_val = F.when(numeric, F.try_variant_get(p, "$", "double"))
     out["price"] = F.when(_absent(p), F.lit(0.0)).otherwise(p_val)
     bad.append(~_absent(p) & (_non_scalar_or_bool(_kind(p)) | p_val.isNull()))
 

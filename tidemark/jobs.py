@@ -424,30 +424,22 @@ def stream_windowed_revenue_watermark(spark: SparkSession, data_dir: str, topic:
     )
 
 
-def stream_dedupe_replays(spark: SparkSession, data_dir: str, delay: str = "1 day") -> DataFrame:
-    """Messages of the live stream with redelivered copies dropped by position (state bounded by ``delay``)."""
+def stream_dedupe_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages of the live stream, each source position once."""
     from tidemark.session import work_dir
-    from tidemark.streaming.live import dedupe_redeliveries
+    from tidemark.streaming.live import start_dedupe
 
     root = work_dir(spark, "stream-dedupe")
-    query = (
-        dedupe_redeliveries(_topic_stream(spark, data_dir), delay)
-        .writeStream.format("parquet")
-        .option("path", f"{root}/out")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{root}/out")
+    start_dedupe(_topic_stream(spark, data_dir), f"{root}/out", f"{root}/checkpoint", available_now=True).awaitTermination()
+    return spark.read.parquet(f"{root}/out").drop("_batch_id")
 
 
-def placed_orders_per_minute_stream(spark: SparkSession, data_dir: str, delay: str = "1 day") -> DataFrame:
+def placed_orders_per_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """PLACED messages per topic per minute, counted by a streaming update-mode aggregate."""
-    from tidemark.streaming.live import dedupe_redeliveries, placed_per_minute
+    from tidemark.streaming.live import placed_per_minute, unique_positions
     from tidemark.streaming.revenue import decode_stream, final_values
 
-    source = dedupe_redeliveries(_topic_stream(spark, data_dir), delay)
+    source = unique_positions(_topic_stream(spark, data_dir))
     changelog = _changelog_once(spark, placed_per_minute(decode_stream(source, None)), "placed-per-minute")
     return final_values(changelog, ["topic", "minute_start"])
 

@@ -17,8 +17,10 @@ def distinct_customers(decoded: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     rows = decoded.filter(F.col("product_id").isNotNull() & F.col("customer_id").isNotNull()).select(
         "product_id", bucket_start(F.col("record_time"), MICROS_PER_HOUR).alias("hour_start"), "customer_id"
     )
+    # Sketches skip empty strings, so every id gets a character in front.
+    marked = F.concat(F.lit("c"), F.col("customer_id"))
     agg = rows.groupBy("product_id", "hour_start").agg(
-        F.count(F.lit(1)).alias("messages"), F.hll_sketch_agg("customer_id", lg_k).alias("_sk")
+        F.count(F.lit(1)).alias("messages"), F.hll_sketch_agg(marked, lg_k).alias("_sk")
     )
     return agg.select("product_id", "hour_start", "messages", F.hll_sketch_estimate("_sk").alias("customers"))
 

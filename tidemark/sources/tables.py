@@ -25,7 +25,7 @@ def load_topic(spark: SparkSession, data_dir: str, name: str = "order_topic") ->
     never in the session's time zone.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    return spread(df.select(*[_as_envelope(df, f.name, f.dataType) for f in ENVELOPE.fields]))
+    return df.select(*[_as_envelope(df, f.name, f.dataType) for f in ENVELOPE.fields])
 
 
 def _as_envelope(df: DataFrame, name: str, data_type):
@@ -33,21 +33,3 @@ def _as_envelope(df: DataFrame, name: str, data_type):
     if isinstance(df.schema[name].dataType, TimestampNTZType):
         column = F.convert_timezone(F.lit("UTC"), F.current_timezone(), column)
     return column.cast(data_type).alias(name)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    A large landed topic has many files and row groups, so its scan is already parallel and
-    this is a no-op; a small file in one row group is redistributed round-robin so that
-    decoding uses every core.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df

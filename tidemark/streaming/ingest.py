@@ -85,8 +85,8 @@ class BatchWriter:
     def _batch_dir(self, root: str, batch_id: int) -> str:
         return f"{root}/{BATCH_COL}={batch_id}"
 
-    def _earlier_positions(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> DataFrame | None:
-        if not self.dedupe_across_batches or not files.exists(spark, self.paths.table):
+    def _earlier_positions(self, spark: SparkSession, rows: DataFrame, batch_id: int, path: str) -> DataFrame | None:
+        if not self.dedupe_across_batches or not files.exists(spark, path):
             return None
         # One row per source partition: the offset range this batch touches.
         bounds = rows.groupBy("kafka_partition").agg(
@@ -94,7 +94,7 @@ class BatchWriter:
         ).collect()
         if not bounds:
             return None
-        table = spark.read.parquet(self.paths.table)
+        table = spark.read.parquet(path)
         return (
             table.filter((F.col(BATCH_COL) != F.lit(batch_id)) & _position_bounds_filter(bounds))
             .select("kafka_partition", "kafka_offset")
@@ -122,7 +122,7 @@ class BatchWriter:
         classified = classify(topic_batch, carry=("value",)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows = self.table_rows(classified)
-            earlier = self._earlier_positions(spark, rows, batch_id)
+            earlier = self._earlier_positions(spark, rows, batch_id, self.paths.table)
             if earlier is not None:
                 rows = rows.join(earlier, on=["kafka_partition", "kafka_offset"], how="left_anti")
             # Counts are gathered while the writes run, without extra passes over the batch.
@@ -137,6 +137,9 @@ class BatchWriter:
             )
             if self.dedupe_across_batches:
                 rejected = rejected.distinct()
+            earlier = self._earlier_positions(spark, rejected, batch_id, self.paths.rejects)
+            if earlier is not None:
+                rejected = rejected.join(earlier, on=["kafka_partition", "kafka_offset"], how="left_anti")
             rejected = rejected.observe(rejected_count, F.count(F.lit(1)).alias("n"))
             rejected.write.mode("overwrite").parquet(self._batch_dir(self.paths.rejects, batch_id))
 
@@ -145,6 +148,13 @@ class BatchWriter:
             progress = classified.groupBy("kafka_partition").agg(
                 (F.max("kafka_offset") + 1).alias("next_offset"), F.count(F.lit(1)).alias("_n")
             )
+            if files.exists(spark, self.paths.offsets):
+                # A redelivered message must not move a saved position back.
+                saved = spark.read.parquet(self.paths.offsets).filter(F.col(BATCH_COL) != F.lit(batch_id))
+                reached = saved.groupBy(F.col("partition").alias("kafka_partition")).agg(F.max("next_offset").alias("_reached"))
+                progress = progress.join(reached, "kafka_partition", "left").withColumn(
+                    "next_offset", F.greatest("next_offset", "_reached")
+                )
             progress.observe(read, F.sum("_n").alias("n")).select(
                 F.lit(self.table_name).alias("table_name"),
                 F.lit(self.topic).alias("topic"),

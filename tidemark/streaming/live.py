@@ -8,17 +8,40 @@ from pyspark.sql import functions as F
 from tidemark.functions.encode import order_json
 from tidemark.functions.time_buckets import MICROS_PER_MINUTE, bucket_start
 from tidemark.operators.decode import DECODED_ALL_CTE
+from tidemark.streaming import files
 
 
-def dedupe_redeliveries(source: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop redelivered messages by position with bounded state.
+POSITION = ["topic", "partition", "offset"]
 
-    A position is remembered until the watermark (greatest record time minus ``delay``)
-    passes its record time. Redelivered copies carry the record time of the original, so a
-    copy arriving within ``delay`` of the stream's progress is dropped. Spark also drops
-    rows older than the watermark, so ``delay`` should cover the stream's worst lateness.
+
+def unique_positions(source: DataFrame) -> DataFrame:
+    """Each position of a streaming envelope once, however late its first copy comes.
+
+    The state keeps every position seen, a few bytes each; on a long-running stream it belongs
+    in the RocksDB state store.
+    """
+    return source.dropDuplicates(POSITION)
+
+
+def start_dedupe(source: DataFrame, path: str, checkpoint: str, available_now: bool = False):
+    """Write each position of ``source`` once to the table at ``path``, a folder for each micro-batch.
+
+    What was written before is the only state: a batch leaves out the positions that the table
+    holds within the batch's own offset range. A repeated batch replaces its folder.
     """
-    return source.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.dropDuplicates(POSITION)
+        if files.exists(spark, path):
+            ends = batch.agg(F.min("offset"), F.max("offset")).first()
+            table = spark.read.parquet(path).filter(F.col("_batch_id") != batch_id)
+            known = table.filter(F.col("offset").between(ends[0], ends[1])).select(POSITION)
+            rows = rows.join(known, POSITION, "left_anti").select(batch.columns)
+        rows.write.mode("overwrite").parquet(f"{path}/_batch_id={batch_id}")
+
+    stream = source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (stream.trigger(availableNow=True) if available_now else stream).start()
 
 
 def placed_per_minute(decoded_stream: DataFrame) -> DataFrame:
@@ -34,15 +57,11 @@ def placed_messages(decoded_stream: DataFrame) -> DataFrame:
     return placed.select("kafka_partition", "kafka_offset", "key", order_json().alias("value"))
 
 
-def forward_placed(source: DataFrame, topic: str, delay: str = "1 day") -> DataFrame:
-    """Placed-order messages of ``topic`` from a streaming envelope, each position once.
-
-    Redelivered copies are dropped by position while the watermark (greatest record time
-    minus ``delay``) has not passed them.
-    """
+def forward_placed(source: DataFrame, topic: str) -> DataFrame:
+    """Placed-order messages of ``topic`` from a streaming envelope, each position once."""
     from tidemark.streaming.revenue import decode_stream
 
-    return placed_messages(decode_stream(dedupe_redeliveries(source, delay), topic))
+    return placed_messages(decode_stream(unique_positions(source), topic))
 
 
 def start_publish(messages: DataFrame, checkpoint: str, path: str | None = None, kafka_servers: str | None = None, topic: str | None = None, available_now: bool = False):

@@ -1,13 +1,11 @@
 """Current state per order, kept up to date from the order stream.
 
-Redelivered copies are dropped first by position, with state bounded by a watermark of
-``delay`` on the record time (copies share the record time of the original). A streaming
+Redelivered copies are dropped first by position, however late they come. A streaming
 aggregate keyed by order_id then holds, per order, the latest message (greatest event
 time, then record time, partition, offset; see
 :func:`tidemark.operators.order_state.recency_key`) and its message count, both fixed-size
 per order however many messages an order has. The state store is checkpointed with each
-batch, so a restarted query neither loses nor double-counts a batch. Messages older than
-the watermark are dropped, so ``delay`` should cover the stream's worst lateness.
+batch, so a restarted query neither loses nor double-counts a batch.
 
 Each micro-batch emits the orders it changed (update mode); the state table is the
 changelog of those rows, and the current state is the last row per order_id. Older
@@ -22,10 +20,10 @@ from pyspark.sql import functions as F
 from tidemark.operators.order_state import STATE_FIELDS, recency_key, with_table_event_time
 
 
-def order_state_updates(decoded_stream: DataFrame, delay: str = "1 day") -> DataFrame:
+def order_state_updates(decoded_stream: DataFrame) -> DataFrame:
     """Update-mode rows: one per order changed in the micro-batch, with its latest message and count."""
-    timed = decoded_stream.filter(F.col("order_id").isNotNull()).withWatermark("record_time", delay)
-    unique = timed.dropDuplicatesWithinWatermark(["topic", "kafka_partition", "kafka_offset"])
+    keyed = decoded_stream.filter(F.col("order_id").isNotNull())
+    unique = keyed.dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
     rows = with_table_event_time(unique)
     latest = F.max(F.struct(recency_key().alias("_k"), *[F.col(c) for c in STATE_FIELDS]))
     agg = rows.groupBy("order_id").agg(latest.alias("_latest"), F.count(F.lit(1)).alias("messages"))
