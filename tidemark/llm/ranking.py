@@ -74,10 +74,10 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", sample: int = 2
     )
     # The sample has a fixed bound, so it may be broadcast.
     rows = features(docs.join(F.broadcast(chosen), F.col(key) == F.col("_key"))).select("features", "quality").toPandas()
-    x = np.array(rows["features"].to_list(), float).reshape(len(rows), -1)
     good = rows["quality"].to_numpy() == 1
     if good.all() or not good.any():
         return Ranking((), 0.0)
+    x = np.array(rows["features"].to_list(), float)
     scale = np.maximum(x.std(0), 1e-9)
     random = np.random.default_rng(seed)
     better, worse = (random.choice(np.flatnonzero(which), n_pairs) for which in (good, ~good))
