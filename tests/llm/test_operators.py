@@ -114,8 +114,8 @@ def test_rules_and_ranking_keep_good_documents(spark, sf01):
 
 def test_ranking_without_labels(spark, odd_docs):
     model = ranking.fit(odd_docs, spark.createDataFrame([], "doc_id long, quality int"))
-    scores = {r.score for r in ranking.features(odd_docs).withColumn("score", model.score()).collect()}
-    assert scores == {pytest.approx(ranking.THRESHOLD)}
+    rows = ranking.features(odd_docs).withColumn("score", model.score()).collect()
+    assert [r.score for r in rows] == pytest.approx([ranking.THRESHOLD] * 9)
 
 
 def _components(texts, size, percent):
