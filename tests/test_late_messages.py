@@ -41,3 +41,18 @@ def test_dedupe_keeps_late_originals(spark):
 def test_revenue_counts_lower_offsets(spark):
     log = jobs._changelog_once(spark, revenue.strict_revenue(revenue.decode_stream(_stream(spark), None)), "revenue")
     assert [r.orders for r in revenue.final_values(log, ["product_id", "window_start"]).collect()] == [2]
+
+
+def test_ingest_side_tables(spark):
+    """A bad message that lands twice is quarantined once, and a redelivery moves no position back."""
+    from tidemark.streaming.ingest import IngestPaths, start_ingest
+
+    folder, paths = work_dir(spark, "landed"), IngestPaths.under(work_dir(spark, "ingest"))
+    for offsets in ((1, 2), (1,)):
+        rows = [(b"k", b"not json", "orders", 0, offset, NOON) for offset in offsets]
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(folder)
+    source = read_topic_stream(spark, folder, max_files_per_trigger=1)
+    start_ingest(source, "orders", "orders", paths, available_now=True).awaitTermination()
+    assert sorted(r.kafka_offset for r in spark.read.parquet(paths.rejects).collect()) == [1, 2]
+    saved = spark.read.parquet(paths.offsets).orderBy("_batch_id").collect()
+    assert [r.next_offset for r in saved] == [3, 3]
