@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["order_topic", "landed_orders", "offset_log", "table_registry"]
+TABLES = ["order_topic", "landed_orders", "offset_log", "table_registry", "order_landing_1", "order_landing_2", "order_landing_3"]
 
 
 def duck(data_dir: str, sql: str):

@@ -4,6 +4,9 @@ Python runs only where a job needs it."""
 import re
 
 from tidemark import jobs
+from tidemark.operators import lateness
+from tidemark.operators.decode import decoded_orders
+from tidemark.sources.tables import load_topic
 
 
 def _plan(df) -> str:
@@ -29,7 +32,8 @@ def test_only_the_census_uses_python(spark, sf01):
 
 
 def test_running_clock_windows_are_chunked(spark, sf01):
-    plan = _plan(jobs.late_rows(spark, sf01))
+    decoded = decoded_orders(load_topic(spark, sf01), "order-events")
+    plan = _plan(lateness.late_rows(lateness.with_clock(decoded)))
     windows = re.findall(r"Window \[.*?windowspecdefinition\(([^,]*), ([^,]*),", plan)
     assert windows
     assert any("_chunk" in " ".join(w) for w in windows)
@@ -52,3 +56,10 @@ def test_kafka_style_batches_write_without_a_shuffle(spark, sf001):
 def test_hot_keys_reads_the_topic_once(spark, sf01):
     plan = jobs.hot_keys(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1
+
+
+def test_revenue_shuffles_only_what_it_needs(spark, sf01):
+    plan = _plan(jobs.windowed_revenue(spark, sf01))
+    copies = re.search(r"Exchange hashpartitioning\(([^)]*kafka_offset[^)]*)\)", plan).group(1)
+    names = {c.split("#")[0].strip() for c in copies.split(",")[:-2]}
+    assert names <= {"topic", "kafka_partition", "kafka_offset", "record_time", "product_id", "price"}

@@ -155,7 +155,7 @@ def test_order_state_stream_equals_batch(spark, sf01):
 
 
 def test_registered_ingest_equals_batch(spark, odd):
-    from tidemark import jobs
+    from tidemark.plans.materialize import registered_table_rows
     from tidemark.sources.tables import load, table_path
     from tidemark.streaming.files import stream_source_path
     from tidemark.streaming.registry import read_registered, start_registered
@@ -168,7 +168,8 @@ def test_registered_ingest_equals_batch(spark, odd):
     for q in queries.values():
         q.awaitTermination()
     got = read_registered(spark, root, sorted(queries)).select("table_name", "kafka_partition", "kafka_offset")
-    want = jobs.materialize_registered_topics(spark, odd).select("table_name", "kafka_partition", "kafka_offset")
+    want = registered_table_rows(load_topic(spark, odd), load(spark, odd, "table_registry"))
+    want = want.select("table_name", "kafka_partition", "kafka_offset")
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
 
 

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.encode import order_json, revenue_message
+from tidemark.functions.encode import revenue_message
 from tidemark.functions.time_buckets import MICROS_PER_MINUTE, bucket_start
-from tidemark.operators import audit, keys, lateness, offsets, order_state, revenue, sketches, topic_stats
-from tidemark.operators.decode import DECODED_COLUMNS, decoded_orders, rejects, table_rows
-from tidemark.plans.materialize import registered_table_rows, registrations
+from tidemark.operators import audit, keys, lateness, maintenance, offsets, order_state, revenue, sketches, topic_stats
+from tidemark.operators.decode import DECODED_COLUMNS, decoded_orders, table_rows
+from tidemark.plans.materialize import registrations
 from tidemark.schemas import DEFAULT_TOPIC, LANDED_COLUMNS, TABLE_COLUMNS
-from tidemark.session import configure_session
+from tidemark.session import configure_session, stored
 from tidemark.sources import offsets as saved
 from tidemark.sources.tables import load, load_topic
 from tidemark.sources.topic import distinct_positions
@@ -36,8 +36,14 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "landed_orders")
 
 
-def _decoded(spark: SparkSession, data_dir: str, topic: str | None, extra: list[str] | None = None) -> DataFrame:
-    return decoded_orders(_topic(spark, data_dir), topic, extra)
+def _decoded(
+    spark: SparkSession, data_dir: str, topic: str | None, columns: list[str] | None = None, extra: list[str] | None = None
+) -> DataFrame:
+    return decoded_orders(_topic(spark, data_dir), topic, extra, columns=columns)
+
+
+# What the revenue jobs need of a message besides its position.
+REVENUE = ["record_time", "product_id", "price"]
 
 
 # ---- topic reads and decoding -------------------------------------------------------------
@@ -54,18 +60,28 @@ def decode_orders(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC
 
 
 def materialize_orders(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """The order table of one topic, built as a batch over every landed message."""
-    return table_rows(_topic(spark, data_dir), topic)
+    """The order table of one topic, written by its ingest with quarantine, saved positions and checkpoint."""
+    return incremental_ingest(spark, data_dir, topic).drop("_batch_id")
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Messages the order table refuses, with raw bytes and the first reason."""
-    return rejects(_topic(spark, data_dir), topic)
+    """The quarantine that the ingest keeps beside the order table: raw bytes and the first reason."""
+    from tidemark.streaming.ingest import read_rejects
+
+    return read_rejects(spark, _ingest_once(_topic_stream(spark, data_dir), topic))
 
 
 def materialize_registered_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table rows of every active registration, labelled with the target table name."""
-    return registered_table_rows(_topic(spark, data_dir), load(spark, data_dir, "table_registry"))
+    """Rows that the ingest of every active registration wrote, labelled with the target table name."""
+    from tidemark.session import work_dir
+    from tidemark.streaming.registry import read_registered, start_registered
+
+    root = work_dir(spark, "registered")
+    registry = load(spark, data_dir, "table_registry")
+    queries = start_registered(registry, lambda topic: _topic_stream(spark, data_dir), root, available_now=True)
+    for query in queries.values():
+        query.awaitTermination()
+    return read_registered(spark, root, list(queries))
 
 
 def registry_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,80 +95,88 @@ def registry_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def windowed_revenue(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Revenue per product per minute of record time, late messages included."""
-    return revenue.per_minute(revenue.revenue_rows(_decoded(spark, data_dir, topic)))
+    return revenue.per_minute(revenue.revenue_rows(_decoded(spark, data_dir, topic, REVENUE)))
 
 
 def product_revenue_stream(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Final per-product minute revenue under the zero-grace lateness rule."""
-    return lateness.on_time_revenue(lateness.with_clock(_decoded(spark, data_dir, topic)))
+    return lateness.on_time_revenue(lateness.with_clock(_decoded(spark, data_dir, topic, REVENUE)))
 
 
 def late_rows(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Messages the zero-grace rule drops."""
-    return lateness.late_rows(lateness.with_clock(_decoded(spark, data_dir, topic)))
+    """The late-data table: messages the zero-grace rule drops."""
+    return stored(lateness.late_rows(lateness.with_clock(_decoded(spark, data_dir, topic, REVENUE))), "late-rows")
 
 
 def late_revenue_impact(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Late messages and revenue per product and hour."""
-    return lateness.late_revenue_by_hour(lateness.with_clock(_decoded(spark, data_dir, topic)))
+    return lateness.late_revenue_by_hour(lateness.with_clock(_decoded(spark, data_dir, topic, REVENUE)))
 
 
 def product_revenue_messages(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Final per-product minute revenue as keyed JSON metric messages."""
+    """Final per-product minute revenue, published as keyed JSON metric messages to a topic folder."""
     final = product_revenue_stream(spark, data_dir, topic)
-    return final.select(
+    messages = final.select(
         F.col("product_id").alias("key"),
         revenue_message(F.col("product_id"), F.col("window_start"), F.col("revenue_usd")).alias("value"),
     )
+    return stored(messages, "revenue-metrics")
+
+
+def revenue_spikes(
+    spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, history: int = 20, threshold: float = 3.5
+) -> DataFrame:
+    """Minutes in which a product's revenue is far above its recent level."""
+    return revenue.spikes(windowed_revenue(spark, data_dir, topic), history, threshold)
 
 
 def revenue_by_event_time(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Per-product minute revenue on the payload's event time."""
-    return revenue.by_event_time(_decoded(spark, data_dir, topic))
+    return revenue.by_event_time(_decoded(spark, data_dir, topic, ["event_time", "product_id", "price"]))
 
 
 def daily_product_revenue(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Revenue and messages per product per UTC day."""
-    return revenue.per_day(revenue.revenue_rows(_decoded(spark, data_dir, topic)))
+    return revenue.per_day(revenue.revenue_rows(_decoded(spark, data_dir, topic, REVENUE)))
 
 
 def top_products_hourly(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, k: int = 10) -> DataFrame:
     """Top ``k`` products by revenue in each hour."""
-    return revenue.top_products_hourly(revenue.revenue_rows(_decoded(spark, data_dir, topic)), k)
+    return revenue.top_products_hourly(revenue.revenue_rows(_decoded(spark, data_dir, topic, REVENUE)), k)
 
 
 def customer_revenue(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Distinct orders, messages and revenue per customer."""
-    return revenue.per_customer(_decoded(spark, data_dir, topic))
+    return revenue.per_customer(_decoded(spark, data_dir, topic, ["customer_id", "order_id", "price"]))
 
 
 def nonpositive_price_orders(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Zero, negative and NaN priced messages per product and day."""
-    return revenue.nonpositive_prices(_decoded(spark, data_dir, topic))
+    return revenue.nonpositive_prices(_decoded(spark, data_dir, topic, REVENUE))
 
 
 def forward_placed_orders(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """PLACED orders re-encoded for the placed-orders topic, key unchanged."""
-    decoded = _decoded(spark, data_dir, topic, extra=["key"])
-    placed = decoded.filter(F.col("status") == F.lit("PLACED"))
-    return placed.select("kafka_partition", "kafka_offset", "key", order_json().alias("value"))
+    """PLACED orders published from the stream to the placed-orders topic, key unchanged."""
+    return spark.read.parquet(_forward(spark, [_topic_stream(spark, data_dir)], topic)).select(
+        "kafka_partition", "kafka_offset", "key", "value"
+    )
 
 
 def placed_orders_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """PLACED orders per topic per minute of record time (batch form of the streaming count)."""
-    decoded = _decoded(spark, data_dir, None).filter(F.col("status") == F.lit("PLACED"))
+    decoded = _decoded(spark, data_dir, None, ["record_time", "status"]).filter(F.col("status") == F.lit("PLACED"))
     rows = decoded.select("topic", bucket_start(F.col("record_time"), MICROS_PER_MINUTE).alias("minute_start"))
     return rows.groupBy("topic", "minute_start").agg(F.count(F.lit(1)).alias("placed"))
 
 
 def distinct_customers_approx(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Estimated distinct customers per product per hour."""
-    return sketches.distinct_customers(_decoded(spark, data_dir, topic))
+    return sketches.distinct_customers(_decoded(spark, data_dir, topic, ["record_time", "product_id", "customer_id"]))
 
 
 def price_quantiles_approx(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Approximate p50/p90/p99 price per product."""
-    return sketches.price_quantiles(revenue.revenue_rows(_decoded(spark, data_dir, topic)))
+    return sketches.price_quantiles(revenue.revenue_rows(_decoded(spark, data_dir, topic, ["product_id", "price"])))
 
 
 # ---- order state ----------------------------------------------------------------------------
@@ -183,12 +207,12 @@ def status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_order_events(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """(order, status) pairs sent at more than one position."""
-    return order_state.repeated_order_events(_decoded(spark, data_dir, topic))
+    return order_state.repeated_order_events(_decoded(spark, data_dir, topic, ["order_id", "status"]))
 
 
 def cross_topic_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders present in more than one topic."""
-    return order_state.cross_topic_orders(_decoded(spark, data_dir, None))
+    return order_state.cross_topic_orders(_decoded(spark, data_dir, None, ["order_id"]))
 
 
 # ---- topic health ---------------------------------------------------------------------------
@@ -206,12 +230,12 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_time_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded messages per topic by event-time outcome."""
-    return topic_stats.event_time_quality(_decoded(spark, data_dir, None))
+    return topic_stats.event_time_quality(_decoded(spark, data_dir, None, ["event_time"]))
 
 
 def event_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of record time minus event time per topic."""
-    return topic_stats.event_lag_quantiles(_decoded(spark, data_dir, None))
+    return topic_stats.event_lag_quantiles(_decoded(spark, data_dir, None, ["record_time", "event_time"]))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +260,7 @@ def key_partition_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_payload_mismatch(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Messages whose key differs from the payload's customer id."""
-    return keys.key_payload_mismatch(_decoded(spark, data_dir, topic, extra=["key"]))
+    return keys.key_payload_mismatch(_decoded(spark, data_dir, topic, ["customer_id"], extra=["key"]))
 
 
 def scan_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,10 +288,12 @@ def offset_resume(
 def resume_ingest_from_offsets(
     spark: SparkSession, data_dir: str, table_name: str = "orders", topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
-    """Table rows written when ``table_name`` resumes from its saved positions."""
-    messages = _topic(spark, data_dir)
+    """Table rows written when the ingest of ``table_name`` resumes from its saved positions."""
+    from tidemark.streaming.ingest import read_table
+
     points = saved.resume_points(load(spark, data_dir, "offset_log"), table_name, topic)
-    return table_rows(saved.seek(messages.filter(F.col("topic") == topic), points), topic)
+    paths = _ingest_once(saved.seek(_topic_stream(spark, data_dir), points), topic, table_name)
+    return read_table(spark, paths).select(*TABLE_COLUMNS)
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,22 +395,62 @@ def _topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic_stream(spark, stream_source_path(spark, table_path(data_dir, "order_topic")))
 
 
-def _ingest_once(spark: SparkSession, data_dir: str, topic: str):
+def _landings(spark: SparkSession, data_dir: str):
+    """A topic that lands as three files: a stream of the first, then of two, then of all."""
+    from tidemark.sources.topic import read_topic_stream
+
+    configure_session(spark)
+    for last in (1, 2, 3):
+        yield read_topic_stream(spark, f"{data_dir}/order_landing_[1-{last}].parquet")
+
+
+def _ingest_once(source: DataFrame, topic: str, table_name: str | None = None, paths=None):
     from tidemark.functions.naming import table_name_for_topic
     from tidemark.session import work_dir
     from tidemark.streaming.ingest import IngestPaths, start_ingest
 
-    paths = IngestPaths.under(work_dir(spark, "ingest"))
-    query = start_ingest(_topic_stream(spark, data_dir), table_name_for_topic(topic), topic, paths, available_now=True)
-    query.awaitTermination()
+    paths = paths or IngestPaths.under(work_dir(source.sparkSession, "ingest"))
+    start_ingest(source, table_name or table_name_for_topic(topic), topic, paths, available_now=True).awaitTermination()
     return paths
 
 
+def _forward(spark: SparkSession, sources, topic: str) -> str:
+    """Publish the placed orders of some streams, one after another with the same checkpoint."""
+    from tidemark.session import work_dir
+    from tidemark.streaming.live import forward_placed, start_publish
+
+    root = work_dir(spark, "placed-orders")
+    for source in sources:
+        messages = forward_placed(source, topic)
+        start_publish(messages, f"{root}/checkpoint", path=f"{root}/topic", available_now=True).awaitTermination()
+    return f"{root}/topic"
+
+
+def placed_orders_forward_stream(spark: SparkSession, data_dir: str, topic: str = "orders") -> DataFrame:
+    """Placed orders of a topic that lands in parts, forwarded with a restart at each part and read back."""
+    from tidemark.streaming.live import read_orders
+
+    return read_orders(spark, _forward(spark, _landings(spark, data_dir), topic))
+
+
+def ingest_offsets_roundtrip(spark: SparkSession, data_dir: str, topic: str = "orders") -> DataFrame:
+    """Positions that an ingest saved, beside those that its table and quarantine hold, per partition.
+
+    The topic lands in parts; the ingest stops after each and resumes with the next.
+    """
+    from tidemark.streaming.ingest import positions_held_and_saved
+
+    paths = None
+    for source in _landings(spark, data_dir):
+        paths = _ingest_once(source, topic, paths=paths)
+    return positions_held_and_saved(spark, paths)
+
+
 def incremental_ingest(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The order table built by the streaming ingest job, with the micro-batch that wrote each row."""
     from tidemark.streaming.ingest import read_table
 
-    paths = _ingest_once(spark, data_dir, topic)
+    paths = _ingest_once(_topic_stream(spark, data_dir), topic)
     return read_table(spark, paths).select(*TABLE_COLUMNS, "_batch_id")
 
 
@@ -392,7 +458,7 @@ def live_ingest_counters(spark: SparkSession, data_dir: str, topic: str = DEFAUL
     """Per micro-batch counters of the streaming ingest: rows read, written, rejected and running total."""
     from tidemark.streaming.ingest import read_counters
 
-    return read_counters(spark, _ingest_once(spark, data_dir, topic))
+    return read_counters(spark, _ingest_once(_topic_stream(spark, data_dir), topic))
 
 
 def _changelog_once(spark: SparkSession, updates: DataFrame, name: str) -> DataFrame:
@@ -491,6 +557,29 @@ def compact_table(spark: SparkSession, data_dir: str, target_file_bytes: int = C
     return spark.read.parquet(path)
 
 
+def repair_missing_rows(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The commit that completes the order table: a row for every message of its topic that it lacks."""
+    return stored(maintenance.missing_rows(_topic(spark, data_dir), _landed(spark, data_dir), topic), "repair")
+
+
+def erase_customer(spark: SparkSession, data_dir: str, customer_id: str = "c-0000000042") -> DataFrame:
+    """The order table rewritten without one customer's rows.
+
+    The new table has no earlier commits to read them from. It replaces the old one, which the
+    caller removes once the new one is complete.
+    """
+    kept = maintenance.without_customer(_landed(spark, data_dir), customer_id)
+    return stored(kept.select(*TABLE_COLUMNS), "erase-customer")
+
+
+def evolve_order_table(
+    spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, fields: tuple[str, ...] = ("channel", "note")
+) -> DataFrame:
+    """The order table with new payload fields as columns, filled from the messages its rows came from."""
+    landed = _landed(spark, data_dir).select(*LANDED_COLUMNS)
+    return stored(maintenance.with_payload_fields(landed, _topic(spark, data_dir), topic, list(fields)), "evolved")
+
+
 def ingest_latency(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Per commit of the order table: delay from each message's record time to the commit that wrote it."""
     messages = _topic(spark, data_dir).filter(F.col("topic") == F.lit(topic))
@@ -499,10 +588,10 @@ def ingest_latency(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPI
 
 def order_status_times(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Per order: first event time of each status and seconds from placement to delivery."""
-    return order_state.status_times(_decoded(spark, data_dir, topic))
+    return order_state.status_times(_decoded(spark, data_dir, topic, ["record_time", "order_id", "status", "event_time"]))
 
 
 def channel_revenue(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Revenue and messages per sales channel (the payload's channel field), product and UTC day."""
-    decoded = decoded_orders(_topic(spark, data_dir), topic, extra_fields=["channel"])
+    decoded = decoded_orders(_topic(spark, data_dir), topic, extra_fields=["channel"], columns=REVENUE)
     return revenue.per_channel_day(revenue.revenue_rows(decoded))

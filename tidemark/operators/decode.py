@@ -73,14 +73,21 @@ def decodes(classified: DataFrame) -> DataFrame:
 
 
 def decoded_orders(
-    messages: DataFrame, topic: str | None, extra: list[str] | None = None, extra_fields: list[str] | None = None
+    messages: DataFrame,
+    topic: str | None,
+    extra: list[str] | None = None,
+    extra_fields: list[str] | None = None,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Distinct decodable messages of ``topic`` (all topics when None).
 
-    Columns: topic, the decoded columns, any envelope columns in ``extra`` (e.g. key) and
-    any extra payload fields in ``extra_fields``. Copies are removed after decoding.
+    Columns: topic, position, the decoded ``columns`` (all by default), any envelope columns in
+    ``extra`` (e.g. key) and any extra payload fields in ``extra_fields``. Copies are removed after
+    decoding, by a shuffle of all these columns: the optimizer can't drop one of them, so name
+    those that are needed.
     """
-    keep = ["topic", *DECODED_COLUMNS, *(extra or []), *(extra_fields or [])]
+    wanted = DECODED_COLUMNS if columns is None else [*TOPIC_POSITION[1:], *columns]
+    keep = ["topic", *wanted, *(extra or []), *(extra_fields or [])]
     classified = classify(of_topic(messages, topic), carry=tuple(extra or ()), extra_fields=tuple(extra_fields or ()))
     decoded = decodes(classified).select(*keep)
     return distinct_positions(decoded, TOPIC_POSITION)
@@ -189,6 +196,12 @@ INGEST_REJECTS_SQL = (
     " WHERE topic = 'order-events' AND reject_reason IS NOT NULL"
 )
 
+# A topic that lands as three files, in place of the landed topic that the SQL above reads.
+ORDER_LANDINGS_CTE = (
+    "order_topic AS (SELECT * FROM order_landing_1 UNION ALL SELECT * FROM order_landing_2"
+    " UNION ALL SELECT * FROM order_landing_3)"
+)
+
 # Decoded messages of every topic.
 DECODED_ALL_CTE = (
     "decoded AS (SELECT * FROM (" + DECODED_MESSAGES_SQL + ") "

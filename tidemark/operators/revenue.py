@@ -63,6 +63,26 @@ def per_day(rows: DataFrame) -> DataFrame:
     return keyed.groupBy("product_id", "day").agg(F.sum("price").alias("revenue_usd"), F.count(F.lit(1)).alias("orders"))
 
 
+def spikes(minutes: DataFrame, history: int = 20, threshold: float = 3.5) -> DataFrame:
+    """Rows of :func:`per_minute` whose revenue is far above that of the product's ``history`` windows before.
+
+    The limit is their mean plus ``threshold`` standard deviations. Minutes without revenue have no
+    window and are skipped. A window with a shorter history is never returned. A product has one
+    row a minute at most, however many messages it has.
+    """
+    before = Window.partitionBy("product_id").orderBy("window_start").rowsBetween(-history, -1)
+    expected, spread = F.avg("revenue_usd").over(before), F.stddev_pop("revenue_usd").over(before)
+    judged = minutes.select(
+        "product_id",
+        "window_start",
+        "revenue_usd",
+        expected.alias("expected_usd"),
+        (expected + threshold * spread).alias("limit_usd"),
+        F.count("revenue_usd").over(before).alias("_known"),
+    )
+    return judged.filter((F.col("_known") == history) & (F.col("revenue_usd") > F.col("limit_usd"))).drop("_known")
+
+
 def per_hour(rows: DataFrame) -> DataFrame:
     """Revenue per product and epoch-aligned hour of the record time."""
     keyed = rows.select(bucket_start(F.col("record_time"), MICROS_PER_HOUR).alias("hour_start"), "product_id", "price")
@@ -177,6 +197,17 @@ WINDOWED_REVENUE_SQL = (
     " sum(price) AS revenue_usd, count(*) AS orders FROM revenue GROUP BY product_id, window_start"
 )
 
+REVENUE_SPIKES_SQL = (
+    "WITH " + REVENUE_ROWS_CTE + ", minutes AS ("
+    " SELECT product_id, window_start, sum(price) AS revenue_usd FROM revenue GROUP BY product_id, window_start),"
+    " judged AS (SELECT *, avg(revenue_usd) OVER before AS expected_usd,"
+    " avg(revenue_usd) OVER before + 3.5 * stddev_pop(revenue_usd) OVER before AS limit_usd, count(*) OVER before AS known"
+    " FROM minutes WINDOW before AS (PARTITION BY product_id ORDER BY window_start"
+    " ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))\n"
+    "SELECT product_id, window_start, revenue_usd, expected_usd, limit_usd FROM judged"
+    " WHERE known = 20 AND revenue_usd > limit_usd"
+)
+
 DAILY_PRODUCT_REVENUE_SQL = (
     "WITH " + REVENUE_ROWS_CTE + "\n"
     "SELECT product_id, day, sum(price) AS revenue_usd, count(*) AS orders FROM revenue GROUP BY product_id, day"

@@ -35,12 +35,12 @@ def active_targets(registry: DataFrame) -> DataFrame:
 def registered_table_rows(messages: DataFrame, registry: DataFrame) -> DataFrame:
     """Rows each active registration's table holds, labelled with its table name.
 
-    Messages are decoded once for all topics; the (topic, table_name) targets are a handful
-    of registrations, broadcast to label rows without shuffling the messages. Two active
+    The batch form of one ingest per registration: messages are decoded once for all topics.
+    Two active
     registrations of one topic each get all of its rows.
     """
     targets = active_targets(registry)
-    kept = classify(messages.join(F.broadcast(targets.select("topic").distinct()), on="topic", how="left_semi"), carry=())
+    kept = classify(messages.join(targets.select("topic").distinct(), on="topic", how="left_semi"), carry=())
     rows = kept.filter(F.col("reject_reason").isNull()).select(
         "topic",
         *[c for c in PAYLOAD_FIELDS if c != "event_time"],
@@ -49,7 +49,7 @@ def registered_table_rows(messages: DataFrame, registry: DataFrame) -> DataFrame
         "kafka_partition",
     )
     unique = distinct_positions(rows, ["topic", "kafka_partition", "kafka_offset"])
-    labelled = unique.join(F.broadcast(targets), on="topic")
+    labelled = unique.join(targets, on="topic")
     return labelled.select("table_name", *TABLE_COLUMNS)
 
 

@@ -33,7 +33,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.decode import classify, table_event_time
+from tidemark.operators.decode import DECODED_MESSAGES_SQL, ORDER_LANDINGS_CTE, classify, table_event_time
 from tidemark.schemas import PAYLOAD_FIELDS, TABLE_COLUMNS
 from tidemark.session import configure_session
 from tidemark.streaming import files
@@ -204,7 +204,7 @@ def start_ingest(
         source.filter(F.col("topic") == F.lit(topic))
         .writeStream.foreachBatch(writer)
         .option("checkpointLocation", paths.checkpoint)
-        .queryName(f"ingest_{table_name}")
+        .queryName(f"ingest_{table_name}_{topic}")
     )
     if available_now:
         stream = stream.trigger(availableNow=True)
@@ -236,6 +236,25 @@ def read_counters(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     return out.select("batch_id", "rows_read", "rows_written", "rows_rejected", "total_written", "committed_at")
 
 
+def read_rejects(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """The quarantined messages, one per position."""
+    return spark.read.parquet(paths.rejects).drop(BATCH_COL)
+
+
+def positions_held_and_saved(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """Per partition: the offset after the last written one, the rejects from there on, and the saved position."""
+    written = read_table(spark, paths).groupBy("kafka_partition").agg((F.max("kafka_offset") + 1).alias("high_water"))
+    saved = spark.read.parquet(paths.offsets).groupBy(F.col("partition").alias("kafka_partition"))
+    rejected = read_rejects(spark, paths).join(written, "kafka_partition", "left")
+    tail = rejected.filter(F.col("high_water").isNull() | (F.col("kafka_offset") >= F.col("high_water")))
+    return (
+        saved.agg(F.max("next_offset").alias("saved_next_offset"))
+        .join(written, "kafka_partition", "full")
+        .join(tail.groupBy("kafka_partition").agg(F.count(F.lit(1)).alias("_tail")), "kafka_partition", "full")
+        .select("kafka_partition", "high_water", F.coalesce("_tail", F.lit(0)).alias("rejected_tail"), "saved_next_offset")
+    )
+
+
 def start_kafka_ingest(
     spark: SparkSession,
     bootstrap_servers: str,
@@ -260,3 +279,14 @@ def start_kafka_ingest(
     starting = "earliest" if resume_points is None else starting_offsets_json(resume_points, topic)
     source = read_kafka_stream(spark, bootstrap_servers, topic, starting, max_offsets_per_trigger)
     return start_ingest(source, table_name, topic, paths, trigger_seconds=trigger_seconds, dedupe_across_batches=False)
+
+
+# DuckDB SQL stating the positions that an ingest of the topic landed as three files must hold and save.
+INGEST_OFFSETS_ROUNDTRIP_SQL = (
+    "WITH " + ORDER_LANDINGS_CTE + ", messages AS (" + DECODED_MESSAGES_SQL + "),"
+    " marked AS (SELECT *, 1 + max(kafka_offset) FILTER (WHERE reject_reason IS NULL)"
+    " OVER (PARTITION BY kafka_partition) AS high_water FROM messages)\n"
+    "SELECT kafka_partition, max(high_water) AS high_water,"
+    " count(*) FILTER (WHERE high_water IS NULL OR kafka_offset >= high_water) AS rejected_tail,"
+    " 1 + max(kafka_offset) AS saved_next_offset FROM marked GROUP BY kafka_partition"
+)

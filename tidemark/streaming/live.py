@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.encode import order_json
 from tidemark.functions.time_buckets import MICROS_PER_MINUTE, bucket_start
-from tidemark.operators.decode import DECODED_ALL_CTE
+from tidemark.operators.decode import DECODED_ALL_CTE, ORDER_LANDINGS_CTE
+from tidemark.schemas import ORDER_TABLE, PAYLOAD_FIELDS
 from tidemark.streaming import files
 
 
@@ -84,6 +85,20 @@ def start_publish(messages: DataFrame, checkpoint: str, path: str | None = None,
     return stream.start()
 
 
+def read_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Published order messages: source position, key and the fields of the value, event time as text."""
+    kinds = ", ".join(f"{f} {'string' if f == 'event_time' else ORDER_TABLE[f].dataType.simpleString()}" for f in PAYLOAD_FIELDS)
+    messages = spark.read.parquet(path).withColumn("_order", F.from_json("value", kinds))
+    return messages.select("kafka_partition", "kafka_offset", "key", "_order.*")
+
+
+# DuckDB SQL stating the placed orders of the topic landed as three files, used to test forwarding.
+PLACED_ORDERS_SQL = (
+    "WITH " + ORDER_LANDINGS_CTE + ", " + DECODED_ALL_CTE + "\n"
+    "SELECT kafka_partition, kafka_offset, key, order_id, customer_id, product_id, quantity, price, status, event_time"
+    " FROM decoded WHERE status = 'PLACED'"
+)
+
 # DuckDB SQL restating the final placed counts over the landed topic, used to test the stream.
 PLACED_ORDERS_PER_MINUTE_SQL = (
     "WITH " + DECODED_ALL_CTE + "\n"
