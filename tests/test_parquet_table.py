@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.sources import parquet_table
@@ -26,3 +27,21 @@ def test_appends_as_of_empty_and_retry(spark, sf001):
     # Retrying commit 2 replaces it instead of adding rows.
     parquet_table.append(second, path, 2)
     assert parquet_table.read(spark, path).count() == n1 + n2
+
+
+def test_batches_are_committed_one_by_one(spark, sf001):
+    landed = spark.read.parquet(f"{sf001}/landed_orders.parquet").select("order_id", "kafka_offset")
+    batches = landed.withColumn("_batch_id", F.col("kafka_offset") % 3 + 1)
+    sizes = {r["_batch_id"]: r["count"] for r in batches.groupBy("_batch_id").count().collect()}
+    path = tempfile.mkdtemp(prefix="table-", dir="/tmp") + "/orders"
+
+    commits = parquet_table.commit_batches(batches, path)
+    for last in (1, 2):
+        assert next(commits) == last
+        assert parquet_table.read(spark, path).count() == sum(sizes[b] for b in range(1, last + 1))
+    commits.close()  # stopped before the third commit
+    assert parquet_table.read_as_of(spark, path, 1).count() == sizes[1]
+    assert parquet_table.read(spark, path).agg(F.max("_batch_id")).first()[0] == 2
+
+    with pytest.raises(FileExistsError):
+        next(parquet_table.commit_batches(batches, path))

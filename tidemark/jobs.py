@@ -516,10 +516,9 @@ COMPACT_TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
 def append_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each commit of the landed table, in commit order, to a new table; one folder per commit.
+    """Append each commit of the landed table, in commit order, to a new table; one atomic commit each.
 
-    All commits are written by one distributed job (``partitionBy('_batch_id')``), and the
-    returned report (snapshot_id, batch_seq, rows_written, total_rows) is computed from the
+    The returned report (snapshot_id, batch_seq, rows_written, total_rows) is computed from the
     written table.
     """
     from tidemark.operators.scan import running_sum
@@ -529,7 +528,8 @@ def append_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = _landed(spark, data_dir)
     order = audit.commit_report(landed).select("snapshot_id", F.col("batch_seq").alias(parquet_table.BATCH_COL))
     path = f"{work_dir(spark, 'append-commits')}/table"
-    parquet_table.write_batches(landed.join(order, on="snapshot_id"), path)
+    for _ in parquet_table.commit_batches(landed.join(order, on="snapshot_id"), path):
+        pass
 
     written = parquet_table.read(spark, path)
     per_batch = written.groupBy(parquet_table.BATCH_COL, "snapshot_id").agg(F.count(F.lit(1)).alias("rows_written"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.time_buckets import MICROS_PER_HOUR, MICROS_PER_MINUTE, bucket_start
 from tidemark.operators.revenue import REVENUE_ROWS_CTE, revenue_rows, window_end
 from tidemark.operators.scan import max_before, offset_chunk
-from tidemark.session import reuse_once
 
 # Offsets per chunk of the running clock; bounds the rows one window task sorts.
 CLOCK_CHUNK_SPAN = 1 << 20
@@ -23,6 +22,8 @@ CLOCK_CHUNK_SPAN = 1 << 20
 
 def with_clock(decoded: DataFrame, chunk_span: int = CLOCK_CHUNK_SPAN) -> DataFrame:
     """Revenue rows of one topic with window_start, window_end, clock_time and ``late``."""
+    # The clock reads these rows twice. For the maxima of chunks, copies don't matter, so the planner
+    # leaves their removal out there: that pass decodes again but shuffles only the maxima.
     rows = revenue_rows(decoded).select(
         "kafka_partition",
         "kafka_offset",
@@ -31,8 +32,6 @@ def with_clock(decoded: DataFrame, chunk_span: int = CLOCK_CHUNK_SPAN) -> DataFr
         "price",
         bucket_start(F.col("record_time"), MICROS_PER_MINUTE).alias("window_start"),
     )
-    # The running clock reads these rows twice (chunk maxima and the rows); decode once.
-    rows = reuse_once(rows)
     clocked = max_before(
         rows,
         ["kafka_partition"],

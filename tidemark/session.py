@@ -76,22 +76,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def reuse_once(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back, cutting its lineage.
-
-    Used where a plan reads the same derived rows twice (for example chunk totals and the
-    rows themselves): the expensive upstream work then runs once, and a lost executor
-    re-reads the checkpoint instead of recomputing from the raw input. Without a shared
-    checkpoint folder the plan is returned unchanged and recomputed.
-    """
-    spark = df.sparkSession
-    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
-        return df
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-    return df.checkpoint(eager=True)
-
-
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder below the shared checkpoint folder and read it back.
 

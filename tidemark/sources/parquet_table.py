@@ -9,6 +9,9 @@ gives both where it is available.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,26 @@ def write_batches(df: DataFrame, path: str) -> None:
     )
 
 
+def commit_batches(df: DataFrame, path: str) -> Iterator[int]:
+    """Append rows that carry ``_batch_id``, one commit per batch in the order of their ids.
+
+    One job writes all batches to a folder beside the table. Each batch is then committed by a
+    rename, which shows readers all of its rows at once, and its id is yielded. Whoever stops in
+    between leaves whole commits only. A batch that the table already holds raises an error.
+    """
+    staged = f"{path}-staged-{uuid.uuid4().hex[:12]}"
+    # Rows of a batch meet in few files; large batches are split.
+    df.hint("rebalance", BATCH_COL).write.partitionBy(BATCH_COL).parquet(staged)
+    fs, folder = _hadoop(df.sparkSession, staged)
+    names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
+    fs.mkdirs(_hadoop(df.sparkSession, path)[1])
+    for batch_id in sorted(int(name.split("=")[1]) for name in names):
+        source, target = (_hadoop(df.sparkSession, f"{root}/{BATCH_COL}={batch_id}")[1] for root in (staged, path))
+        if fs.exists(target) or not fs.rename(source, target):
+            raise FileExistsError(f"commit {batch_id} of {path} could not be added")
+        yield batch_id
+
+
 def read(spark: SparkSession, path: str) -> DataFrame:
     """The table with its ``_batch_id`` column as a bigint (folder names carry no type)."""
     table = spark.read.parquet(path)
@@ -51,9 +74,13 @@ def compact(df: DataFrame, path: str, target_files: int) -> None:
     df.coalesce(max(1, target_files)).write.mode("errorifexists").parquet(path)
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as Hadoop's class."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """Bytes of the files below ``path`` (file-system metadata only)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _hadoop(spark, path)
     return int(fs.getContentSummary(p).getLength())
