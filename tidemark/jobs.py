@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.encode import revenue_message
 from tidemark.functions.time_buckets import MICROS_PER_MINUTE, bucket_start
-from tidemark.operators import audit, keys, lateness, maintenance, offsets, order_state, revenue, sketches, topic_stats
+from tidemark.operators import audit, baskets, keys, lateness, maintenance, offsets, order_state, revenue, sketches, topic_stats
 from tidemark.operators.decode import DECODED_COLUMNS, decoded_orders, table_rows
 from tidemark.plans.materialize import registrations
 from tidemark.schemas import DEFAULT_TOPIC, LANDED_COLUMNS, TABLE_COLUMNS
@@ -595,3 +595,8 @@ def channel_revenue(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOP
     """Revenue and messages per sales channel (the payload's channel field), product and UTC day."""
     decoded = decoded_orders(_topic(spark, data_dir), topic, extra_fields=["channel"], columns=REVENUE)
     return revenue.per_channel_day(revenue.revenue_rows(decoded))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, k: int = 10) -> DataFrame:
+    """For each product, the k products that most of its customers also ordered."""
+    return baskets.bought_together(baskets.purchases(_topic(spark, data_dir), topic), k)
