@@ -151,6 +151,16 @@ def test_near_duplicates(spark, odd_docs, no_docs):
     assert neardup.near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    # Made-up pages with a long common text: only the two short ones are near-duplicates.
+    common = [f"t{i}" for i in range(200)]
+    short = 48, 110
+    texts = {i: " ".join(common + [f"p{i}x{j}" for j in range(12 if i in short else 80)]) for i in range(152)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in neardup.near_duplicates(docs, 3, 85).collect()}
+    assert got == _components(texts, 3, 85) and got[short[1]][1] == short[0]
+
+
 def test_shards(odd_docs, no_docs):
     docs = odd_docs.drop("doc_id").crossJoin(odd_docs.select(F.col("doc_id").alias("i"))).withColumn("doc_id", F.xxhash64("i", "size"))
     rows = sharding.interleaved_shards(docs, 4).collect()

@@ -6,8 +6,9 @@
    documents. Groups of bins are the bands.
 3. Documents that agree in a band share a bucket. In each bucket one document is the hub, and only
    the pairs of hub and member are compared, so that a bucket of n yields n - 1 pairs.
-4. Pairs that reach the threshold on their full sets are links. Buckets that still hold documents
-   of several components get a new hub, until no new link turns up.
+4. Pairs that reach the threshold on their full sets are links. Hubs leave their bucket. While the
+   rest of a bucket is of several components, it gets new hubs, four times as many each round, so
+   that in the end every pair in a bucket is linked, joined through others or compared.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.text import words
+from tidemark.llm.text import uniform, words
 from tidemark.session import stored
 
 BINS = 256
@@ -125,6 +126,30 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int, key:
     return pairs.join(b, "b").join(a, "a").withColumn("common", common).filter(100 * F.col("common") >= percent * union).select("a", "b")
 
 
+def _with_hubs(buckets: DataFrame, labels: DataFrame | None, attempt: int) -> DataFrame:
+    """The members of buckets that hold several components, with ``component`` and ``is_hub``.
+
+    The first hub is the smallest node. Later ones are chosen by a hash of the node, so that the
+    buckets of similar documents choose the same ones: about 4 ** ``attempt``, and one at least.
+    """
+    current = buckets.withColumn("component", F.col("node"))
+    if labels is not None:
+        named = labels.select("node", F.col("component").alias("joined"))
+        current = buckets.join(named, "node", "left").withColumn("component", F.coalesce("joined", "node")).drop("joined")
+    order = uniform(attempt, F.col("node")) if attempt else F.lit(0.0)
+    current = current.withColumn("order", order)
+    mixed = (
+        current.groupBy("bucket")
+        .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct("order", "node")).alias("first"))
+        .filter("low <> high")
+        .select("bucket", "n", "first")
+    )
+    chosen = F.col("node") == F.col("first.node")
+    if attempt:
+        chosen |= F.col("order") * F.col("n") < 4**attempt
+    return current.join(mixed, "bucket").select("bucket", "node", "n_shingles", "component", chosen.alias("is_hub"))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles``, ``component_id`` (the smallest key connected with it) and ``kept``
     (whether that is its own) for every row of ``docs``.
@@ -148,31 +173,29 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     classes = some.groupBy("n_shingles", "print").agg(F.min("id").alias("node"))
     classes = stored(classes, "classes")
     standing = some.join(classes.select("node").distinct(), F.col("id") == F.col("node"))
-    members = standing.select("node", F.explode("bands").alias("bucket")).distinct()
+    members = standing.select("node", "n_shingles", F.explode("bands").alias("bucket")).distinct()
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     buckets = stored(members.join(shared, "bucket"), "buckets")
 
     labels, links, tried, attempt = None, None, None, 0
-    while True:
-        rank = F.struct(F.xxhash64(F.lit(attempt), "node") if attempt else F.lit(0).cast("long"), "node")
-        current = buckets.withColumn("component", F.col("node"))
-        if labels is not None:
-            named = labels.select("node", F.col("component").alias("joined"))
-            current = buckets.join(named, "node", "left").withColumn("component", F.coalesce("joined", "node")).drop("joined")
-        hubs = current.groupBy("bucket").agg(F.min(F.struct(*[rank.alias("rank"), "component"])).alias("hub"))
+    while attempt == 0 or not buckets.isEmpty():
+        current = _with_hubs(buckets, labels, attempt)
+        hubs = current.filter("is_hub").select("bucket", *[F.col(c).alias(f"hub_{c}") for c in ("node", "component", "n_shingles")])
+        # Sets whose sizes differ by more cannot share enough of their union.
+        alike = 100 * F.least("n_shingles", "hub_n_shingles") >= percent * F.greatest("n_shingles", "hub_n_shingles")
         pairs = (
             current.join(hubs, "bucket")
-            .filter(F.col("component") != F.col("hub.component"))
-            .select(F.least("node", "hub.rank.node").alias("a"), F.greatest("node", "hub.rank.node").alias("b"))
+            .filter((F.col("component") != F.col("hub_component")) & alike)
+            .select(F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b"))
             .distinct()
         )
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        found = stored(_confirmed(pairs, documents.withColumnRenamed("id", "doc"), size, percent, "doc", "text"), "confirmed")
         tried = pairs if tried is None else tried.union(pairs)
-        if attempt and found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        labels = components(links)
+        found = stored(_confirmed(pairs, documents.withColumnRenamed("id", "doc"), size, percent, "doc", "text"), "confirmed")
+        if labels is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            labels = components(links)
+        buckets = stored(current.filter("not is_hub").select("bucket", "node", "n_shingles"), "buckets")
         attempt += 1
     named = classes.join(labels, "node", "left").select("n_shingles", "print", F.coalesce("component", "node").alias("component"))
     joined = rows.join(named, ["n_shingles", "print"], "left").withColumn("component_id", F.coalesce("component", "id"))
