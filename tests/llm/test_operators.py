@@ -180,6 +180,9 @@ def test_packing_round_trip(odd_docs, no_docs):
     import os
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made-up texts that hold the string of an added token.
+    marked = ["a<|endoftext|>b", "<|endoftext|> two  <|endoftext|><|endoftext|>\n", "no <|endoftext| > token"]
+    odd_docs = odd_docs.unionByName(odd_docs.sparkSession.createDataFrame([(100 + i, t) for i, t in enumerate(marked)], "doc_id long, text string"), True)
     docs, windows = defaultdict(list), defaultdict(list)
     for r in packing.pack(odd_docs.coalesce(1), window=256).collect():
         docs[r.doc_id].append((r.start, bytes(r.ids)))

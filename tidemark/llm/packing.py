@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -42,10 +43,14 @@ class Words(dict):
         super().__init__()
         with open(path, encoding="utf-8") as file:
             model = json.load(file)
-        special = {x["content"] for x in model.get("added_tokens", [])}
+        special = {x["content"]: x["id"] for x in model.get("added_tokens", [])}
         letters = _byte_letters()
         ranks = {bytes(letters[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.special = {token: np.array([i], "<u4").tobytes() for token, i in special.items()}
+        # Of tokens that start alike, the longest is taken.
+        longest = sorted(map(re.escape, special), key=len, reverse=True)
+        self.added = re.compile(f"({'|'.join(longest)})") if longest else None
 
     def encode(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
@@ -58,6 +63,13 @@ class Words(dict):
         return ids
 
     def text(self, text: str) -> bytes:
+        """The ids of a text. Added tokens have their own, and the parts between them are texts of their own."""
+        if not self.added or not self.added.search(text):
+            return self.plain(text)
+        parts = self.added.split(text)
+        return b"".join(self.special[part] if i % 2 else self.plain(part) for i, part in enumerate(parts))
+
+    def plain(self, text: str) -> bytes:
         first, *words = text.split(" ")
         if first and not first[-1].isspace():
             try:
@@ -158,8 +170,8 @@ def pack(
     ``ids`` (little-endian 32-bit), ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset``.
 
     ``tokenizer`` is the JSON file of a byte-level vocabulary, at the same path on every machine;
-    by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names. Strings of special
-    tokens in a text are ordinary text. ``end_id`` ends each document, so that an empty or null text
+    by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names. Strings of added
+    tokens in a text become those tokens. ``end_id`` ends each document, so that an empty or null text
     is one id long. Every task packs the documents it reads and leaves one window part full.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
