@@ -28,8 +28,11 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose learned quality score reaches the threshold."""
-    model = ranking.fit(docs, load(spark, data_dir, "labels"))
+    """Documents whose learned quality score reaches the threshold.
+
+    It is learned from all labelled documents of the folder, since earlier stages drop bad ones.
+    """
+    model = ranking.fit(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
     scores = stored(ranking.features(docs).select("doc_id", model.score().alias("score")), "quality-scores")
     return _without(docs, scores.filter(F.col("score") < ranking.THRESHOLD), "low-quality")
 

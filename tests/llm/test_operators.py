@@ -118,6 +118,15 @@ def test_ranking_without_labels(spark, odd_docs):
     assert [r.score for r in rows] == pytest.approx([ranking.THRESHOLD] * 9)
 
 
+def test_ranking_with_a_rare_label(spark):
+    # Made-up documents: one in fifty is bad, and the sample holds fewer than that.
+    texts = [(i, "$$$ ### !!! " * 9 + str(i) if i % 50 == 7 else f"Plain words, number {i}, of a calm text.") for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    model = ranking.fit(docs, docs.select("doc_id", (F.col("doc_id") % 50 != 7).cast("int").alias("quality")), sample=8)
+    rejected = ranking.features(docs).filter(model.score() < ranking.THRESHOLD).collect()
+    assert sorted(r.doc_id for r in rejected) == list(range(7, 400, 50))
+
+
 def _components(texts, size, percent):
     sets, parent = {}, {i: i for i in texts}
     for i, text in texts.items():

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.text import words
+from tidemark.session import stored
 
 # The score that the threshold is mapped to.
 THRESHOLD = 0.7
@@ -54,35 +55,40 @@ class Ranking:
     weights: tuple[float, ...]
     cut: float
 
+    def latent(self) -> Column:
+        """The weighted sum of the column ``features``, 0 at the cut."""
+        return sum((F.col("features")[i] * F.lit(w) for i, w in enumerate(self.weights)), F.lit(-self.cut))
+
     def score(self) -> Column:
         """Between 0 and 1, from the column ``features``; ``THRESHOLD`` at the cut."""
-        latent = sum((F.col("features")[i] * F.lit(w) for i, w in enumerate(self.weights)), F.lit(-self.cut))
-        return F.lit(1.0) / (1 + F.exp(-(latent + F.lit(math.log(THRESHOLD / (1 - THRESHOLD))))))
+        return F.lit(1.0) / (1 + F.exp(-(self.latent() + F.lit(math.log(THRESHOLD / (1 - THRESHOLD))))))
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", sample: int = 20_000, n_pairs: int = 200_000, seed: int = 5) -> Ranking:
     """Learn a ranking from ``labels``, which has the key and ``quality`` (1 good, 0 bad; null ignored).
 
-    At most ``sample`` labelled documents are used, those with the smallest hash of their key, and
-    ``n_pairs`` pairs of them. Unless both labels occur, all documents score ``THRESHOLD``.
+    The weights are learned from ``n_pairs`` pairs of at most ``sample`` labelled documents, half of
+    them for each label, those with the smallest hash of their key. The cut is taken over all
+    labelled documents, to 1 in 100,000. Unless both labels occur, all documents score ``THRESHOLD``.
     """
-    chosen = (
-        labels.filter("quality is not null")
-        .select(F.col(key).alias("_key"), "quality")
-        .orderBy(F.xxhash64(F.lit(seed), "_key"), "_key")
-        .limit(sample)
+    known = labels.filter("quality is not null").select(F.col(key).alias("_key"), (F.col("quality") == 1).alias("good"))
+    rows = features(docs).select(F.col(key).alias("_key"), "features").join(known, "_key")
+    rows = stored(rows, "labelled-features")
+    order = F.xxhash64(F.lit(seed), "_key"), "_key"
+    # Rare labels would be missing from a sample of all documents.
+    good, bad = (
+        np.array([r["features"] for r in rows.filter(which).orderBy(*order).limit(sample // 2).collect()], float) for which in ("good", "not good")
     )
-    # The sample has a fixed bound, so it may be broadcast.
-    rows = features(docs.join(F.broadcast(chosen), F.col(key) == F.col("_key"))).select("features", "quality").toPandas()
-    good = rows["quality"].to_numpy() == 1
-    if good.all() or not good.any():
+    if not len(good) or not len(bad):
         return Ranking((), 0.0)
-    x = np.array(rows["features"].to_list(), float)
-    scale = np.maximum(x.std(0), 1e-9)
+    scale = np.maximum(np.concatenate([good, bad]).std(0), 1e-9)
     random = np.random.default_rng(seed)
-    better, worse = (random.choice(np.flatnonzero(which), n_pairs) for which in (good, ~good))
-    weights = _preferences((x[better] - x[worse]) / scale) / scale
-    return Ranking(tuple(weights.tolist()), float(np.quantile(x @ weights, 1 - good.mean())))
+    better, worse = (x[random.choice(len(x), n_pairs)] for x in (good, bad))
+    weights = tuple((_preferences((better - worse) / scale) / scale).tolist())
+    n, n_bad = rows.agg(F.count("*"), F.count_if(~F.col("good"))).first()
+    # Halfway between the last score of the share of bad documents and the next one.
+    ends = F.percentile_approx(Ranking(weights, 0.0).latent(), [(n_bad - 0.5) / n, (n_bad + 0.5) / n], 100_000)
+    return Ranking(weights, sum(rows.agg(ends).first()[0]) / 2)
 
 
 def _preferences(differences: np.ndarray, penalty: float = 1e-3, steps: int = 30) -> np.ndarray:
