@@ -15,15 +15,22 @@ from tidemark.session import stored
 from tidemark.sources.tables import load
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number for each row. A doc_id may be null or repeated. The numbers
+    depend on how the rows are read, so they are stored."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
-    """``docs`` less the rows with a rejected doc_id. The ids are stored first, so that the texts are
-    moved only if the ids are too many to be sent to every executor."""
-    return docs.join(stored(rejected.select("doc_id").distinct(), name), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` less the rejected rows. Their numbers are stored first, so that the texts are
+    moved only if the numbers are too many to be sent to every executor."""
+    return docs.join(stored(rejected.select("_row"), name), "_row", "left_anti").drop("_row")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the base rules and the cutoffs certified for their language."""
-    counts = stored(rules.with_counts(docs.select("doc_id", "lang", "text")).drop("text"), "rule-counts")
+    docs = _numbered(docs)
+    counts = stored(rules.with_counts(docs.select("_row", "doc_id", "lang", "text")).drop("text"), "rule-counts")
     return _without(docs, rules.judged(counts, load(spark, data_dir, "labels")).filter("not kept"), "failed-rules")
 
 
@@ -33,13 +40,15 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str
     It is learned from all labelled documents of the folder, since earlier stages drop bad ones.
     """
     model = ranking.fit(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
-    scores = stored(ranking.features(docs).select("doc_id", model.score().alias("score")), "quality-scores")
+    docs = _numbered(docs)
+    scores = stored(ranking.features(docs).select("_row", model.score().alias("score")), "quality-scores")
     return _without(docs, scores.filter(F.col("score") < ranking.THRESHOLD), "low-quality")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: five-word shingles, similarity 0.8 or more."""
-    return _without(docs, neardup.near_duplicates(docs).filter("not kept"), "near-duplicates")
+    docs = _numbered(docs)
+    return _without(docs, neardup.near_duplicates(docs, key="_row").filter("not kept"), "near-duplicates")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -235,3 +235,16 @@ def test_pipeline_stages(spark, odd_docs, sf001):
             assert rows.columns == docs.columns
             docs = rows
     assert rows.count() > 0
+
+
+def test_pipeline_filters_rows_without_or_with_repeated_ids(spark, sf001):
+    import corpus_pipeline
+
+    # Made-up rows: junk without an id, and copies of one text with and without one.
+    junk, text = "$$$ ### " * 60, " ".join(f"word{i}" for i in range(120))
+    docs = spark.createDataFrame([(None, junk), (7, text), (7, text), (None, text)], "doc_id long, text string")
+    docs = docs.select("doc_id", "text", F.lit("en").alias("lang"), F.lit("s").alias("source"))
+    kept = corpus_pipeline.apply_quality_rules(spark, docs, sf001).collect()
+    assert [r.text for r in kept] == [text] * 3
+    assert junk not in [r.text for r in corpus_pipeline.apply_quality_classifier(spark, docs, sf001).collect()]
+    assert sorted(r.text for r in corpus_pipeline.drop_near_duplicates(spark, docs, sf001).collect()) == [junk, text]
