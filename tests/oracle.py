@@ -13,6 +13,11 @@ import duckdb
 TABLES = ["order_topic", "landed_orders", "offset_log", "table_registry", "order_landing_1", "order_landing_2", "order_landing_3"]
 
 
+def data_root() -> str:
+    """The folder that holds the test tables of every scale."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duck(data_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
+import oracle
 from tidemark import jobs
 
 
@@ -11,9 +12,7 @@ def _collect(df, key):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_decode_orders_matches_brute_force(spark, folder):
-    from conftest import data_root
-
-    d = f"{data_root()}/{folder}"
+    d = f"{oracle.data_root()}/{folder}"
     expected = brute.decoded(d)
     got = _collect(jobs.decode_orders(spark, d), ["kafka_partition", "kafka_offset"])
     assert len(got) == len(expected)
@@ -27,9 +26,7 @@ def test_decode_orders_matches_brute_force(spark, folder):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_rejects_and_table_cover_every_position_once(spark, folder):
-    from conftest import data_root
-
-    d = f"{data_root()}/{folder}"
+    d = f"{oracle.data_root()}/{folder}"
     msgs = brute.messages(d)
     expected_rejects = {}
     expected_table = set()

@@ -16,9 +16,7 @@ FOLDERS = ["sf0.01", "odd"]
 
 
 def _dir(folder):
-    from conftest import data_root
-
-    return f"{data_root()}/{folder}"
+    return f"{oracle.data_root()}/{folder}"
 
 
 def _naive(ts):

@@ -6,15 +6,14 @@ from collections import Counter, defaultdict
 import pytest
 
 import brute
+import oracle
 from tidemark import jobs
 
 FOLDERS = ["sf0.01", "odd"]
 
 
 def _dir(folder):
-    from conftest import data_root
-
-    return f"{data_root()}/{folder}"
+    return f"{oracle.data_root()}/{folder}"
 
 
 def _naive(ts):
