@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import archive, extraction, mixing, neardup, packing, pseudolikelihood, ranking, rules, sharding, topk
+from tidemark.llm import archive, contamination, extraction, mixing, neardup, packing, pseudolikelihood, ranking, rules, sharding, topk
 from tidemark.llm.text import n_words
 from tidemark.session import stored, work_dir
 from tidemark.sources.tables import load
@@ -88,3 +88,16 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probabilities of all documents by a network trained on the same corpus."""
     docs = load(spark, data_dir, "documents")
     return pseudolikelihood.score(docs, pseudolikelihood.train(docs))
+
+
+def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in ten-word windows of benchmark items."""
+    found = contamination.contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
