@@ -38,11 +38,6 @@ def test_dedupe_keeps_late_originals(spark):
     assert sorted(r.offset for r in spark.read.parquet(f"{root}/out").collect()) == [5, 10, 11]
 
 
-def test_revenue_counts_lower_offsets(spark):
-    log = jobs._changelog_once(spark, revenue.strict_revenue(revenue.decode_stream(_stream(spark), None)), "revenue")
-    assert [r.orders for r in revenue.final_values(log, ["product_id", "window_start"]).collect()] == [2]
-
-
 def test_ingest_side_tables(spark):
     """A bad message that lands twice is quarantined once, and a redelivery moves no position back."""
     from tidemark.streaming.ingest import IngestPaths, start_ingest

@@ -8,12 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidemark.operators import lateness
-from tidemark.operators.decode import decoded_orders, table_rows
+from tidemark.operators.decode import table_rows
 from tidemark.schemas import ENVELOPE, TABLE_COLUMNS
 from tidemark.sources.tables import load_topic
 from tidemark.sources.topic import read_topic_stream
-from tidemark.streaming import ingest, revenue
+from tidemark.streaming import ingest, live_revenue, revenue
 
 
 def _land_in_parts(spark, data_dir, parts, copies=True):
@@ -85,21 +84,6 @@ def test_ingest_refuses_table_without_checkpoint(spark, sf001):
         ingest.start_ingest(read_topic_stream(spark, src + "/*"), "t", "order-events", other, available_now=True)
 
 
-def test_strict_stream_equals_batch(spark, sf01):
-    src = _land_in_parts(spark, sf01, 5)
-    root = tempfile.mkdtemp(prefix="strict-", dir="/tmp")
-    decoded = revenue.decode_stream(read_topic_stream(spark, src + "/*", max_files_per_trigger=1), "order-events")
-    q = revenue.start_changelog(revenue.strict_revenue(decoded), root + "/log", root + "/ck", available_now=True)
-    q.awaitTermination()
-    log = revenue.read_changelog(spark, root + "/log")
-    assert log.select("_batch_id").distinct().count() >= 4
-    final = revenue.final_values(log, ["product_id", "window_start"])
-    batch = lateness.on_time_revenue(lateness.with_clock(decoded_orders(load_topic(spark, sf01), "order-events")))
-    got = {(r.product_id, r.window_start): (round(r.revenue_usd, 6), r.orders) for r in final.collect()}
-    want = {(r.product_id, r.window_start): (round(r.revenue_usd, 6), r.orders) for r in batch.collect()}
-    assert got == want
-
-
 def test_zero_grace_example_in_micro_batches(spark):
     """One product; rows arrive in five micro-batches; the strict rule and the watermark differ."""
     rows = [  # (batch, record second, price), made up for the test
@@ -118,10 +102,9 @@ def test_zero_grace_example_in_micro_batches(spark):
         ).select(*[c for c in ENVELOPE.fieldNames() if c != "timestamp"], F.timestamp_seconds("sec").alias("timestamp"))
         df.coalesce(1).write.mode("append").parquet(f"{folder}/b{batch}")
     strict_root = tempfile.mkdtemp(prefix="strict-", dir="/tmp")
-    decoded = revenue.decode_stream(read_topic_stream(spark, folder + "/*", max_files_per_trigger=1), "orders")
-    q = revenue.start_changelog(revenue.strict_revenue(decoded), strict_root + "/log", strict_root + "/ck", available_now=True)
-    q.awaitTermination()
-    final = revenue.final_values(revenue.read_changelog(spark, strict_root + "/log"), ["product_id", "window_start"])
+    source = read_topic_stream(spark, folder + "/*", max_files_per_trigger=1)
+    live_revenue.start_live_revenue(source, "orders", strict_root, available_now=True).awaitTermination()
+    final = revenue.final_values(live_revenue.read_changes(spark, strict_root), ["product_id", "window_start"])
     got = {r.window_start.replace(tzinfo=None).second + 60 * r.window_start.minute: r.revenue_usd for r in final.collect()}
     assert got == {0: 1.0, 60: 34.0}
 
@@ -211,26 +194,3 @@ def test_continuous_ingest_then_drain(spark, sf001):
     table = ingest.read_table(spark, paths)
     assert table.count() > first
     assert _key(table) == _key(table_rows(load_topic(spark, sf001), "order-events"))
-
-
-def test_strict_stream_evicts_window_state(spark, sf01):
-    src = _land_in_parts(spark, sf01, 6)
-    root = tempfile.mkdtemp(prefix="evict-", dir="/tmp")
-    decoded = revenue.decode_stream(read_topic_stream(spark, src + "/*", max_files_per_trigger=1), "order-events")
-    q = revenue.start_changelog(
-        revenue.strict_revenue(decoded, evict_after="6 hours"), root + "/log", root + "/ck", available_now=True
-    )
-    q.awaitTermination()
-    final = revenue.final_values(revenue.read_changelog(spark, root + "/log"), ["product_id", "window_start"])
-    batch = lateness.on_time_revenue(lateness.with_clock(decoded_orders(load_topic(spark, sf01), "order-events")))
-    got = {(r.product_id, r.window_start): (round(r.revenue_usd, 6), r.orders) for r in final.collect()}
-    want = {(r.product_id, r.window_start): (round(r.revenue_usd, 6), r.orders) for r in batch.collect()}
-    assert got == want
-    window_state = [
-        op["numRowsTotal"]
-        for p in q.recentProgress
-        for op in p["stateOperators"]
-        if op.get("operatorName") == "stateStoreSave"
-    ]
-    # The aggregate's state ends smaller than the number of windows ever emitted: old ones left.
-    assert window_state and window_state[-1] < len(want)

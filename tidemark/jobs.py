@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.encode import revenue_message
 from tidemark.functions.time_buckets import MICROS_PER_MINUTE, bucket_start
 from tidemark.operators import audit, baskets, keys, lateness, maintenance, offsets, order_state, revenue, sketches, topic_stats
 from tidemark.operators.decode import DECODED_COLUMNS, decoded_orders, table_rows
@@ -99,8 +98,11 @@ def windowed_revenue(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TO
 
 
 def product_revenue_stream(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Final per-product minute revenue under the zero-grace lateness rule."""
-    return lateness.on_time_revenue(lateness.with_clock(_decoded(spark, data_dir, topic, REVENUE)))
+    """Final per-product minute revenue of the live stream, which publishes each total as it changes."""
+    from tidemark.streaming.revenue import final_values
+
+    final = final_values(revenue_changelog(spark, data_dir, topic), ["product_id", "window_start"])
+    return final.filter("orders > 0").select("product_id", "window_start", "window_end", "revenue_usd", "orders")
 
 
 def late_rows(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -114,13 +116,15 @@ def late_revenue_impact(spark: SparkSession, data_dir: str, topic: str = DEFAULT
 
 
 def product_revenue_messages(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Final per-product minute revenue, published as keyed JSON metric messages to a topic folder."""
-    final = product_revenue_stream(spark, data_dir, topic)
-    messages = final.select(
-        F.col("product_id").alias("key"),
-        revenue_message(F.col("product_id"), F.col("window_start"), F.col("revenue_usd")).alias("value"),
-    )
-    return stored(messages, "revenue-metrics")
+    """Final per-product minute revenue, as the JSON messages that the live stream published last."""
+    from tidemark.streaming.live_revenue import latest_messages, read_changes
+    from tidemark.streaming.revenue import final_values
+    from tidemark.streaming.topic_writer import read_topic
+
+    root = _live_revenue([_topic_stream(spark, data_dir)], topic)
+    window = ["product_id", "window_start"]
+    counted = final_values(read_changes(spark, root), window).filter("orders > 0")
+    return latest_messages(read_topic(spark, f"{root}/topic")).join(counted, window, "left_semi").select("key", "value")
 
 
 def revenue_spikes(
@@ -471,12 +475,33 @@ def _changelog_once(spark: SparkSession, updates: DataFrame, name: str) -> DataF
     return read_changelog(spark, f"{root}/changelog")
 
 
+def _live_revenue(sources, topic: str | None) -> str:
+    """Run the live revenue over some streams, one after another with the same state; returns its folder."""
+    from tidemark.session import work_dir
+    from tidemark.streaming.live_revenue import start_live_revenue
+
+    root = None
+    for source in sources:
+        root = root or work_dir(source.sparkSession, "live-revenue")
+        start_live_revenue(source, topic, root, available_now=True).awaitTermination()
+    return root
+
+
 def revenue_changelog(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Running revenue per product and minute under the zero-grace rule, one row per window change."""
-    from tidemark.streaming.revenue import decode_stream, strict_revenue
+    """Revenue per product and minute under the zero-grace rule, one row whenever a total changed."""
+    from tidemark.streaming.live_revenue import read_changes
+
+    return read_changes(spark, _live_revenue([_topic_stream(spark, data_dir)], topic))
+
+
+def live_revenue_messages(spark: SparkSession, data_dir: str, topic: str = "orders") -> DataFrame:
+    """Final totals read back from the metrics topic of a live stream, which lands in parts and restarts at each."""
+    from tidemark.streaming.live_revenue import latest_messages
+    from tidemark.streaming.topic_writer import read_topic
 
-    updates = strict_revenue(decode_stream(_topic_stream(spark, data_dir), topic))
-    return _changelog_once(spark, updates, "revenue-changelog")
+    root = _live_revenue(_landings(spark, data_dir), topic)
+    final = latest_messages(read_topic(spark, f"{root}/topic"))
+    return final.filter("revenue_usd <> 0").select("product_id", "window_start", "revenue_usd")
 
 
 def stream_windowed_revenue_watermark(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -39,3 +39,8 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     if is_file(spark, path):
         return path[:-1] + "[" + path[-1] + "]"
     return path
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
