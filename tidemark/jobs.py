@@ -7,6 +7,8 @@ own parameters, and returns a DataFrame. Nothing is collected; callers decide ho
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,12 @@ from tidemark.operators import audit, baskets, keys, lateness, maintenance, offs
 from tidemark.operators.decode import DECODED_COLUMNS, decoded_orders, table_rows
 from tidemark.plans.materialize import registrations
 from tidemark.schemas import DEFAULT_TOPIC, LANDED_COLUMNS, TABLE_COLUMNS
-from tidemark.session import configure_session, stored
+from tidemark.session import configure_session, stored, work_dir
 from tidemark.sources import offsets as saved
 from tidemark.sources.tables import load, load_topic
 from tidemark.sources.topic import distinct_positions
 from tidemark.sources.topic import topic_scan as scan_topic
+from tidemark.sources.versioned_table import VersionedTable
 
 DEFAULT_AS_OF = "2026-05-05 00:00:00+00:00"
 DEFAULT_TO = "2026-05-05 06:00:00+00:00"
@@ -72,7 +75,6 @@ def ingest_rejects(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPI
 
 def materialize_registered_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that the ingest of every active registration wrote, labelled with the target table name."""
-    from tidemark.session import work_dir
     from tidemark.streaming.registry import read_registered, start_registered
 
     root = work_dir(spark, "registered")
@@ -410,7 +412,6 @@ def _landings(spark: SparkSession, data_dir: str):
 
 def _ingest_once(source: DataFrame, topic: str, table_name: str | None = None, paths=None):
     from tidemark.functions.naming import table_name_for_topic
-    from tidemark.session import work_dir
     from tidemark.streaming.ingest import IngestPaths, start_ingest
 
     paths = paths or IngestPaths.under(work_dir(source.sparkSession, "ingest"))
@@ -420,7 +421,6 @@ def _ingest_once(source: DataFrame, topic: str, table_name: str | None = None, p
 
 def _forward(spark: SparkSession, sources, topic: str) -> str:
     """Publish the placed orders of some streams, one after another with the same checkpoint."""
-    from tidemark.session import work_dir
     from tidemark.streaming.live import forward_placed, start_publish
 
     root = work_dir(spark, "placed-orders")
@@ -466,7 +466,6 @@ def live_ingest_counters(spark: SparkSession, data_dir: str, topic: str = DEFAUL
 
 
 def _changelog_once(spark: SparkSession, updates: DataFrame, name: str) -> DataFrame:
-    from tidemark.session import work_dir
     from tidemark.streaming.revenue import read_changelog, start_changelog
 
     root = work_dir(spark, name)
@@ -477,7 +476,6 @@ def _changelog_once(spark: SparkSession, updates: DataFrame, name: str) -> DataF
 
 def _live_revenue(sources, topic: str | None) -> str:
     """Run the live revenue over some streams, one after another with the same state; returns its folder."""
-    from tidemark.session import work_dir
     from tidemark.streaming.live_revenue import start_live_revenue
 
     root = None
@@ -517,7 +515,6 @@ def stream_windowed_revenue_watermark(spark: SparkSession, data_dir: str, topic:
 
 def stream_dedupe_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages of the live stream, each source position once."""
-    from tidemark.session import work_dir
     from tidemark.streaming.live import start_dedupe
 
     root = work_dir(spark, "stream-dedupe")
@@ -547,7 +544,6 @@ def append_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     written table.
     """
     from tidemark.operators.scan import running_sum
-    from tidemark.session import work_dir
     from tidemark.sources import parquet_table
 
     landed = _landed(spark, data_dir)
@@ -568,41 +564,75 @@ def append_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compact_table(spark: SparkSession, data_dir: str, target_file_bytes: int = COMPACT_TARGET_FILE_BYTES) -> DataFrame:
-    """The order table rewritten into few large files as one new version; the landed files stay as they are."""
-    from tidemark.session import work_dir
+def _order_table(spark: SparkSession, data_dir: str, path: str | None) -> VersionedTable:
+    """The order table at ``path``, or a new one with the landed rows, which are left as they are."""
+    if path:
+        return VersionedTable(spark, path)
+    table = VersionedTable(spark, f"{work_dir(spark, 'orders')}/table")
+    table.rewrite(_landed(spark, data_dir).select(*LANDED_COLUMNS))
+    return table
+
+
+def compact_table(
+    spark: SparkSession, data_dir: str, target_file_bytes: int = COMPACT_TARGET_FILE_BYTES, table: str | None = None
+) -> DataFrame:
+    """The order table rewritten into few large files as one new version. Rows keep their commits."""
     from tidemark.sources import parquet_table
-    from tidemark.sources.tables import table_path
 
-    landed = _landed(spark, data_dir).select(*TABLE_COLUMNS)
-    size = parquet_table.total_bytes(spark, table_path(data_dir, "landed_orders"))
-    target = -(-size // target_file_bytes)
-    path = f"{work_dir(spark, 'compact')}/table"
-    parquet_table.compact(landed, path, target)
-    return spark.read.parquet(path)
+    orders = _order_table(spark, data_dir, table)
+    files = -(-parquet_table.total_bytes(spark, orders.folder()) // target_file_bytes)
+    orders.rewrite(orders.read().coalesce(max(1, files)))
+    return orders.read().select(*TABLE_COLUMNS)
+
 
+def repair_missing_rows(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, table: str | None = None) -> DataFrame:
+    """Append a row for every message of its topic that the order table lacks, as one commit; returns these rows."""
+    orders = _order_table(spark, data_dir, table)
+    missing = maintenance.missing_rows(_topic(spark, data_dir), orders.read(), topic)
+    commit = {"snapshot_id": F.lit(uuid.uuid4().int >> 65), "committed_at": F.current_timestamp()}
+    added = orders.append(missing.withColumns(commit))
+    return (orders.read().limit(0) if added is None else added).select(*TABLE_COLUMNS)
 
-def repair_missing_rows(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """The commit that completes the order table: a row for every message of its topic that it lacks."""
-    return stored(maintenance.missing_rows(_topic(spark, data_dir), _landed(spark, data_dir), topic), "repair")
 
+def erase_customer(spark: SparkSession, data_dir: str, customer_id: str = "c-0000000042", table: str | None = None) -> DataFrame:
+    """The order table without one customer's rows. Versions that hold them can't be read any more."""
+    orders = _order_table(spark, data_dir, table)
+    kept = maintenance.without_customer(orders.read(), customer_id)
+    if not orders.read().filter(F.col("customer_id") == customer_id).isEmpty():
+        orders.rewrite(kept, forget=True)
+    return orders.read().select(*TABLE_COLUMNS)
 
-def erase_customer(spark: SparkSession, data_dir: str, customer_id: str = "c-0000000042") -> DataFrame:
-    """The order table rewritten without one customer's rows.
 
-    The new table has no earlier commits to read them from. It replaces the old one, which the
-    caller removes once the new one is complete.
+def evolve_order_table(
+    spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, fields: tuple[str, ...] = ("channel", "note"), table: str | None = None
+) -> DataFrame:
+    """The order table with new payload fields as columns, filled from the messages its rows came from.
+
+    Fields that the table has already stay as they are. Later batches may hold the new ones or not.
     """
-    kept = maintenance.without_customer(_landed(spark, data_dir), customer_id)
-    return stored(kept.select(*TABLE_COLUMNS), "erase-customer")
+    orders = _order_table(spark, data_dir, table)
+    new = [name for name in fields if name not in orders.read().columns]
+    if new:
+        orders.rewrite(maintenance.with_payload_fields(orders.read(), _topic(spark, data_dir), topic, new))
+    return orders.read()
 
 
-def evolve_order_table(
-    spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, fields: tuple[str, ...] = ("channel", "note")
+def reprocess_commits(
+    spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, from_ts: str = DEFAULT_AS_OF, to_ts: str = "2026-05-06 00:00:00+00:00", table: str | None = None
 ) -> DataFrame:
-    """The order table with new payload fields as columns, filled from the messages its rows came from."""
-    landed = _landed(spark, data_dir).select(*LANDED_COLUMNS)
-    return stored(maintenance.with_payload_fields(landed, _topic(spark, data_dir), topic, list(fields)), "evolved")
+    """The order table after the rows of a range of commits were read anew from their messages, with what became of each.
+
+    Messages whose rows had to go are in the quarantine beside the table, with the reason.
+    """
+    orders = _order_table(spark, data_dir, table)
+    columns = orders.read().columns
+    judged = stored(maintenance.reprocessed(orders.read(), _topic(spark, data_dir), topic, from_ts, to_ts), "reprocessed")
+    refused = judged.filter("outcome = 'rejected'").select("kafka_partition", "kafka_offset", "value", "reject_reason").distinct()
+    version = orders.versions()[-1] + 1
+    refused.write.mode("overwrite").parquet(f"{orders.path}-rejects/version={version}")
+    kept = judged.filter("outcome <> 'rejected'")
+    orders.rewrite(kept.select(columns))
+    return kept.select(*TABLE_COLUMNS, "outcome")
 
 
 def ingest_latency(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

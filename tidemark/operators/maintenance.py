@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.decode import DECODED_ORDERS_CTE, classify, decoded_orders
-from tidemark.schemas import TABLE_COLUMNS
+from tidemark.operators.decode import DECODED_MESSAGES_SQL, DECODED_ORDERS_CTE, classify, decoded_orders
+from tidemark.schemas import PAYLOAD_FIELDS, TABLE_COLUMNS
 from tidemark.sources.topic import of_topic
 
 ROW_POSITION = ["kafka_partition", "kafka_offset"]
@@ -37,6 +37,31 @@ def with_payload_fields(table: DataFrame, messages: DataFrame, topic: str, field
     return table.join(found, ROW_POSITION, "left").select(*table.columns, *fields)
 
 
+def reprocessed(table: DataFrame, messages: DataFrame, topic: str, from_ts: str, to_ts: str) -> DataFrame:
+    """The table's rows with what their source messages hold by today's decoding, and its ``outcome``.
+
+    Rows committed after ``from_ts`` and at or before ``to_ts`` are ``rewritten`` if their message
+    decodes with an order_id, ``rejected`` (with ``reject_reason`` and the message's ``value``) if it
+    doesn't, and ``no_source`` if the topic has no such message; all others are ``untouched``. Only
+    ``rejected`` rows have a reason and a value.
+    """
+    in_range = (F.col("committed_at") > F.lit(from_ts).cast("timestamp")) & (F.col("committed_at") <= F.lit(to_ts).cast("timestamp"))
+    rows = table.filter(in_range)
+    wanted = of_topic(messages, topic).join(
+        rows.select(F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset")).distinct(), ["partition", "offset"], "left_semi"
+    )
+    classified = classify(wanted, carry=("value",))
+    refused = F.col("reject_reason").isNotNull()
+    source = classified.select(*ROW_POSITION, "reject_reason", F.when(refused, F.col("value")).alias("value"), F.struct(*PAYLOAD_FIELDS).alias("new")).distinct()
+    outcome = F.when(F.col("new").isNull(), "no_source").when(refused, "rejected").otherwise("rewritten")
+    joined = rows.join(source, ROW_POSITION, "left").withColumn("outcome", outcome)
+    decoded = {name: F.when(F.col("outcome") == "rewritten", F.col(f"new.{name}")).otherwise(F.col(name)) for name in PAYLOAD_FIELDS}
+    nothing = {"outcome": F.lit("untouched"), "reject_reason": F.lit(None).cast("string"), "value": F.lit(None).cast("binary")}
+    columns = [*table.columns, *nothing]
+    others = table.filter(~F.coalesce(in_range, F.lit(False))).withColumns(nothing)
+    return joined.withColumns(decoded).select(columns).union(others.select(columns))
+
+
 # DuckDB SQL stating the same results, used to test the jobs above.
 
 REPAIR_MISSING_ROWS_SQL = (
@@ -73,3 +98,16 @@ WITH texts AS (
 SELECT l.*, f.channel, f.note
 FROM landed_orders l LEFT JOIN found f ON l.kafka_partition = f.partition AND l.kafka_offset = f."offset"
 """
+
+REPROCESS_COMMITS_SQL = (
+    "WITH messages AS (SELECT kafka_partition, kafka_offset, reject_reason, order_id, customer_id, product_id, quantity, price,"
+    " status, event_time FROM (" + DECODED_MESSAGES_SQL + ") WHERE topic = 'order-events'),"
+    " ranged AS (SELECT *, committed_at > TIMESTAMPTZ '2026-05-05 00:00:00+00' AND committed_at <= TIMESTAMPTZ '2026-05-06 00:00:00+00' AS chosen"
+    " FROM landed_orders)\n"
+    "SELECT order_id, customer_id, product_id, quantity, price, status, event_time, kafka_offset, kafka_partition, 'untouched' AS outcome"
+    " FROM ranged WHERE NOT chosen\n"
+    "UNION ALL SELECT r.order_id, r.customer_id, r.product_id, r.quantity, r.price, r.status, r.event_time, r.kafka_offset, r.kafka_partition,"
+    " 'no_source' FROM ranged r ANTI JOIN messages m USING (kafka_partition, kafka_offset) WHERE chosen\n"
+    "UNION ALL SELECT m.order_id, m.customer_id, m.product_id, m.quantity, m.price, m.status, m.event_time, m.kafka_offset, m.kafka_partition,"
+    " 'rewritten' FROM ranged r JOIN messages m USING (kafka_partition, kafka_offset) WHERE chosen AND reject_reason IS NULL"
+)

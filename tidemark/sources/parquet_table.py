@@ -38,14 +38,14 @@ def write_batches(df: DataFrame, path: str) -> None:
     )
 
 
-def commit_batches(df: DataFrame, path: str) -> Iterator[int]:
+def commit_batches(df: DataFrame, path: str, beside: str | None = None) -> Iterator[int]:
     """Append rows that carry ``_batch_id``, one commit per batch in the order of their ids.
 
-    One job writes all batches to a folder beside the table. Each batch is then committed by a
+    One job writes all batches to a folder beside the table, whose name starts with ``beside``. Each batch is then committed by a
     rename, which shows readers all of its rows at once, and its id is yielded. Whoever stops in
     between leaves whole commits only. A batch that the table already holds raises an error.
     """
-    staged = f"{path}-staged-{uuid.uuid4().hex[:12]}"
+    staged = f"{beside or f'{path}-staged'}-{uuid.uuid4().hex[:12]}"
     # Rows of a batch meet in few files; large batches are split.
     df.hint("rebalance", BATCH_COL).write.partitionBy(BATCH_COL).parquet(staged)
     fs, folder = _hadoop(df.sparkSession, staged)
@@ -69,11 +69,6 @@ def read_as_of(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     return read(spark, path).filter(F.col(BATCH_COL) <= F.lit(batch_id))
 
 
-def compact(df: DataFrame, path: str, target_files: int) -> None:
-    """Rewrite ``df`` as at most ``target_files`` files without a shuffle (``coalesce``)."""
-    df.coalesce(max(1, target_files)).write.mode("errorifexists").parquet(path)
-
-
 def _hadoop(spark: SparkSession, path: str):
     """The file system of ``path`` and the path as Hadoop's class."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
