@@ -3,10 +3,10 @@
 import json
 from datetime import datetime, timedelta
 
-from tidemark import jobs, work_dir
+from tidemark import work_dir
 from tidemark.schemas import ENVELOPE
 from tidemark.sources.topic import read_topic_stream
-from tidemark.streaming import live, revenue
+from tidemark.streaming import live
 
 NOON = datetime(2026, 5, 4, 12)
 
@@ -27,14 +27,14 @@ def _stream(spark):
 
 
 def test_placed_counts(spark):
-    decoded = revenue.decode_stream(live.unique_positions(_stream(spark)), None)
-    log = jobs._changelog_once(spark, live.placed_per_minute(decoded), "placed")
-    assert {r.minute_start.day: r.placed for r in revenue.final_values(log, ["topic", "minute_start"]).collect()} == {4: 2, 1: 1}
+    root = work_dir(spark, "placed")
+    live.start_placed_counts(_stream(spark), root, available_now=True).awaitTermination()
+    assert {r.minute_start.day: r.placed for r in live.read_placed_counts(spark, root).collect()} == {4: 2, 1: 1}
 
 
 def test_dedupe_keeps_late_originals(spark):
     root = work_dir(spark, "dedupe")
-    live.start_dedupe(_stream(spark), f"{root}/out", f"{root}/checkpoint", available_now=True).awaitTermination()
+    live.start_dedupe(_stream(spark), root, available_now=True).awaitTermination()
     assert sorted(r.offset for r in spark.read.parquet(f"{root}/out").collect()) == [5, 10, 11]
 
 

@@ -158,14 +158,13 @@ def test_registered_ingest_equals_batch(spark, odd):
 
 def test_forwarded_stream_equals_batch(spark, sf001):
     from tidemark import jobs
-    from tidemark.streaming.live import forward_placed, start_publish
+    from tidemark.streaming.live import start_forward
 
     src = _land_in_parts(spark, sf001, 3)
     root = tempfile.mkdtemp(prefix="forward-", dir="/tmp")
     source = read_topic_stream(spark, src + "/*", max_files_per_trigger=1)
-    q = start_publish(forward_placed(source, "order-events"), root + "/ck", path=root + "/out", available_now=True)
-    q.awaitTermination()
-    got = spark.read.parquet(root + "/out").select("kafka_partition", "kafka_offset", "key", "value")
+    start_forward(source, "order-events", root, available_now=True).awaitTermination()
+    got = spark.read.parquet(root + "/topic").select("kafka_partition", "kafka_offset", "key", F.col("value").cast("string"))
     want = jobs.forward_placed_orders(spark, sf001)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
 

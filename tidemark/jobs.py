@@ -163,9 +163,8 @@ def nonpositive_price_orders(spark: SparkSession, data_dir: str, topic: str = DE
 
 def forward_placed_orders(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """PLACED orders published from the stream to the placed-orders topic, key unchanged."""
-    return spark.read.parquet(_forward(spark, [_topic_stream(spark, data_dir)], topic)).select(
-        "kafka_partition", "kafka_offset", "key", "value"
-    )
+    messages = spark.read.parquet(_forward(spark, [_topic_stream(spark, data_dir)], topic))
+    return messages.select("kafka_partition", "kafka_offset", "key", F.col("value").cast("string").alias("value"))
 
 
 def placed_orders_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,12 +420,11 @@ def _ingest_once(source: DataFrame, topic: str, table_name: str | None = None, p
 
 def _forward(spark: SparkSession, sources, topic: str) -> str:
     """Publish the placed orders of some streams, one after another with the same checkpoint."""
-    from tidemark.streaming.live import forward_placed, start_publish
+    from tidemark.streaming.live import start_forward
 
     root = work_dir(spark, "placed-orders")
     for source in sources:
-        messages = forward_placed(source, topic)
-        start_publish(messages, f"{root}/checkpoint", path=f"{root}/topic", available_now=True).awaitTermination()
+        start_forward(source, topic, root, available_now=True).awaitTermination()
     return f"{root}/topic"
 
 
@@ -518,18 +516,31 @@ def stream_dedupe_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidemark.streaming.live import start_dedupe
 
     root = work_dir(spark, "stream-dedupe")
-    start_dedupe(_topic_stream(spark, data_dir), f"{root}/out", f"{root}/checkpoint", available_now=True).awaitTermination()
+    start_dedupe(_topic_stream(spark, data_dir), root, available_now=True).awaitTermination()
     return spark.read.parquet(f"{root}/out").drop("_batch_id")
 
 
 def placed_orders_per_minute_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PLACED messages per topic per minute, counted by a streaming update-mode aggregate."""
-    from tidemark.streaming.live import placed_per_minute, unique_positions
-    from tidemark.streaming.revenue import decode_stream, final_values
-
-    source = unique_positions(_topic_stream(spark, data_dir))
-    changelog = _changelog_once(spark, placed_per_minute(decode_stream(source, None)), "placed-per-minute")
-    return final_values(changelog, ["topic", "minute_start"])
+    """PLACED messages per topic per minute, counted batch by batch from the stream."""
+    from tidemark.streaming.live import read_placed_counts, start_placed_counts
+
+    root = work_dir(spark, "placed-per-minute")
+    start_placed_counts(_topic_stream(spark, data_dir), root, available_now=True).awaitTermination()
+    return read_placed_counts(spark, root)
+
+
+def repartition_topic(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC, partitions: int = 12) -> DataFrame:
+    """Every message of a topic moved to a new one with other partitions; equal keys stay together and in order."""
+    from tidemark.operators.scan import offset_chunk
+    from tidemark.streaming import topic_writer
+    from tidemark.streaming.positions import CHUNK_SPAN
+
+    source = {"partition": "source_partition", "offset": "source_offset"}
+    messages = topic_scan(spark, data_dir, topic).withColumnsRenamed(source).drop("topic")
+    chunk = F.struct("source_partition", offset_chunk(F.col("source_offset"), CHUNK_SPAN))
+    path = f"{work_dir(spark, 'repartitioned')}/topic"
+    topic_writer.publish(topic_writer.numbered(messages, partitions, list(source.values()), chunk), path, topic, 0)
+    return spark.read.parquet(path).select(*source.values(), "partition", "offset", "key", "value", "timestamp")
 
 
 # ---- table writes ---------------------------------------------------------------------------

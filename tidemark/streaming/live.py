@@ -8,48 +8,40 @@ from pyspark.sql import functions as F
 from tidemark.functions.encode import order_json
 from tidemark.functions.time_buckets import MICROS_PER_MINUTE, bucket_start
 from tidemark.operators.decode import DECODED_ALL_CTE, ORDER_LANDINGS_CTE
+from tidemark.operators.scan import offset_chunk
 from tidemark.schemas import ORDER_TABLE, PAYLOAD_FIELDS
-from tidemark.streaming import files
+from tidemark.streaming import topic_writer
+from tidemark.streaming.positions import CHUNK_SPAN, start_once
+from tidemark.streaming.revenue import decode_stream
 
 
-POSITION = ["topic", "partition", "offset"]
+PLACED_TOPIC, PLACED_PARTITIONS = "orders-placed", 12
 
 
-def unique_positions(source: DataFrame) -> DataFrame:
-    """Each position of a streaming envelope once, however late its first copy comes.
+def start_dedupe(source: DataFrame, root: str, available_now: bool = False):
+    """Write each position of ``source`` once to the table ``<root>/out``, a folder for each micro-batch."""
 
-    The state keeps every position seen, a few bytes each; on a long-running stream it belongs
-    in the RocksDB state store.
-    """
-    return source.dropDuplicates(POSITION)
+    def write(rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{root}/out/_batch_id={batch_id}")
 
+    return start_once(source, root, write, available_now=available_now)
 
-def start_dedupe(source: DataFrame, path: str, checkpoint: str, available_now: bool = False):
-    """Write each position of ``source`` once to the table at ``path``, a folder for each micro-batch.
 
-    What was written before is the only state: a batch leaves out the positions that the table
-    holds within the batch's own offset range. A repeated batch replaces its folder.
-    """
+def start_placed_counts(source: DataFrame, root: str, available_now: bool = False):
+    """Count PLACED messages per topic and minute of record time; every batch adds its own below ``<root>/counts``."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.dropDuplicates(POSITION)
-        if files.exists(spark, path):
-            ends = batch.agg(F.min("offset"), F.max("offset")).first()
-            table = spark.read.parquet(path).filter(F.col("_batch_id") != batch_id)
-            known = table.filter(F.col("offset").between(ends[0], ends[1])).select(POSITION)
-            rows = rows.join(known, POSITION, "left_anti").select(batch.columns)
-        rows.write.mode("overwrite").parquet(f"{path}/_batch_id={batch_id}")
+    def count(rows: DataFrame, batch_id: int) -> None:
+        placed = decode_stream(rows, None).filter(F.col("status") == F.lit("PLACED"))
+        minute = bucket_start(F.col("record_time"), MICROS_PER_MINUTE).alias("minute_start")
+        counts = placed.groupBy("topic", minute).agg(F.count(F.lit(1)).alias("placed"))
+        counts.write.mode("overwrite").parquet(f"{root}/counts/_batch_id={batch_id}")
 
-    stream = source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return (stream.trigger(availableNow=True) if available_now else stream).start()
+    return start_once(source, root, count, available_now=available_now)
 
 
-def placed_per_minute(decoded_stream: DataFrame) -> DataFrame:
-    """Update-mode count of PLACED messages per topic per minute of record time."""
-    placed = decoded_stream.filter(F.col("status") == F.lit("PLACED"))
-    keyed = placed.select("topic", bucket_start(F.col("record_time"), MICROS_PER_MINUTE).alias("minute_start"))
-    return keyed.groupBy("topic", "minute_start").agg(F.count(F.lit(1)).alias("placed"))
+def read_placed_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The counts of all batches so far."""
+    return spark.read.parquet(f"{root}/counts").groupBy("topic", "minute_start").agg(F.sum("placed").alias("placed"))
 
 
 def placed_messages(decoded_stream: DataFrame) -> DataFrame:
@@ -58,37 +50,32 @@ def placed_messages(decoded_stream: DataFrame) -> DataFrame:
     return placed.select("kafka_partition", "kafka_offset", "key", order_json().alias("value"))
 
 
-def forward_placed(source: DataFrame, topic: str) -> DataFrame:
-    """Placed-order messages of ``topic`` from a streaming envelope, each position once."""
-    from tidemark.streaming.revenue import decode_stream
+def start_forward(source: DataFrame, topic: str, root: str, available_now: bool = False):
+    """Publish the placed orders of ``topic`` to the landed topic ``<root>/topic``, each source position once.
 
-    return placed_messages(decode_stream(unique_positions(source), topic))
+    Source positions stand beside the messages as ``kafka_partition`` and ``kafka_offset``.
+    """
 
+    def forward(rows: DataFrame, batch_id: int) -> None:
+        order = ["kafka_partition", "kafka_offset"]
+        chunk = F.struct("kafka_partition", offset_chunk(F.col("kafka_offset"), CHUNK_SPAN))
+        messages = topic_writer.numbered(placed_messages(decode_stream(rows, topic)), PLACED_PARTITIONS, order, chunk)
+        topic_writer.publish(messages, f"{root}/topic", PLACED_TOPIC, batch_id)
 
-def start_publish(messages: DataFrame, checkpoint: str, path: str | None = None, kafka_servers: str | None = None, topic: str | None = None, available_now: bool = False):
-    """Publish key/value messages: to a Kafka topic when ``kafka_servers`` is given, else as Parquet at ``path``.
+    return start_once(source, root, forward, available_now=available_now)
 
-    The Kafka sink needs the spark-sql-kafka package on the classpath.
-    """
-    if kafka_servers:
-        stream = (
-            messages.select(F.col("key"), F.col("value").cast("binary").alias("value"))
-            .writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", kafka_servers)
-            .option("topic", topic)
-        )
-    else:
-        stream = messages.writeStream.format("parquet").option("path", path)
-    stream = stream.option("checkpointLocation", checkpoint)
-    if available_now:
-        stream = stream.trigger(availableNow=True)
-    return stream.start()
+
+def start_kafka_publish(messages: DataFrame, checkpoint: str, servers: str, topic: str):
+    """Publish streamed key/value messages to a Kafka topic (needs the spark-sql-kafka package)."""
+    sink = messages.select("key", F.col("value").cast("binary").alias("value")).writeStream.format("kafka")
+    options = {"kafka.bootstrap.servers": servers, "topic": topic, "checkpointLocation": checkpoint}
+    return sink.options(**options).start()
 
 
 def read_orders(spark: SparkSession, path: str) -> DataFrame:
     """Published order messages: source position, key and the fields of the value, event time as text."""
     kinds = ", ".join(f"{f} {'string' if f == 'event_time' else ORDER_TABLE[f].dataType.simpleString()}" for f in PAYLOAD_FIELDS)
-    messages = spark.read.parquet(path).withColumn("_order", F.from_json("value", kinds))
+    messages = spark.read.parquet(path).withColumn("_order", F.from_json(F.col("value").cast("string"), kinds))
     return messages.select("kafka_partition", "kafka_offset", "key", "_order.*")
 
 
