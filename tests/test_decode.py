@@ -123,6 +123,11 @@ PAYLOADS = [
     (b'{"order_id":12345678.5,"price":"1e2"}', "12345678.5", 100.0, False),
     (b'{"order_id":0.0001,"price":" 12.5"}', "0.0001", 12.5, False),
     (b'{"order_id":2.0}', "2.0", 0.0, False),
+    (b'{"a":1},11]', None, None, True),
+    (b'{"order_id":12.50,"note":"x"}', "12.50", 0.0, False),
+    (b'{"order_id" : 1e3 }', "1e3", 0.0, False),
+    (b'{"order_id":7.50,"more":{"order_id":8.50}}', "7.5", 0.0, False),
+    (b'{"order_id":7.50,"order_id":1.10}', "1.10", 0.0, False),
 ]
 
 
@@ -133,7 +138,7 @@ def test_trailing_text_and_numbers_as_text(spark, value, order_id, price, refuse
 
     configure_session(spark)
     parsed = spark.createDataFrame([(value,)], "v binary").withColumn("p", payload.parse_payload(F.col("v")))
-    fields = payload.decoded_fields(F.col("p"))
+    fields = payload.decoded_fields(F.col("p"), F.col("v").cast("string"))
     row = parsed.select(F.col("p").isNull().alias("none"), fields["order_id"].alias("id"), fields["price"].alias("price"), fields["_bad"].alias("bad")).first()
     assert (row["none"] or row["bad"]) == refused
     assert row["id"] == order_id

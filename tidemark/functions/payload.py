@@ -5,8 +5,7 @@ fields have usable types. Unknown fields are ignored and a repeated field takes
 value (``spark.sql.variant.allowDuplicateKeys``). The rules per field:
 
 * text fields (order_id, customer_id, product_id, status, event_time): a JSON string as is,
-  a JSON number as its text (integers exactly, fractions in plain digits); absent or
-  null gives NULL; object, array or boolean fails;
+  a JSON number as it is written; absent or null gives NULL; object, array or boolean fails;
 * quantity: an integer, integer text, or a fraction cut toward zero; it must fit 32 bits;
   absent or null gives 0; other text or a boolean fails;
 * price: a number or numeric text ('NaN' allowed); absent or null gives 0.0; a boolean or
@@ -43,16 +42,15 @@ def parse_payload(value: Column) -> Column:
     """Variant of the JSON payload; NULL for NULL, non-UTF-8 or unparsable values.
 
     Spark's parser stops after the first JSON value and ignores what follows. The text is
-    therefore parsed as the first of two array elements, the second being its length: text
-    after the value would break the array or change its elements.
+    therefore parsed as the first of two array elements, the second being its hash: text after
+    the value would have to hold its own hash to go unnoticed.
     """
     text = value_text(value)
-    size = F.octet_length(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), size.cast("string"), F.lit("]")))
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
 
     def whole(v: Column) -> Column:
-        alone = (F.try_variant_get(v, "$[1]", "int") == size) & F.variant_get(v, "$[2]", "variant").isNull()
-        return F.when(alone, F.variant_get(v, "$[0]", "variant"))
+        return F.when(F.try_variant_get(v, "$[1]", "bigint") == mark, F.variant_get(v, "$[0]", "variant"))
 
     # A one-element array names the parsed text, so that it is parsed once.
     return F.get(F.transform(F.array(pair), whole), 0)
@@ -79,20 +77,22 @@ def _non_scalar_or_bool(kind: Column) -> Column:
     return (kind == "BOOLEAN") | kind.startswith("OBJECT") | kind.startswith("ARRAY")
 
 
-def _as_text(field: Column, kind: Column) -> Column:
-    """A string as is; an integer exactly; a fraction in plain digits ("2.0", "12.5").
+def _as_text(field: Column, kind: Column, name: str, payload: Column) -> Column:
+    """A string as is; a number as it is written ("12.50", "1e3").
 
-    The variant keeps a decimal's value, not its spelling, so trailing zeros are lost.
+    The variant keeps a number's value, not its spelling, which is therefore taken from the last
+    such field in the text. If that has another value, being nested deeper, or its name is written
+    with escapes, plain digits stand in.
     """
-    text = F.try_variant_get(field, "$", "string")
-    # JSON integers that fit 64 bits parse as BIGINT, so a decimal of up to 18 digits with
-    # scale 0 was written as a fraction ("2.0"); wider scale-0 decimals are big integers.
-    whole = kind.rlike(r"^DECIMAL\(([1-9]|1[0-8]),0\)$")
-    return F.when(whole, F.concat(text, F.lit(".0"))).otherwise(text)
+    plain = F.try_variant_get(field, "$", "string")
+    spelled = F.regexp_extract(payload, rf'(?s).*"\Q{name}\E"\s*:\s*(-?\d+(\.\d+)?([eE][+-]?\d+)?)\s*[,}}]', 1)
+    same = spelled.try_cast("double") == F.try_variant_get(field, "$", "double")
+    fraction = kind.startswith("DECIMAL") | (kind == "DOUBLE")
+    return F.when(fraction, F.when(same, spelled).otherwise(plain)).otherwise(plain)
 
 
-def decoded_fields(variant: Column) -> dict[str, Column]:
-    """Typed payload columns plus ``_bad`` (true when a known field has an unusable type).
+def decoded_fields(variant: Column, payload: Column) -> dict[str, Column]:
+    """Typed columns of a parsed ``payload`` (its text) plus ``_bad`` (true when a known field has an unusable type).
 
     The typed values are only meaningful where ``is_object(variant)`` holds and ``_bad`` is false.
     """
@@ -101,7 +101,7 @@ def decoded_fields(variant: Column) -> dict[str, Column]:
     for name in TEXT_FIELDS:
         f = _field(variant, name)
         kind = _kind(f)
-        out[name] = F.when(~_absent(f), _as_text(f, kind))
+        out[name] = F.when(~_absent(f), _as_text(f, kind, name, payload))
         bad.append(~_absent(f) & _non_scalar_or_bool(kind))
 
     q = _field(variant, "quantity")
@@ -123,12 +123,12 @@ def decoded_fields(variant: Column) -> dict[str, Column]:
     return out
 
 
-def extra_text_field(variant: Column, name: str) -> Column:
+def extra_text_field(variant: Column, name: str, payload: Column) -> Column:
     """A payload field outside the order schema as text: a string as is, a number as its text, else NULL."""
     f = _field(variant, name)
     kind = _kind(f)
     usable = ~_absent(f) & ~_non_scalar_or_bool(kind)
-    return F.when(usable, _as_text(f, kind))
+    return F.when(usable, _as_text(f, kind, name, payload))
 
 
 def reject_reason(value: Column, variant: Column, bad: Column, order_id: Column) -> Column:

@@ -44,7 +44,7 @@ def classify(
     """
     configure_session(messages.sparkSession)
     parsed = messages.select("*", payload.parse_payload(F.col("value")).alias("_v"))
-    fields = payload.decoded_fields(F.col("_v"))
+    fields = payload.decoded_fields(F.col("_v"), F.col("value").cast("string"))
     typed = parsed.select(
         "topic",
         F.col("partition").alias("kafka_partition"),
@@ -54,7 +54,7 @@ def classify(
         "value",
         "_v",
         *[fields[name].alias(name) for name in PAYLOAD_FIELDS],
-        *[payload.extra_text_field(F.col("_v"), name).alias(name) for name in extra_fields],
+        *[payload.extra_text_field(F.col("_v"), name, F.col("value").cast("string")).alias(name) for name in extra_fields],
         fields["_bad"].alias("_bad"),
     )
     reason = payload.reject_reason(F.col("value"), F.col("_v"), F.col("_bad"), F.col("order_id"))
