@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.decode import table_rows
+from tidemark.operators.decode import decoded_orders, table_rows
 from tidemark.schemas import ENVELOPE, TABLE_COLUMNS
 from tidemark.sources.tables import load_topic
 from tidemark.sources.topic import read_topic_stream
@@ -120,19 +120,17 @@ def test_zero_grace_example_in_micro_batches(spark):
     assert got == {0: 5.0, 60: 34.0}
 
 
-def test_order_state_stream_equals_batch(spark, sf01):
-    from tidemark import jobs
-    from tidemark.streaming.order_state import order_state_updates
+def test_order_state_stream_equals_batch(spark, sf001):
+    from tidemark.operators.order_state import latest_per_order
+    from tidemark.streaming.order_state import order_states, start_order_state
 
-    src = _land_in_parts(spark, sf01, 4)
+    src = _land_in_parts(spark, sf001, 3)
     root = tempfile.mkdtemp(prefix="state-", dir="/tmp")
-    decoded = revenue.decode_stream(read_topic_stream(spark, src + "/*", max_files_per_trigger=1), "order-events")
-    q = revenue.start_changelog(order_state_updates(decoded), root + "/log", root + "/ck", available_now=True)
-    q.awaitTermination()
-    log = revenue.read_changelog(spark, root + "/log")
-    assert log.select("_batch_id").distinct().count() >= 3
-    state = revenue.final_values(log, ["order_id"])
-    batch = jobs.order_state_upsert(spark, sf01)
+    source = read_topic_stream(spark, src + "/*", max_files_per_trigger=1)
+    start_order_state(source, "order-events", root, available_now=True).awaitTermination()
+    state = order_states(root).read(spark)
+    assert spark.read.parquet(f"{root}/state/buckets").select("_batch_id").distinct().count() == 3
+    batch = latest_per_order(decoded_orders(load_topic(spark, sf001), "order-events"), ["order_id"])
     cols = ["order_id", "kafka_partition", "kafka_offset", "status", "messages"]
     assert Counter(tuple(r) for r in state.select(*cols).collect()) == Counter(tuple(r) for r in batch.select(*cols).collect())
 

@@ -188,21 +188,32 @@ def price_quantiles_approx(spark: SparkSession, data_dir: str, topic: str = DEFA
 
 
 def order_state_upsert(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Current state per order: its latest message and message count."""
-    latest = order_state.latest_per_order(_decoded(spark, data_dir, topic), ["order_id"])
-    return latest.select(
-        "order_id",
-        "customer_id",
-        "product_id",
-        "quantity",
-        "price",
-        "status",
-        "event_time",
-        "record_time",
-        "kafka_partition",
-        "kafka_offset",
-        "messages",
-    )
+    """The current state of each order, merged from the stream into a state table."""
+    from tidemark.streaming.order_state import order_states, start_order_state
+
+    root = work_dir(spark, "order-state")
+    start_order_state(_topic_stream(spark, data_dir), topic, root, available_now=True).awaitTermination()
+    return order_states(root).read(spark)
+
+
+def order_history(spark: SparkSession, data_dir: str, topic: str = "orders") -> DataFrame:
+    """Every state each order has had and when, from a topic that lands in parts with a restart at each."""
+    from tidemark.streaming.order_state import order_periods, start_order_history
+
+    root = work_dir(spark, "order-history")
+    for source in _landings(spark, data_dir):
+        start_order_history(source, topic, root, available_now=True).awaitTermination()
+    return order_periods(root).read(spark)
+
+
+def net_revenue_daily(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """What each product earned per day, every order counted once and cancelled ones apart."""
+    return order_state.net_revenue(_decoded(spark, data_dir, topic))
+
+
+def merge_order_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One order table of all topics that holds each event once."""
+    return stored(order_state.merged_events(_decoded(spark, data_dir, None)), "merged-orders")
 
 
 def status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
