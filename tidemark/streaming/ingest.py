@@ -17,12 +17,10 @@ is pending with ``availableNow``. A table that already holds data but has no che
 refused: batch ids would restart at 0 and overwrite or skip earlier batches.
 
 Landed files may hold a message more than once, possibly in different files and so in
-different micro-batches. Rows are unique within a batch, and positions already written by
-an earlier batch are removed with an anti-join against the table restricted to the batch's
-offset range per partition (literal bounds reach the Parquet reader as pushed filters, so
-only row groups overlapping those ranges are read). A Kafka source never delivers an offset
-twice within one checkpoint, so ``dedupe_across_batches=False`` skips that lookup and the
-in-batch de-duplication: the batch is then decoded and written without a shuffle.
+different micro-batches. The positions seen so far are kept as ranges of offsets, and a batch
+takes only messages outside them; it never opens the table. A Kafka source never delivers an
+offset twice within one checkpoint, so ``dedupe_across_batches=False`` skips this: the batch is
+then decoded and written without a shuffle.
 """
 
 from __future__ import annotations
@@ -30,13 +28,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.decode import DECODED_MESSAGES_SQL, ORDER_LANDINGS_CTE, classify, table_event_time
 from tidemark.schemas import PAYLOAD_FIELDS, TABLE_COLUMNS
 from tidemark.session import configure_session
 from tidemark.streaming import files
+from tidemark.streaming.positions import ranges_before, unseen
 
 BATCH_COL = "_batch_id"
 
@@ -51,6 +50,11 @@ class IngestPaths:
     counters: str
     checkpoint: str
 
+    @property
+    def seen(self) -> str:
+        """Ranges of offsets read so far, beside the saved offsets."""
+        return f"{self.offsets}-seen"
+
     @classmethod
     def under(cls, root: str) -> "IngestPaths":
         root = root.rstrip("/")
@@ -63,16 +67,6 @@ class IngestPaths:
         )
 
 
-def _position_bounds_filter(bounds: list) -> Column:
-    cond = F.lit(False)
-    for b in bounds:
-        cond = cond | (
-            (F.col("kafka_partition") == F.lit(b["kafka_partition"]))
-            & F.col("kafka_offset").between(F.lit(b["lo"]), F.lit(b["hi"]))
-        )
-    return cond
-
-
 class BatchWriter:
     """The foreachBatch function of one ingest query."""
 
@@ -85,86 +79,54 @@ class BatchWriter:
     def _batch_dir(self, root: str, batch_id: int) -> str:
         return f"{root}/{BATCH_COL}={batch_id}"
 
-    def _earlier_positions(self, spark: SparkSession, rows: DataFrame, batch_id: int, path: str) -> DataFrame | None:
-        if not self.dedupe_across_batches or not files.exists(spark, path):
-            return None
-        # One row per source partition: the offset range this batch touches.
-        bounds = rows.groupBy("kafka_partition").agg(
-            F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi")
-        ).collect()
-        if not bounds:
-            return None
-        table = spark.read.parquet(path)
-        return (
-            table.filter((F.col(BATCH_COL) != F.lit(batch_id)) & _position_bounds_filter(bounds))
-            .select("kafka_partition", "kafka_offset")
-            .distinct()
-        )
-
     def table_rows(self, classified: DataFrame) -> DataFrame:
-        """Rows of a classified batch that the table takes, one per position."""
-        rows = classified.filter(F.col("reject_reason").isNull()).select(
+        """Rows of a classified batch that the table takes."""
+        return classified.filter(F.col("reject_reason").isNull()).select(
             *[c for c in PAYLOAD_FIELDS if c != "event_time"],
             table_event_time(F.col("event_time"), F.col("record_time")).alias("event_time"),
             "kafka_offset",
             "kafka_partition",
         )
-        if self.dedupe_across_batches:
-            # Landed files may hold a message twice; a Kafka source never does, and then
-            # the batch is written without any shuffle.
-            rows = rows.distinct()
-        return rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         configure_session(spark)
-        topic_batch = batch.filter(F.col("topic") == F.lit(self.topic))
-        classified = classify(topic_batch, carry=("value",)).persist(StorageLevel.MEMORY_AND_DISK)
+        messages, ranges = batch.filter(F.col("topic") == F.lit(self.topic)), None
+        n_read = messages.count()
+        if self.dedupe_across_batches:
+            messages, ranges = unseen(messages, ranges_before(spark, self.paths.seen, batch_id))
+        classified = classify(messages, carry=("value",)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rows = self.table_rows(classified)
-            earlier = self._earlier_positions(spark, rows, batch_id, self.paths.table)
-            if earlier is not None:
-                rows = rows.join(earlier, on=["kafka_partition", "kafka_offset"], how="left_anti")
             # Counts are gathered while the writes run, without extra passes over the batch.
             written = Observation(f"written_{batch_id}")
-            rows.select(*TABLE_COLUMNS).observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
-                self._batch_dir(self.paths.table, batch_id)
-            )
+            rows = self.table_rows(classified).select(*TABLE_COLUMNS).observe(written, F.count(F.lit(1)).alias("n"))
+            rows.write.mode("overwrite").parquet(self._batch_dir(self.paths.table, batch_id))
 
             rejected_count = Observation(f"rejected_{batch_id}")
             rejected = classified.filter(F.col("reject_reason").isNotNull()).select(
                 "kafka_partition", "kafka_offset", "value", "reject_reason"
             )
-            if self.dedupe_across_batches:
-                rejected = rejected.distinct()
-            earlier = self._earlier_positions(spark, rejected, batch_id, self.paths.rejects)
-            if earlier is not None:
-                rejected = rejected.join(earlier, on=["kafka_partition", "kafka_offset"], how="left_anti")
             rejected = rejected.observe(rejected_count, F.count(F.lit(1)).alias("n"))
             rejected.write.mode("overwrite").parquet(self._batch_dir(self.paths.rejects, batch_id))
 
-            # Consumer position after this batch: every message read advances it, rejects too.
-            read = Observation(f"read_{batch_id}")
-            progress = classified.groupBy("kafka_partition").agg(
-                (F.max("kafka_offset") + 1).alias("next_offset"), F.count(F.lit(1)).alias("_n")
-            )
-            if files.exists(spark, self.paths.offsets):
-                # A redelivered message must not move a saved position back.
-                saved = spark.read.parquet(self.paths.offsets).filter(F.col(BATCH_COL) != F.lit(batch_id))
-                reached = saved.groupBy(F.col("partition").alias("kafka_partition")).agg(F.max("next_offset").alias("_reached"))
-                progress = progress.join(reached, "kafka_partition", "left").withColumn(
-                    "next_offset", F.greatest("next_offset", "_reached")
-                )
-            progress.observe(read, F.sum("_n").alias("n")).select(
+            # Consumer position after this batch: every message read advances it, rejects too. The
+            # ranges hold all earlier messages, so a redelivered one doesn't move a position back.
+            if ranges is None:
+                progress = classified.groupBy(F.col("kafka_partition").alias("partition")).agg((F.max("kafka_offset") + 1).alias("next_offset"))
+            else:
+                ranges.write.mode("overwrite").parquet(self._batch_dir(self.paths.seen, batch_id))
+                ranges = ranges_before(spark, self.paths.seen, batch_id + 1)
+                progress = ranges.groupBy("partition").agg((F.max("last") + 1).alias("next_offset"))
+            progress.select(
                 F.lit(self.table_name).alias("table_name"),
                 F.lit(self.topic).alias("topic"),
-                F.col("kafka_partition").alias("partition"),
+                "partition",
                 "next_offset",
                 F.current_timestamp().alias("committed_at"),
             ).write.mode("overwrite").parquet(self._batch_dir(self.paths.offsets, batch_id))
 
             counters = spark.createDataFrame(
-                [(batch_id, read.get["n"] or 0, written.get["n"], rejected_count.get["n"])],
+                [(batch_id, n_read, written.get["n"], rejected_count.get["n"])],
                 "batch_id long, rows_read long, rows_written long, rows_rejected long",
             ).withColumn("committed_at", F.current_timestamp())
             counters.coalesce(1).write.mode("overwrite").parquet(self._batch_dir(self.paths.counters, batch_id))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.scan import max_before, offset_chunk
@@ -39,6 +39,14 @@ def unseen(messages: DataFrame, seen: DataFrame, span: int = CHUNK_SPAN) -> tupl
     return fresh, joined.select(*LOG, F.col("offset").alias("first"), F.coalesce("_next", "_end").alias("last"))
 
 
+def ranges_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The ranges that the last batch before ``batch_id`` left below ``path``."""
+    files.make_folder(spark, path)
+    earlier = spark.read.schema(f"{SEEN}, _batch_id bigint").parquet(path).filter(F.col("_batch_id") < batch_id)
+    last = earlier.agg(F.max("_batch_id")).first()[0]
+    return earlier.filter(F.col("_batch_id") == F.lit(last)).drop("_batch_id")
+
+
 class OncePerPosition:
     """A foreachBatch function that hands ``handle(rows, batch_id)`` the messages not seen before.
 
@@ -50,11 +58,7 @@ class OncePerPosition:
         self.path, self.handle = path, handle
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        files.make_folder(spark, self.path)
-        earlier = spark.read.schema(f"{SEEN}, _batch_id bigint").parquet(self.path).filter(F.col("_batch_id") < batch_id)
-        last = earlier.agg(F.max("_batch_id")).first()[0]
-        fresh, ranges = unseen(batch, earlier.filter(F.col("_batch_id") == F.lit(last)).drop("_batch_id"))
+        fresh, ranges = unseen(batch, ranges_before(batch.sparkSession, self.path, batch_id))
         self.handle(fresh, batch_id)
         ranges.write.mode("overwrite").parquet(f"{self.path}/_batch_id={batch_id}")
 
