@@ -38,10 +38,10 @@ def resume_points(offset_log: DataFrame, table_name: str, topic: str) -> DataFra
 def seek(messages: DataFrame, points: DataFrame) -> DataFrame:
     """Messages at or after their partition's resume point; unsaved partitions start at the beginning.
 
-    ``points`` holds one row per partition of one topic, so it is tiny and is broadcast;
+    ``points`` holds one row per partition of one topic, so the planner sees a small side to broadcast;
     the big side is filtered without a shuffle.
     """
-    joined = messages.join(F.broadcast(points), on="partition", how="left")
+    joined = messages.join(points, on="partition", how="left")
     kept = joined.filter(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
     return kept.drop("next_offset")
 
