@@ -44,13 +44,15 @@ def test_kafka_style_batches_write_without_a_shuffle(spark, sf001):
 
     from tidemark.operators.decode import classify
     from tidemark.streaming.ingest import BatchWriter, IngestPaths
+    from tidemark.streaming.positions import SEEN, unseen
 
     batch = spark.read.parquet(f"{sf001}/order_topic.parquet").filter(F.col("topic") == "order-events")
     paths = IngestPaths.under("/nonexistent")
     kafka = BatchWriter("orders", "order-events", paths, dedupe_across_batches=False)
-    landed = BatchWriter("orders", "order-events", paths)
     assert "Exchange" not in _plan(kafka.table_rows(classify(batch, carry=("value",))))
-    assert "Exchange" in _plan(landed.table_rows(classify(batch, carry=("value",))))
+    # Landed files may repeat messages, which takes a shuffle to find.
+    fresh, _ = unseen(batch, spark.createDataFrame([], SEEN))
+    assert "Exchange" in _plan(kafka.table_rows(classify(fresh, carry=("value",))))
 
 
 def test_hot_keys_reads_the_topic_once(spark, sf01):
