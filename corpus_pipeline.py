@@ -6,7 +6,8 @@ the last return the columns of documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import mixing, neardup, packing, ranking, rules
@@ -16,9 +17,21 @@ from tidemark.sources.tables import load
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_row``, a number for each row. A doc_id may be null or repeated. The numbers
-    depend on how the rows are read, so they are stored."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    """``docs`` with ``_row``, a number for each row. A doc_id may be null or repeated.
+
+    A row read straight from Parquet files is known by its file and its place there, so that its
+    text needs no second copy. Other rows are stored with their numbers.
+    """
+    try:
+        source = docs.metadataColumn("_metadata")
+        placed = docs.select("*", source["file_path"].alias("_file"), source["row_index"].alias("_index"))
+    except AnalysisException:
+        return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    # One row for each file.
+    by_path = Window.orderBy("_file")
+    files = stored(placed.select("_file").distinct().withColumn("_part", F.row_number().over(by_path).cast("long")), "files")
+    row = F.shiftleft("_part", 40) + F.col("_index")
+    return placed.join(files, "_file").select(*[docs[c] for c in docs.columns], row.alias("_row"))
 
 
 def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
