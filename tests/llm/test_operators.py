@@ -82,6 +82,45 @@ def test_extraction(spark):
     assert got == {i: f"Text {i * 7919} & more of it\nEnd {i * 7919}" for i in range(12)} | {90: "", 91: "unclosed text", 92: ""}
 
 
+def test_extraction_keeps_articles_of_any_markup():
+    text = lambda page: extraction.main_text(page, None, [], extraction.References())
+    for open_tag in ("<article class='post comments-open'>", "<main class='content with-sidebar'>", "<div class=no-sidebar><article>", "<form action=/><article>", "<form><div>"):
+        assert text(f"<nav>Menu</nav>{open_tag}<p>The text</p>") == "The text"
+    assert text("<article><p>The <a title=it's href='/x>y'>text</a></p><footer>By me</footer><form>Your mail</form></article>") == "The text"
+    assert text("<article><p>Text</p></article><div class='comment-list'><article>Me too</article></div><div id=site-footer>Imprint</div>") == "Text"
+    assert text("<div>" * 5000 + "Deep" + "</div>" * 5000 + "<p>End") == "Deep\nEnd"
+
+
+def _best_alignment(a, b):
+    """Simple tree matching by its definition."""
+    if isinstance(a, str) or isinstance(b, str):
+        return int(isinstance(a, str) and isinstance(b, str))
+    if a.tag != b.tag:
+        return 0
+    best = [[0] * (len(b.parts) + 1) for _ in range(len(a.parts) + 1)]
+    for i, x in enumerate(a.parts):
+        for j, y in enumerate(b.parts):
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + _best_alignment(x, y))
+    return 1 + best[-1][-1]
+
+
+def test_tree_matching():
+    random = np.random.default_rng(6)
+
+    def page(depth):
+        inner = lambda: page(depth - 1) if depth and random.random() < 0.6 else "text"
+        return "".join(f"<{t}>{inner()}</{t}>" for t in random.choice(["div", "ul", "section"], int(random.integers(1, 5))))
+
+    for _ in range(200):
+        a, b = extraction.parse(page(3)), extraction.parse(page(3))
+        pairs = []
+        assert extraction.match(a, b, 0, 0, pairs) == extraction.match(a, b, 0, 0, None) == _best_alignment(a, b)
+        assert pairs == sorted(pairs) and len({i for i, _ in pairs}) == len({j for _, j in pairs}) == len(pairs)
+    long = ["".join(random.choice(["<p>one</p>", "<div><p>two</p></div>", "<ul><li>three</ul>"], 6000)) for _ in range(2)]
+    a, b = map(extraction.parse, long)
+    assert extraction.match(a, b, 0, 0, []) > 6000
+
+
 def _repeat_words(words):
     passages = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
     return len({i + j for i in range(len(words) - 7) if passages[tuple(words[i : i + 8])] > 1 for j in range(8)})

@@ -13,14 +13,16 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.session import stored
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.DOTALL)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>""", re.DOTALL)
 
 # Elements that start and end a block of text.
 BLOCKS = set(
@@ -29,15 +31,18 @@ BLOCKS = set(
 )
 # Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp"}
-# Elements that never hold main text; headers and footers may, inside an article.
-LEFT_OUT = set("nav aside form button select dialog menu svg math template noscript object canvas audio video head datalist".split())
-# Words in a class, id or role that mark what is left out.
+# Elements that never hold main text. A header may, inside an article, and a form if the page is one.
+LEFT_OUT = set("nav aside button select dialog menu svg math template noscript object canvas audio video head datalist".split())
+# Names in a class, id or role that mark what is left out: one of these words, alone or between hyphens.
+NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 MARKS = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal"""
+    r"""(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal"""
     r"""|newsletter|subscri\w+|sidebar|side-bar|complementary|nav\w*|menu|breadcrumbs?|pagination|pager|share|sharing|social|related"""
     r"""|recommend\w*|comments?|disqus|replies|footer|masthead|contentinfo|search)(?![a-z])""",
     re.IGNORECASE,
 )
+# Names that say what else is on the page, such as has-sidebar or comments-open.
+LAYOUT = re.compile(r"(?:no|has|with|without|content)[-_].*sidebar.*|(?:no|has|with|without)[-_].*|.*[-_](?:open|closed|enabled|disabled)", re.IGNORECASE)
 MAIN = re.compile(r"""role\s*=\s*["']?main\b""", re.IGNORECASE)
 # An end tag is implied where one of these follows an open one of the same group.
 SIBLINGS = [{"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"tbody", "thead", "tfoot"}]
@@ -45,6 +50,15 @@ SIBLINGS = [{"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"tbody", "thead", "tfoo
 # A text belongs to the template if so large a share of at least so many pages has it at its place.
 SHARE, PAGES = 0.9, 4
 
+# Elements nested deeper than this add their texts to the one at this depth.
+DEPTH = 200
+
+
+def marked(attributes: str) -> bool:
+    """Whether a class, id or role names something other than main text."""
+    names = (name for found in NAMES.findall(attributes) for name in "".join(found).split())
+    return any(MARKS.search(name) and not LAYOUT.fullmatch(name) for name in names)
+
 
 class Node:
     """A block element: ``parts`` are nodes and texts; ``shape`` and ``size`` describe the tree below."""
@@ -101,19 +115,48 @@ def parse(page: str) -> Node:
             if tag in ("hr", "html", "body"):
                 continue
             main = tag in ("article", "main") or bool(MAIN.search(found[3]))
-            out = tag in LEFT_OUT or (tag in ("header", "footer") and not n_articles) or bool(found[3] and MARKS.search(found[3]))
-            node, shown = Node(tag, main), stack[-1][1] and not out
-            if shown:
+            out = tag in LEFT_OUT or tag == "footer" or (tag == "header" and not n_articles) or bool(found[3] and marked(found[3]))
+            deep = len(stack) > DEPTH
+            node, shown = Node(tag, main), stack[-1][1] and not out and not (deep and tag == "form")
+            if shown and deep:
+                node.parts = stack[-1][0].parts
+            elif shown:
                 stack[-1][0].parts.append(node)
             stack.append((node, shown))
             n_articles += main
     if stack[-1][1]:
         text.append(html.unescape(page[at:]))
     flush()
+    _drop_forms(root)
     root.close()
     return root
 
 
+def _drop_forms(root: Node) -> None:
+    """Remove forms, but for one around the page: it holds the article or, if there is none, most of the text."""
+
+    def holds(node: Node) -> tuple[int, bool]:
+        length, main = 0, node.main
+        for part in node.parts:
+            n, m = holds(part) if isinstance(part, Node) else (len(part), False)
+            length, main = length + n, main or m
+        if node.tag == "form":
+            forms[id(node)] = length, main
+        return length, main
+
+    def prune(node: Node) -> None:
+        node.parts = [p for p in node.parts if not (isinstance(p, Node) and p.tag == "form") or around(*forms[id(p)])]
+        for part in node.parts:
+            if isinstance(part, Node):
+                prune(part)
+
+    forms: dict[int, tuple[int, bool]] = {}
+    whole, any_main = holds(root)
+    around = lambda length, main: main or (not any_main and 2 * length > whole)
+    if forms:
+        prune(root)
+
+
 def leaves(node: Node, inside: bool = True) -> Iterator[tuple[str, bool]]:
     """The texts of a tree in order, and whether each is inside an element that holds main text."""
     for part in node.parts:
@@ -123,50 +166,73 @@ def leaves(node: Node, inside: bool = True) -> Iterator[tuple[str, bool]]:
             yield part, inside
 
 
-def match(a: Node, b: Node, at_a: int, at_b: int, pairs: list[tuple[int, int]] | None) -> int:
-    """The size of the best alignment of two trees; adds the places of aligned texts to ``pairs``."""
+def match(a: Node, b: Node, at_a: int, at_b: int, pairs: list[tuple[int, int]] | None, known: dict | None = None) -> int:
+    """The size of the best alignment of two trees; adds the places of aligned texts to ``pairs``.
+
+    The size depends on the shapes of the trees only; ``known`` holds those found so far.
+    """
     if a.tag != b.tag:
         return 0
-    if a.shape == b.shape and pairs is None:
-        return a.size
+    known = {} if known is None else known
+    if pairs is None:
+        if a.shape == b.shape:
+            return a.size
+        if (a.shape, b.shape) in known:
+            return known[a.shape, b.shape]
     x, y = a.parts, b.parts
-    shape = lambda p: p.shape if isinstance(p, Node) else 0
-    texts = lambda parts, at: [at := at + n for n in [0, *map(_n_texts, parts)]]
-    from_a, from_b, total = texts(x, at_a), texts(y, at_b), 1
+    shapes_x, shapes_y = ([p.shape if isinstance(p, Node) else 0 for p in parts] for parts in (x, y))
+    if pairs is not None:
+        from_a, from_b = (list(accumulate(map(_n_texts, parts), initial=at)) for parts, at in ((x, at_a), (y, at_b)))
+
+    def size(p: Node | str, q: Node | str) -> int:
+        if isinstance(p, Node) and isinstance(q, Node):
+            return match(p, q, 0, 0, None, known)
+        return int(not isinstance(p, Node) and not isinstance(q, Node))
 
-    def aligned(i: int, j: int, to: list | None) -> int:
+    def align(i: int, j: int) -> None:
         if isinstance(x[i], Node) and isinstance(y[j], Node):
-            return match(x[i], y[j], from_a[i], from_b[j], to)
-        if isinstance(x[i], Node) or isinstance(y[j], Node):
-            return 0
-        if to is not None:
-            to.append((from_a[i], from_b[j]))
-        return 1
+            match(x[i], y[j], from_a[i], from_b[j], pairs, known)
+        elif not isinstance(x[i], Node) and not isinstance(y[j], Node):
+            pairs.append((from_a[i], from_b[j]))
 
     # Children of equal shape at either end align with each other in a best alignment.
     low, n, m = 0, len(x), len(y)
-    while low < min(n, m) and shape(x[low]) == shape(y[low]):
-        total += aligned(low, low, pairs)
+    while low < min(n, m) and shapes_x[low] == shapes_y[low]:
         low += 1
-    while n > low and m > low and shape(x[n - 1]) == shape(y[m - 1]):
+    while n > low and m > low and shapes_x[n - 1] == shapes_y[m - 1]:
         n, m = n - 1, m - 1
-        total += aligned(n, m, pairs)
-    best = [[0] * (m - low + 1) for _ in range(n - low + 1)]
-    gain = {}
-    for i in range(n - low):
-        for j in range(m - low):
-            gain[i, j] = aligned(low + i, low + j, None)
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + gain[i, j])
-    i, j = n - low, m - low
-    while pairs is not None and i and j:
-        if best[i][j] == best[i - 1][j]:
+    total = 1 + sum(size(p, p) for p in (*x[:low], *x[n:]))
+    kinds = dict(zip(shapes_y[low:m], y[low:m], strict=True))
+    number = {shape: i for i, shape in enumerate(kinds)}
+    columns = np.array([number[s] for s in shapes_y[low:m]], int)
+    gains, row, moves = {}, np.zeros(m - low + 1, np.int64), []
+    for i in range(low, n):
+        if shapes_x[i] not in gains:
+            gains[shapes_x[i]] = np.array([size(x[i], q) for q in kinds.values()], np.int64)[columns] if len(columns) else columns
+        new = np.zeros_like(row)
+        np.maximum.accumulate(np.maximum(row[1:], row[:-1] + gains[shapes_x[i]]), out=new[1:])
+        if pairs is not None:
+            # Two bits a cell: whether it equals the one above, and the one to its left.
+            moves.append((np.packbits(new == row), np.packbits(np.diff(new, prepend=-1) == 0)))
+        row = new
+    total += int(row[-1])
+    if pairs is None:
+        known[a.shape, b.shape] = total
+        return total
+    bit = lambda bits, at: bits[at >> 3] >> (7 - (at & 7)) & 1
+    chosen, i, j = [], n - low, m - low
+    while i and j:
+        above, left = moves[i - 1]
+        if bit(above, j):
             i -= 1
-        elif best[i][j] == best[i][j - 1]:
+        elif bit(left, j):
             j -= 1
         else:
             i, j = i - 1, j - 1
-            aligned(low + i, low + j, pairs)
-    return total + best[-1][-1]
+            chosen.append((low + i, low + j))
+    for i, j in [*((k, k) for k in range(low)), *reversed(chosen), *zip(range(n, len(x)), range(m, len(y)), strict=True)]:
+        align(i, j)
+    return total
 
 
 def _n_texts(part: Node | str) -> int:
