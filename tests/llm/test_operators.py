@@ -209,6 +209,14 @@ def test_near_duplicates_among_pages_of_one_template(spark):
     assert got == _components(texts, 3, 85) and got[short[1]][1] == short[0]
 
 
+def test_components_of_long_chains(spark):
+    random = np.random.default_rng(8)
+    chain, mixed = range(300), (300 + random.permutation(300)).tolist()
+    links = [*zip(chain, chain[1:], strict=False), *zip(mixed, mixed[1:], strict=False), (700, 700)]
+    got = {r.node: r.component for r in neardup.components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {i: i // 300 * 300 for i in range(600)}
+
+
 def test_shards(odd_docs, no_docs):
     docs = odd_docs.drop("doc_id").crossJoin(odd_docs.select(F.col("doc_id").alias("i"))).withColumn("doc_id", F.xxhash64("i", "size"))
     rows = sharding.interleaved_shards(docs, 4).collect()
