@@ -219,8 +219,10 @@ def test_components_of_long_chains(spark):
 
 def test_shards(odd_docs, no_docs):
     docs = odd_docs.drop("doc_id").crossJoin(odd_docs.select(F.col("doc_id").alias("i"))).withColumn("doc_id", F.xxhash64("i", "size"))
+    docs = docs.withColumns({"n": F.lit("own"), "rank": F.lit("own")})
     rows = sharding.interleaved_shards(docs, 4).collect()
     slots, sources = defaultdict(list), Counter()
+    assert {(r.n, r["rank"]) for r in rows} == {("own", "own")}
     for r in rows:
         slots[r.shard].append(r.slot)
         sources[r.shard, r.source] += 1

@@ -19,7 +19,7 @@ STRETCHES = 1 << 14
 
 
 def ranked(rows: DataFrame, place: str, order: list[str], group: str | None = None) -> DataFrame:
-    """``rows`` with ``rank`` (from 0) and ``n``, the rank by ``order`` and number of rows in ``group``.
+    """``rows`` with ``_place`` (from 0) and ``_of``, the rank by ``order`` and number of rows in ``group``.
 
     ``order`` starts with ``place``, a column of numbers in [0, 1) that are spread evenly.
     """
@@ -35,14 +35,14 @@ def ranked(rows: DataFrame, place: str, order: list[str], group: str | None = No
             F.col("_group").alias("_in"),
             F.col("_stretch").alias("_at"),
             F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_before"),
-            F.sum("_count").over(whole).alias("n"),
+            F.sum("_count").over(whole).alias("_of"),
         )
     )
     within = Window.partitionBy("_group", "_stretch").orderBy(*order)
     return (
         keyed.withColumn("_rank", F.row_number().over(within) - 1)
         .join(counts, F.col("_group").eqNullSafe(F.col("_in")) & (F.col("_stretch") == F.col("_at")))
-        .withColumn("rank", F.col("_before") + F.col("_rank"))
+        .withColumn("_place", F.col("_before") + F.col("_rank"))
         .drop("_group", "_stretch", "_rank", "_in", "_at", "_before")
     )
 
@@ -52,18 +52,19 @@ def interleaved_shards(docs: DataFrame, n_shards: int, source: str = "source", k
 
     Row counts differ by one at most, and so do a source's from shard to shard, but for rounding.
     Rows without a source form a source of their own. Rows with equal keys are shuffled next to
-    each other in no fixed order among themselves.
+    each other in no fixed order among themselves. Columns of ``docs`` named ``shard`` or ``slot``
+    are replaced; names that start with an underscore are reserved.
     """
     shuffled = stored(docs.withColumn("_draw", uniform(seed, F.col(key))), "shards-shuffled")
     in_source = ranked(shuffled, "_draw", ["_draw", key], source)
-    fraction = (F.col("rank") + uniform(seed + 1, F.col(source))) / F.col("n")
-    placed = stored(in_source.withColumn("_fraction", fraction).drop("rank", "n"), "shards-placed")
+    fraction = (F.col("_place") + uniform(seed + 1, F.col(source))) / F.col("_of")
+    placed = stored(in_source.withColumn("_fraction", fraction).drop("_place", "_of"), "shards-placed")
     ordered = ranked(placed, "_fraction", ["_fraction", source, "_draw", key])
-    return _cut(ordered, n_shards).drop("_draw", "_fraction", "rank", "n")
+    return _cut(ordered, n_shards).drop("_draw", "_fraction", "_place", "_of")
 
 
 def _cut(ordered: DataFrame, n_shards: int) -> DataFrame:
-    """Equal cuts: shard s begins at the first rank with ``rank * n_shards >= s * n``."""
-    shard = F.expr(f"(rank * {n_shards}L) div n")
-    begin = F.expr(f"(shard * n + {n_shards - 1}) div {n_shards}L")
-    return ordered.withColumn("shard", shard.cast("int")).withColumn("slot", F.col("rank") - begin)
+    """Equal cuts: shard s begins at the first rank with ``_place * n_shards >= s * _of``."""
+    shard = F.expr(f"(_place * {n_shards}L) div _of")
+    begin = F.expr(f"(shard * _of + {n_shards - 1}) div {n_shards}L")
+    return ordered.withColumn("shard", shard.cast("int")).withColumn("slot", F.col("_place") - begin)
