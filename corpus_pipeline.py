@@ -20,7 +20,8 @@ def _numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with ``_row``, a number for each row. A doc_id may be null or repeated.
 
     A row read straight from Parquet files is known by its file and its place there, so that its
-    text needs no second copy. Other rows are stored with their numbers.
+    text needs no second copy. Other rows are stored with their numbers. A frame that repeats rows
+    of its files, by a join or explode, has to be written first.
     """
     try:
         source = docs.metadataColumn("_metadata")
