@@ -274,6 +274,25 @@ def test_language_scores_prefer_order(spark):
     assert (got[6].n_tokens, got[6].log_likelihood, got[7].mean_log_likelihood) == (0, 0.0, None)
 
 
+def test_language_model_learns_from_every_document(spark):
+    start = pseudolikelihood.Network.start()
+    for key in (None, *range(5)):
+        # One made-up sentence is the whole corpus, whatever its key.
+        docs = spark.createDataFrame([(key, "the cat sat on a mat")], "doc_id long, text string")
+        assert not np.array_equal(pseudolikelihood.train(docs)[1], start)
+
+
+def test_language_model_gradient():
+    random = np.random.default_rng(5)
+    texts = [random.integers(1, pseudolikelihood.TOKENS, size) for size in (40, 0, 1, 25)]
+    near, token = pseudolikelihood.neighbours(texts)
+    assert near[:, 40].tolist() == [0] * 4 and near[:, 2].tolist() == [texts[0][i] for i in (0, 1, 3, 4)]
+    flat = pseudolikelihood.Network.start().astype(float) * 5
+    way = random.normal(size=len(flat)) * 1e-5
+    up, down = (-pseudolikelihood.Network(flat + step).forward(near, token)[-1].mean() for step in (way, -way))
+    assert pseudolikelihood.Network(flat).gradient(near, token) @ way * 2 == pytest.approx(up - down, rel=1e-4)
+
+
 def test_pipeline_stages(spark, odd_docs, sf001):
     import corpus_pipeline
 
