@@ -45,3 +45,13 @@ def test_batches_are_committed_one_by_one(spark, sf001):
 
     with pytest.raises(FileExistsError):
         next(parquet_table.commit_batches(batches, path))
+
+
+def test_many_batches_share_files(spark):
+    path = tempfile.mkdtemp(prefix="table-", dir="/tmp") + "/orders"
+    parquet_table.append(spark.range(5), path, 0)
+    batches = spark.range(900).withColumn("_batch_id", F.col("id") % 300 + 1)
+    assert list(parquet_table.commit_batches(batches, path)) == list(range(1, 301))
+    table = parquet_table.read(spark, path)
+    assert table.count() == 905 and parquet_table.read_as_of(spark, path, 10).count() == 35
+    assert len(table.inputFiles()) < 50

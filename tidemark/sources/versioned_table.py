@@ -94,5 +94,13 @@ class VersionedTable:
             raise ValueError(f"{self.path} has no columns {sorted(unknown)}")
         aligned = [(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in current.fields]
         batch, folder = self._last_batch() + 1, self.folder()
-        written = list(parquet_table.commit_batches(rows.select(*aligned, F.lit(batch).alias(BATCH_COL)), folder, beside=f"{self.path}/staged"))
-        return self.spark.read.schema(current).parquet(f"{folder}/{BATCH_COL}={batch}") if written else None
+        commit, staged = f"{BATCH_COL}={batch}", f"{self.path}/staged-{uuid.uuid4().hex[:12]}"
+        # Rows meet in few files; many rows are split. Without rows there is no folder to add.
+        rows.select(*aligned, F.lit(batch).alias(BATCH_COL)).hint("rebalance").write.partitionBy(BATCH_COL).parquet(staged)
+        if commit not in self._folders(staged):
+            return None
+        fs, source = parquet_table._hadoop(self.spark, f"{staged}/{commit}")
+        target = parquet_table._hadoop(self.spark, f"{folder}/{commit}")[1]
+        if fs.exists(target) or not fs.rename(source, target):
+            raise FileExistsError(f"commit {batch} of {folder} could not be added")
+        return self.spark.read.schema(current).parquet(f"{folder}/{commit}")
