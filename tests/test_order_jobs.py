@@ -8,6 +8,7 @@ import pytest
 import brute
 import oracle
 from tidemark import jobs
+from tidemark.sources.topic import count_positions
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -229,6 +230,19 @@ def test_topic_reports(spark, folder):
     assert got == dict(quality)
 
 
+def test_positions_are_counted_in_blocks(spark):
+    # Made-up positions: each comes twice, offsets start below zero, and some rows have none.
+    rows = [("t", p, o, "even" if o % 2 == 0 else "odd") for p in (0, None) for o in range(-100, 900)] * 2
+    rows += [("t", 0, None, "even")] * 3 + [("u", 0, 1 << 40, "even")]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, kind string")
+    got = count_positions(df, "n").collect()
+    assert len(got) < 80
+    total = Counter()
+    for r in got:
+        total[r.kind] += r.n
+    assert total == {"even": 1002, "odd": 1000}
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_approximate_jobs_within_bounds(spark, folder):
     d = _dir(folder)

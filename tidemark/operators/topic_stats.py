@@ -13,7 +13,7 @@ from tidemark.functions.time_buckets import MICROS_PER_MINUTE, bucket_start, sec
 from tidemark.operators.decode import DECODED_ALL_CTE, DECODED_MESSAGES_SQL, TOPIC_POSITION, classify, decodes
 from tidemark.operators.scan import max_before, offset_chunk
 from tidemark.session import configure_session
-from tidemark.sources.topic import POSITION, distinct_positions
+from tidemark.sources.topic import POSITION, count_positions, distinct_positions
 
 CLOCK_CHUNK_SPAN = 1 << 20
 
@@ -81,9 +81,9 @@ def payload_field_census(spark: SparkSession, messages: DataFrame) -> DataFrame:
     Field types come from the JVM (the payload variant cast to ``map<string, variant>``) for
     ordinary payloads. A payload that repeats a field keeps only the last occurrence in a
     variant, so for those rare payloads a vectorized pandas UDF reads every occurrence.
-    Types are computed before copies are removed, so the shuffle carries the small type
-    list (and text only for payloads with a repeated field); both branches read that one
-    shuffle, so each payload is parsed once.
+    Types are computed before copies are removed, so each payload is parsed once and the shuffle
+    carries one small type list for up to 64 neighbouring messages of the same types (and text
+    only for payloads with a repeated field).
     """
     configure_session(spark)
     text = payload.value_text(F.col("value"))
@@ -104,13 +104,10 @@ def payload_field_census(spark: SparkSession, messages: DataFrame) -> DataFrame:
     typed = objects.select(
         *POSITION, dup.alias("_dup"), F.when(dup, F.col("_text")).alias("_text"), jvm_types.alias("_types")
     )
-    unique = distinct_positions(typed, POSITION)
-    # No filters on the branches: both then read the same shuffle (the optimizer reuses it),
-    # and a NULL list explodes to nothing.
-    plain = unique.select(F.explode(F.when(~F.col("_dup"), F.col("_types"))).alias("_ft"))
-    repeated = unique.select(F.explode(_field_types_udf()(F.col("_text"))).alias("_ft"))
-    pairs = plain.unionByName(repeated).select("_ft.field", "_ft.json_type")
-    return pairs.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("messages"))
+    counted = count_positions(typed, "_messages")
+    every_type = F.when(F.col("_dup"), _field_types_udf()(F.col("_text"))).otherwise(F.col("_types"))
+    pairs = counted.select(F.explode(every_type).alias("_ft"), "_messages")
+    return pairs.groupBy("_ft.field", "_ft.json_type").agg(F.sum("_messages").alias("messages"))
 
 
 def event_time_quality(decoded: DataFrame) -> DataFrame:
